@@ -13,6 +13,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 
 def _reject_constant(name: str):
@@ -27,7 +28,7 @@ def _valid(text: str) -> bool:
     return True
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _json_valid_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else _valid(v)).astype("boolean")
 

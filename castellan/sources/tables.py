@@ -45,6 +45,11 @@ SOCIAL_TABLES = ("members", "messages", "media", "likes")
 ALL_TABLES = GAME_TABLES + FILM_TABLES + SOCIAL_TABLES
 
 
+def column_names(name: str) -> list[str]:
+    """Declared column names, in order, without a running session."""
+    return [part.strip().split()[0] for part in SCHEMAS[name].split(",")]
+
+
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 

@@ -3,37 +3,44 @@
 Spark's ``try_parse_json`` rejects objects that repeat a key and accepts
 trailing text after the first value, so it does not match a database
 ``json_valid``. The check runs as an Arrow-batched pandas UDF over the one
-column; a null passes.
+column; a null passes. The UDF is built in a factory so that its code is
+shipped by value and Python workers need nothing beyond the standard library
+and pandas.
 """
 
-from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 
-def _reject_constant(name: str):
-    raise ValueError(name)
+def _make_json_valid_udf():
+    import json
+
+    import pandas as pd
+
+    def reject_constant(name):
+        raise ValueError(name)
+
+    def valid(text):
+        if text is None:
+            return None
+        try:
+            json.loads(text, parse_constant=reject_constant)
+        except (ValueError, RecursionError):
+            return False
+        return True
 
+    def check(s: pd.Series) -> pd.Series:
+        return s.map(valid).astype("boolean")
 
-def _valid(text: str) -> bool:
-    try:
-        json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return False
-    return True
+    return F.pandas_udf(check, BooleanType())
 
 
-@F.pandas_udf(BooleanType())
-def _json_valid_udf(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else _valid(v)).astype("boolean")
+_json_valid_udf = _make_json_valid_udf()
 
 
-def json_valid(c: str | Column) -> Column:
+def json_valid(c: "str | Column") -> Column:
     """True for one well-formed JSON value (repeated keys allowed), null for null."""
     col = F.col(c) if isinstance(c, str) else c
     return _json_valid_udf(col)

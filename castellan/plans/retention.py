@@ -170,7 +170,7 @@ def ingest_logins_into(
         dates = batch.select("login_date").distinct()
         existing = read_clean_logins(spark, table).join(dates, "login_date", "left_semi")
         batch = batch.join(existing.select("uid", "auth_ts"), ["uid", "auth_ts"], "left_anti")
-    append_table(batch.select(*CLEAN_LOGIN_COLUMNS), table, partition_by=["login_date"])
+    append_table(batch.select(*CLEAN_LOGIN_COLUMNS).hint("rebalance", "login_date"), table, partition_by=["login_date"])
     return read_clean_logins(spark, table)
 
 

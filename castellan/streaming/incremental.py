@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -52,8 +52,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
 
 
+def month_of(day: str) -> Column:
+    """First day of the month: the partition of day-keyed state and results.
+
+    Month partitions keep the file count low while a batch of late rows
+    still touches only the months it falls in.
+    """
+    return F.trunc(day, "month")
+
+
 def touched(batch: DataFrame, column: str) -> list:
-    """Distinct partition values in a micro-batch (days or buckets: few)."""
+    """Distinct partition values in a micro-batch (months or buckets: few)."""
     return [r[0] for r in batch.select(column).distinct().collect()]
 
 
@@ -76,12 +85,14 @@ def append_unseen(
     if table_exists(spark, path):
         stored = read_partitions(spark, path, schema, partition_col, values).select(*keys)
         rows = rows.join(stored, list(keys), "left_anti")
-    rows.write.mode("append").partitionBy(partition_col).parquet(path)
+    rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition_col
+    ).parquet(path)
 
 
 def run_available(

@@ -6,8 +6,8 @@ files. Results are tables under ``out_dir``; the final result equals the batch
 computation over all rows read, late rows counted in their own day.
 
 * ``daily_active_players_stream`` and ``campaign_activity_stream`` keep the
-  distinct rows seen so far in a day-partitioned state table and recompute the
-  touched days only.
+  distinct rows seen so far in a month-partitioned state table and recompute
+  the days of the touched months only.
 * ``live_sessions_stream`` keeps each player's distinct action times in a
   table partitioned by a hash bucket of ``(campaign, uid)`` and re-sessionises
   the touched buckets, so a late row can join or merge sessions.
@@ -25,6 +25,7 @@ from castellan.operators.sessions import sessionize
 from castellan.session import job_folder
 from castellan.streaming.incremental import (
     append_unseen,
+    month_of,
     overwrite_partitions,
     read_partitions,
     run_available,
@@ -35,10 +36,10 @@ from castellan.streaming.incremental import (
 SESSION_GAP_SECONDS = 1800
 SESSION_BUCKETS = 64
 
-LOGIN_STATE = "uid BIGINT, auth_ts BIGINT, login_date DATE"
-DAILY_PLAYERS = "logins BIGINT, players BIGINT, login_date DATE"
-ACTION_STATE = "campaign INT, uid BIGINT, ts TIMESTAMP_NTZ, action STRING, day DATE"
-CAMPAIGN_ACTIVITY = "campaign INT, actions BIGINT, players BIGINT, rewards BIGINT, day DATE"
+LOGIN_STATE = "uid BIGINT, auth_ts BIGINT, login_date DATE, month DATE"
+DAILY_PLAYERS = "login_date DATE, logins BIGINT, players BIGINT, month DATE"
+ACTION_STATE = "campaign INT, uid BIGINT, ts TIMESTAMP_NTZ, action STRING, day DATE, month DATE"
+CAMPAIGN_ACTIVITY = "campaign INT, day DATE, actions BIGINT, players BIGINT, rewards BIGINT, month DATE"
 TIMELINE_STATE = "campaign INT, uid BIGINT, ts TIMESTAMP_NTZ, bucket INT"
 SESSIONS = "campaign INT, uid BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, actions BIGINT, bucket INT"
 DELIVERY = "messages BIGINT, delivered BIGINT, unknown BIGINT, to_self BIGINT, day DATE"
@@ -53,15 +54,21 @@ def daily_active_players_stream(spark: SparkSession, logins: DataFrame, out_dir:
     state, result, checkpoint = _folders(out_dir)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select("uid", "auth_ts").distinct().withColumn("login_date", epoch_to_date("auth_ts")).persist()
-        days = touched(rows, "login_date")
-        if days:
-            append_unseen(spark, rows, state, LOGIN_STATE, ["uid", "auth_ts"], "login_date", days)
-            seen = read_partitions(spark, state, LOGIN_STATE, "login_date", days)
-            daily = seen.groupBy("login_date").agg(
+        rows = (
+            batch.select("uid", "auth_ts")
+            .distinct()
+            .withColumn("login_date", epoch_to_date("auth_ts"))
+            .withColumn("month", month_of("login_date"))
+            .persist()
+        )
+        months = touched(rows, "month")
+        if months:
+            append_unseen(spark, rows, state, LOGIN_STATE, ["uid", "auth_ts"], "month", months)
+            seen = read_partitions(spark, state, LOGIN_STATE, "month", months)
+            daily = seen.groupBy("month", "login_date").agg(
                 F.count(F.lit(1)).alias("logins"), F.count_distinct("uid").alias("players")
             )
-            overwrite_partitions(daily.select("logins", "players", "login_date"), result, "login_date")
+            overwrite_partitions(daily.select("login_date", "logins", "players", "month"), result, "month")
         rows.unpersist()
 
     run_available(logins, handle, checkpoint)
@@ -78,18 +85,19 @@ def campaign_activity_stream(spark: SparkSession, game_actions: DataFrame, out_d
             .select("campaign", "uid", "ts", "action")
             .distinct()
             .withColumn("day", ntz_date("ts"))
+            .withColumn("month", month_of("day"))
             .persist()
         )
-        days = touched(rows, "day")
-        if days:
-            append_unseen(spark, rows, state, ACTION_STATE, ["campaign", "uid", "ts", "action"], "day", days)
-            seen = read_partitions(spark, state, ACTION_STATE, "day", days)
-            per_day = seen.groupBy("campaign", "day").agg(
+        months = touched(rows, "month")
+        if months:
+            append_unseen(spark, rows, state, ACTION_STATE, ["campaign", "uid", "ts", "action"], "month", months)
+            seen = read_partitions(spark, state, ACTION_STATE, "month", months)
+            per_day = seen.groupBy("month", "campaign", "day").agg(
                 F.count(F.lit(1)).alias("actions"),
                 F.count_distinct("uid").alias("players"),
                 F.count_if(F.col("action") == "reward").alias("rewards"),
             )
-            overwrite_partitions(per_day.select("campaign", "actions", "players", "rewards", "day"), result, "day")
+            overwrite_partitions(per_day.select("campaign", "day", "actions", "players", "rewards", "month"), result, "month")
         rows.unpersist()
 
     run_available(game_actions, handle, checkpoint)

@@ -33,9 +33,10 @@ DEFAULT_RETENTION_DAYS = (0, 1, 3, 7)
 SESSION_GAP_SECONDS = 1800
 IDLE_DAYS = 2
 CHANNELS = ("in_game", "external")
-# Relative standard deviation of the HyperLogLog++ sketch behind the
-# approximate audience: 0.5%, so a 2% error is four standard deviations.
-AUDIENCE_RSD = 0.005
+# Log2 of the register count of the HLL sketch behind the approximate audience:
+# 2^17 registers give a relative standard error near 0.3%, so a 2% error is
+# about seven standard errors; the sketch stays below 128 KiB per campaign.
+AUDIENCE_LG_K = 17
 
 ACTIONS_SCHEMA = "campaign INT, uid BIGINT, ts TIMESTAMP_NTZ, action STRING"
 
@@ -75,11 +76,16 @@ def campaign_audience(actions: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def approx_campaign_audience(
-    actions: DataFrame, campaigns: DataFrame, rsd: float = AUDIENCE_RSD
+    actions: DataFrame, campaigns: DataFrame, lg_k: int = AUDIENCE_LG_K
 ) -> DataFrame:
-    """Participants per campaign from a mergeable sketch of fixed size."""
+    """Participants per campaign from a mergeable HLL sketch of fixed size.
+
+    The sketch is one binary buffer per group, merged map-side, so the cost does
+    not grow with the number of distinct players; repeated rows need no prior
+    distinct.
+    """
     eau = participant_actions(actions).groupBy("campaign").agg(
-        F.approx_count_distinct("uid", rsd).alias("eau_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_k)).alias("eau_approx")
     )
     return _per_campaign(campaigns, eau).select("campaign", _zero("eau_approx"))
 

@@ -12,7 +12,8 @@ computation over all rows read, late rows counted in their own day.
   table partitioned by a hash bucket of ``(campaign, uid)`` and re-sessionises
   the touched buckets, so a late row can join or merge sessions.
 * ``message_delivery_stream`` needs no distinct count: it is a native
-  streaming aggregation with one state row per day, written in update mode.
+  streaming aggregation with one state row per day. Each batch emits the
+  complete per-day table (one row per day, so small) and replaces the result.
 """
 
 from __future__ import annotations
@@ -149,10 +150,10 @@ def message_delivery_stream(spark: SparkSession, messages: DataFrame, out_dir: s
     )
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        overwrite_partitions(batch.select("messages", "delivered", "unknown", "to_self", "day"), result, "day")
+        batch.select("messages", "delivered", "unknown", "to_self", "day").write.mode("overwrite").parquet(result)
 
     query = (
-        daily.writeStream.outputMode("update")
+        daily.writeStream.outputMode("complete")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

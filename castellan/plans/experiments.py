@@ -75,6 +75,9 @@ STATISTICS: dict[str, Statistic] = {
     "median": median_statistic,
 }
 METRIC_STATISTICS = {"arpu": "mean", "conversion": "nonzero_share"}
+# Statistics that are a sum over draws divided by the number of draws, with the
+# per-task sum that feeds each.
+ADDITIVE_STATISTICS = {"mean": "_total", "nonzero_share": "_nonzero"}
 
 
 def unique_users(ab: DataFrame) -> DataFrame:
@@ -206,11 +209,16 @@ def bootstrap_draws(
     arms: Sequence[str] = ARMS,
     block_size: int = BLOCK_SIZE,
     replicate_chunks: int | None = None,
+    summarize: bool = False,
 ) -> DataFrame:
     """Sparse resamples: ``replicate, testgroup, value, weight`` with weight > 0.
 
     Each replicate draws ``N`` values with replacement from each arm, ``N``
-    being the larger arm's size.
+    being the larger arm's size. With ``summarize`` each task returns, per
+    replicate and arm, only the sums additive statistics need: ``n`` (draws),
+    ``total`` (sum of drawn values, exact for integer values) and ``nonzero``
+    (draws of values other than 0), one row per block instead of one per
+    distinct value.
     """
     spark = ab.sparkSession
     arms = list(arms)
@@ -257,19 +265,39 @@ def bootstrap_draws(
     )
     values = blocked.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
 
+    integral = value_type in ("tinyint", "smallint", "int", "bigint")
+    total_type = "BIGINT" if integral else "DOUBLE"
+    sparse_columns = ["replicate", "testgroup", "value", "weight"]
+    sum_columns = ["replicate", "testgroup", "n", "total", "nonzero"]
+
     def draw(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"replicate": [], "testgroup": [], "value": [], "weight": []})
+            return pd.DataFrame({c: [] for c in (sum_columns if summarize else sparse_columns)})
         right = right.sort_values("revenue", kind="stable")
         vals = right["revenue"].to_numpy()
         p = right["cnt"].to_numpy(dtype=np.float64)
         p = p / p.sum()
         arm = left["testgroup"].iloc[0]
         block = int(left["block"].iloc[0])
+        replicates = left["replicate"].to_numpy()
+        draws = [
+            np.random.default_rng([seed, arm_index[arm], int(rep), block]).multinomial(int(k), p)
+            for rep, k in zip(replicates, left["k"].to_numpy())
+        ]
+        if summarize:
+            weights = np.vstack(draws)
+            exact = vals.astype(np.int64) if integral else vals.astype(np.float64)
+            return pd.DataFrame(
+                {
+                    "replicate": replicates.astype(np.int32),
+                    "testgroup": arm,
+                    "n": weights.sum(axis=1).astype(np.int64),
+                    "total": weights @ exact,
+                    "nonzero": weights[:, vals != 0].sum(axis=1).astype(np.int64),
+                }
+            )
         reps, vs, ws = [], [], []
-        for rep, k in zip(left["replicate"].to_numpy(), left["k"].to_numpy()):
-            rng = np.random.default_rng([seed, arm_index[arm], int(rep), block])
-            w = rng.multinomial(int(k), p)
+        for rep, w in zip(replicates, draws):
             nz = np.nonzero(w)[0]
             reps.append(np.full(nz.size, rep, dtype=np.int32))
             vs.append(vals[nz])
@@ -284,11 +312,12 @@ def bootstrap_draws(
         )
 
     keys = ["testgroup", "block", "chunk"]
-    return (
-        per_block.groupBy(*keys)
-        .cogroup(values.groupBy(*keys))
-        .applyInPandas(draw, f"replicate INT, testgroup STRING, value {value_type}, weight BIGINT")
+    schema = (
+        f"replicate INT, testgroup STRING, n BIGINT, total {total_type}, nonzero BIGINT"
+        if summarize
+        else f"replicate INT, testgroup STRING, value {value_type}, weight BIGINT"
     )
+    return per_block.groupBy(*keys).cogroup(values.groupBy(*keys)).applyInPandas(draw, schema)
 
 
 def bootstrap_replicates(
@@ -298,13 +327,28 @@ def bootstrap_replicates(
     seed: int = DEFAULT_SEED,
     arms: Sequence[str] = ARMS,
 ) -> DataFrame:
-    """One row per ``(replicate, metric)``: the statistic per arm and ``a - b``."""
+    """One row per ``(replicate, metric)``: the statistic per arm and ``a - b``.
+
+    Additive statistics (mean, non-zero share) are computed from per-task sums;
+    any other statistic aggregates the sparse draws.
+    """
     a, b = arms
-    draws = bootstrap_draws(ab, iterations, seed, arms)
-    v, w = F.col("value"), F.col("weight")
-    per_arm = draws.groupBy("replicate", "testgroup").agg(
-        *[STATISTICS[stat](v, w).alias(name) for name, stat in metrics.items()]
-    )
+    if all(stat in ADDITIVE_STATISTICS for stat in metrics.values()):
+        sums = bootstrap_draws(ab, iterations, seed, arms, summarize=True)
+        totals = sums.groupBy("replicate", "testgroup").agg(
+            F.sum("n").alias("_n"), F.sum("total").alias("_total"), F.sum("nonzero").alias("_nonzero")
+        )
+        per_arm = totals.select(
+            "replicate",
+            "testgroup",
+            *[ratio(ADDITIVE_STATISTICS[stat], "_n").alias(name) for name, stat in metrics.items()],
+        )
+    else:
+        draws = bootstrap_draws(ab, iterations, seed, arms)
+        v, w = F.col("value"), F.col("weight")
+        per_arm = draws.groupBy("replicate", "testgroup").agg(
+            *[STATISTICS[stat](v, w).alias(name) for name, stat in metrics.items()]
+        )
     wide = per_arm.groupBy("replicate").agg(
         *[F.max(F.when(F.col("testgroup") == arm, F.col(name))).alias(f"{name}__{arm}") for name in metrics for arm in (a, b)]
     )

@@ -87,25 +87,37 @@ def most_liked_targets(
     )
 
 
+ACTIVITY_COUNTS = ["sent", "received", "delivered_sent", "media_files", "media_bytes", "likes_given", "likes_received"]
+
+
 def member_activity(members: DataFrame, messages: DataFrame, media: DataFrame, likes: DataFrame) -> DataFrame:
     """Per member: messages sent, received and sent-delivered, files and bytes
-    uploaded, likes given and likes received as a member target."""
-    sent = messages.groupBy(F.col("from_user_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("sent"), F.count_if(F.col("is_delivered") == 1).alias("delivered_sent")
-    )
-    received = messages.groupBy(F.col("to_user_id").alias("id")).agg(F.count(F.lit(1)).alias("received"))
-    files = media.groupBy(F.col("user_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("media_files"), F.sum(F.col("size").cast("bigint")).alias("media_bytes")
+    uploaded, likes given and likes received as a member target.
+
+    Every fact row contributes a row ``(id, counts...)`` to one stacked table,
+    which is summed per id with a single (map-side combined) aggregate and
+    joined to members once, instead of one join per count.
+    """
+
+    def part(df: DataFrame, key: str, **values) -> DataFrame:
+        cols = [F.col(key).alias("id")]
+        for c in ACTIVITY_COUNTS:
+            cols.append((values[c] if c in values else F.lit(0)).cast("bigint").alias(c))
+        return df.select(*cols)
+
+    one = F.lit(1)
+    stacked = (
+        part(messages, "from_user_id", sent=one, delivered_sent=F.when(F.col("is_delivered") == 1, 1).otherwise(0))
+        .unionByName(part(messages, "to_user_id", received=one))
+        .unionByName(part(media, "user_id", media_files=one, media_bytes=F.coalesce(F.col("size"), F.lit(0))))
+        .unionByName(part(likes, "user_id", likes_given=one))
+        .unionByName(part(likes.filter(F.col("target_type_id") == 2), "target_id", likes_received=one))
     )
-    given = likes.groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("likes_given"))
-    got = likes.filter(F.col("target_type_id") == 2).groupBy(F.col("target_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("likes_received")
+    totals = stacked.groupBy("id").agg(*[F.sum(c).alias(c) for c in ACTIVITY_COUNTS])
+    ids = members.select("id").filter(F.col("id").isNotNull()).distinct()
+    return ids.join(totals, "id", "left").select(
+        "id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ACTIVITY_COUNTS]
     )
-    out = members.select("id").filter(F.col("id").isNotNull()).distinct()
-    for part in (sent, received, files, given, got):
-        out = out.join(part, "id", "left")
-    counts = ["sent", "received", "delivered_sent", "media_files", "media_bytes", "likes_given", "likes_received"]
-    return out.select("id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 # --- jobs over a folder of tables -------------------------------------------------

@@ -158,3 +158,12 @@ def test_bootstrap_agrees_with_brute_force(spark, sf_mid):
     lo, hi = np.quantile(brute, [0.025, 0.975])
     assert abs(row.ci_low - lo) <= 0.15 * sd
     assert abs(row.ci_high - hi) <= 0.15 * sd
+
+
+def test_summed_and_sparse_draws_agree(spark, sf_small):
+    ab = spark.read.parquet(f"{sf_small}/ab_users.parquet")
+    fast = e.bootstrap_replicates(ab, iterations=60, seed=3).orderBy("replicate", "metric").collect()
+    # A non-additive statistic forces the sparse path; its mean and share rows must match.
+    slow = e.bootstrap_replicates(ab, {"arpu": "mean", "conversion": "nonzero_share", "med": "median"}, 60, 3)
+    slow = slow.filter("metric != 'med'").orderBy("replicate", "metric").collect()
+    assert fast == slow

@@ -31,7 +31,7 @@ from castellan.sources.tables import read_table, schema_of
 
 DEFAULT_DAYS = (0, 1, 3, 7, 14, 30)
 MATRIX_DAYS = 30
-# 2020-07-31 21:00:00 UTC, the sample cutoff of the original trial.
+# Default cutoff of the cut-off retention: 2020-07-31 21:00:00 UTC.
 DEFAULT_SINCE = 1596229200
 
 

@@ -32,6 +32,7 @@ def test_histogram_counts_sum_to_population(spark, data_dir):
 
 
 def test_constant_group_histogram(spark):
+    # Made-up constant values.
     df = spark.createDataFrame([(5,), (5,)], "v BIGINT")
     rows = e.equal_width_histogram(df, "v", 4).orderBy("bin").collect()
     assert [(r.lo, r.hi, r.n) for r in rows] == [(4.5, 4.75, 0), (4.75, 5.0, 0), (5.0, 5.25, 2), (5.25, 5.5, 0)]
@@ -113,6 +114,7 @@ def test_published_conversion_verdict(spark):
 
 
 def test_zero_spread_gives_null_p(spark):
+    # Made-up arms where every user spent the same.
     ab = spark.createDataFrame([(1, 5, "a"), (2, 5, "a"), (3, 5, "b")], "user_id BIGINT, revenue BIGINT, testgroup STRING")
     row = e.bootstrap_arpu_test(ab, iterations=20).first()
     assert row.boot_sd == 0 and row.p_value is None

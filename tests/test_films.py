@@ -56,6 +56,7 @@ def test_cleaning_rules(spark):
 
 
 def test_period_labels(spark):
+    # Made-up clean films at the label and length boundaries.
     films = spark.createDataFrame(
         [("a", 1995, 60, "c", "d", "g", "r", 5.0), ("b", 2010, 61, "c", "d", "g", "r", 5.0), ("c", 2011, 61, "c", "d", "g", "r", 5.0)],
         f.FILMS_SCHEMA,

@@ -29,6 +29,7 @@ def test_hand_worked_weighted_retention(spark):
 
 
 def test_empty_base_gives_null(spark):
+    # Made-up player who never logs in on the registration day.
     regs = spark.createDataFrame([(BASE, 1)], "reg_ts BIGINT, uid BIGINT")
     logins = spark.createDataFrame([(BASE + 3 * DAY, 1)], "auth_ts BIGINT, uid BIGINT")
     rows = r.weighted_retention(regs, logins, [0, 3]).collect()
@@ -36,6 +37,7 @@ def test_empty_base_gives_null(spark):
 
 
 def test_earliest_signup_and_negative_days(spark):
+    # Made-up player with repeated sign-ups and a login before the first one.
     regs = spark.createDataFrame([(BASE + 2 * DAY, 7), (BASE + DAY, 7), (BASE + DAY, 7)], "reg_ts BIGINT, uid BIGINT")
     logins = spark.createDataFrame([(BASE, 7), (BASE + DAY + 5, 7)], "auth_ts BIGINT, uid BIGINT")
     first = r.first_registration(regs).collect()[0]

@@ -125,6 +125,7 @@ def test_load_members_chain(spark, tmp_path):
 
 
 def test_defaults_keep_explicit_nulls(spark):
+    # Made-up new media rows, one with an explicit null metadata.
     batch = spark.createDataFrame([(1, 1, 2, "a.gif", 10, None), (2, 2, 2, "b.gif", 20, '{"k": 1}')],
                                   "id BIGINT, media_type_id BIGINT, user_id BIGINT, filename STRING, size INT, metadata STRING")
     out = g.fill_media_defaults(batch, "2020-10-01 00:00:00").collect()
@@ -133,12 +134,14 @@ def test_defaults_keep_explicit_nulls(spark):
 
 
 def test_dense_index_is_consecutive(spark):
+    # Made-up keys in scrambled order.
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), F.lit("x").alias("v"))
     out = dense_index(df, ["k"], name="n", start=11, partitions=7).collect()
     assert sorted((r.k, r.n) for r in out) == [(k, k + 11) for k in range(5000)]
 
 
 def test_assign_ids_follows_time_then_id(spark):
+    # Made-up messages: two in use and a batch with a tie on time.
     existing = spark.createDataFrame([(5, None), (9, None)], "id BIGINT, created_at TIMESTAMP_NTZ")
     batch = spark.createDataFrame(
         [(30, "2020-01-02 00:00:00"), (20, "2020-01-02 00:00:00"), (10, "2020-01-03 00:00:00")], "orig_id BIGINT, created_at STRING"
@@ -148,6 +151,7 @@ def test_assign_ids_follows_time_then_id(spark):
 
 
 def test_member_upsert_touches_only_changes(spark):
+    # Made-up members and updates: unchanged, changed, untouched and new.
     schema = SCHEMAS["members"]
     old = spark.createDataFrame(
         [(1, "A", "B", "a@e", None, None, None), (2, "C", "D", "C@e ", "2", None, None), (3, "E", "F", "e@e", "3", None, None)], schema

@@ -1,0 +1,24 @@
+"""A caller's own per-value Python function, run in Arrow batches.
+
+Built-in column functions cover the library's own text handling; this is for a
+user's function that Spark cannot express. Values travel to Python in Arrow
+batches (a pandas UDF), never one row at a time, and nulls stay null without
+calling the function.
+"""
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+
+def map_values(column: "str | Column", fn: Callable, return_type: "DataType | str") -> Column:
+    """Apply ``fn`` to every non-null value of ``column``."""
+
+    def apply(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else fn(v))
+
+    col = F.col(column) if isinstance(column, str) else column
+    return F.pandas_udf(apply, return_type)(col)

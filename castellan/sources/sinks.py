@@ -46,3 +46,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def load_typed_table(df: DataFrame, schema, path: str, partition_by: list[str] | None = None) -> str:
+    """Cast ``df`` to a declared schema (columns in declared order) and write it,
+    replacing the table. Casts are strict under ANSI mode, so a value that does
+    not fit its declared type fails the load instead of turning into null."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StructType
+
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    return replace_table(typed, path, partition_by)

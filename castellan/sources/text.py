@@ -2,8 +2,9 @@
 
 ``;`` separated, one header row, quotes doubled inside quoted fields, and
 surrounding spaces kept on both write and read. Empty text is written as
-``""`` so that it reads back as empty text rather than as a missing value.
-Fields may hold newlines, so reads use ``multiLine``.
+``""`` and a missing value as nothing; on read both come back missing, as with
+other CSV readers of such files. Fields may hold newlines, so reads use
+``multiLine``.
 """
 
 from __future__ import annotations

@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castellan.functions.numeric import normal_two_sided_p, ratio
+from castellan.functions.numeric import normal_p_sql, normal_two_sided_p, ratio
 from castellan.operators.histogram import equal_width_histogram, histogram_sql
 from castellan.session import job_folder
 from castellan.sources.sinks import cut_lineage, replace_table
@@ -187,6 +187,31 @@ def revenue_distribution(ab: DataFrame, all_bins: int = 100, payer_bins: int = 5
     return everyone.unionByName(payers).select("testgroup", "population", "bin", "lo", "hi", "n")
 
 
+def sample_ratio_check(ab: DataFrame, share_a: float = 0.5, alpha: float = 0.001, arms: Sequence[str] = ARMS) -> DataFrame:
+    """Chi-square test that the arm sizes match the planned split.
+
+    With one degree of freedom the p-value is ``erfc(sqrt(chi2 / 2))``, the
+    two-sided normal tail of ``sqrt(chi2)``. A mismatch (p below ``alpha``)
+    means the assignment or the export is broken and the test's results should
+    not be trusted.
+    """
+    a, b = arms
+    counts = unique_users(ab).agg(
+        F.count_distinct(F.when(F.col("testgroup") == a, F.col("user_id"))).alias("users_a"),
+        F.count_distinct(F.when(F.col("testgroup") == b, F.col("user_id"))).alias("users_b"),
+    )
+    total = F.col("users_a") + F.col("users_b")
+    expected_a = total * F.lit(share_a)
+    expected_b = total * F.lit(1 - share_a)
+    chi2 = F.try_divide((F.col("users_a") - expected_a) ** 2, expected_a) + F.try_divide(
+        (F.col("users_b") - expected_b) ** 2, expected_b
+    )
+    p_value = normal_two_sided_p(F.sqrt(chi2), F.lit(1.0))
+    return counts.select(
+        "users_a", "users_b", F.lit(share_a).alias("planned_share_a"), chi2.alias("chi_square"), p_value.alias("p_value")
+    ).withColumn("mismatch", F.coalesce(F.col("p_value") < alpha, F.lit(False)))
+
+
 # --- bootstrap --------------------------------------------------------------------
 
 
@@ -552,6 +577,10 @@ def revenue_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_distribution(_ab(spark, data_dir))
 
 
+def ab_sample_ratio_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sample_ratio_check(_ab(spark, data_dir))
+
+
 def bootstrap_replicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_replicates(_ab(spark, data_dir))
 
@@ -614,3 +643,19 @@ UNION ALL
 SELECT testgroup, 'payers' AS population, bin, lo, hi, n
 FROM ({histogram_sql("(SELECT * FROM " + _USERS + " x WHERE revenue <> 0) u", "revenue", 50, ["testgroup"])})
 """
+
+AB_SAMPLE_RATIO_CHECK_SQL = f"""
+WITH c AS (
+  SELECT count(DISTINCT CASE WHEN testgroup = 'a' THEN user_id END) AS users_a,
+         count(DISTINCT CASE WHEN testgroup = 'b' THEN user_id END) AS users_b FROM {_USERS} u
+),
+x AS (
+  SELECT users_a, users_b, 0.5::DOUBLE AS planned_share_a,
+         (users_a - (users_a + users_b) * 0.5) ** 2 / nullif((users_a + users_b) * 0.5, 0)
+       + (users_b - (users_a + users_b) * 0.5) ** 2 / nullif((users_a + users_b) * 0.5, 0) AS chi_square
+  FROM c
+)
+SELECT *, {normal_p_sql("sqrt(chi_square)", "1.0")} AS p_value,
+       coalesce({normal_p_sql("sqrt(chi_square)", "1.0")} < 0.001, false) AS mismatch
+FROM x
+"""

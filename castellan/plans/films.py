@@ -177,6 +177,22 @@ def country_values(films_raw: DataFrame, skip: Sequence[str] = SYSTEM_SHARDS) ->
     return live_shards(films_raw, skip).groupBy("country").agg(F.count(F.lit(1)).alias("films"))
 
 
+def duplicate_records(films_raw: DataFrame, skip: Sequence[str] = SYSTEM_SHARDS) -> DataFrame:
+    """Raw records equal in every field but ``_id`` (missing values equal),
+    one row per group of two or more copies, with ``copies``.
+
+    Such records are the same page scraped twice; cleaning keeps them, so
+    counts per director or country include the copies.
+    """
+    fields = [*RAW_FIELDS, "shard"]
+    return (
+        live_shards(films_raw, skip)
+        .groupBy(*fields)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
+    )
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -200,6 +216,10 @@ def prepare_films_job(
     return read_delimited(spark, path, FILMS_SCHEMA)
 
 
+def film_duplicate_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicate_records(read_table(spark, data_dir, "films_raw"))
+
+
 def films_null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return films_null_profile(read_table(spark, data_dir, "films_raw"))
 
@@ -306,3 +326,8 @@ FILMS_NULL_PROFILE_SQL = " UNION ALL ".join(
 COUNTRY_VALUES_SQL = """
 SELECT country, count(*) AS films FROM films_raw WHERE shard NOT IN ('admin', 'local') GROUP BY country
 """
+
+FILM_DUPLICATE_RECORDS_SQL = f"""
+SELECT {", ".join(RAW_FIELDS)}, shard, count(*) AS copies FROM films_raw
+WHERE shard NOT IN ('admin', 'local') GROUP BY ALL HAVING count(*) > 1
+"""

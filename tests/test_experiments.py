@@ -169,3 +169,21 @@ def test_summed_and_sparse_draws_agree(spark, sf_small):
     slow = e.bootstrap_replicates(ab, {"arpu": "mean", "conversion": "nonzero_share", "med": "median"}, 60, 3)
     slow = slow.filter("metric != 'med'").orderBy("replicate", "metric").collect()
     assert fast == slow
+
+
+def test_sample_ratio_check_matches_sql(spark, data_dir):
+    assert_matches_sql(e.ab_sample_ratio_check_job(spark, data_dir), e.AB_SAMPLE_RATIO_CHECK_SQL, data_dir)
+
+
+def test_sample_ratio_check_flags_a_skewed_split(spark):
+    import math
+
+    # Made-up assignment: 600 users in arm a and 400 in arm b.
+    ab = spark.range(1000).select(
+        F.col("id").alias("user_id"), F.lit(0).cast("bigint").alias("revenue"),
+        F.when(F.col("id") < 600, "a").otherwise("b").alias("testgroup"),
+    )
+    row = e.sample_ratio_check(ab).first()
+    assert row.chi_square == pytest.approx(40.0)
+    assert row.p_value == pytest.approx(math.erfc(math.sqrt(20.0)), abs=2e-7)
+    assert row.mismatch

@@ -74,3 +74,7 @@ def test_sharded_export_round_trip(spark, sf_small, tmp_path):
     expected = raw.filter(~F.col("shard").isin("admin", "local"))
     assert back.exceptAll(expected.select(*back.columns)).count() == 0
     assert expected.select(*back.columns).exceptAll(back).count() == 0
+
+
+def test_duplicate_records_match_sql(spark, data_dir):
+    assert_matches_sql(f.film_duplicate_records_job(spark, data_dir), f.FILM_DUPLICATE_RECORDS_SQL, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def equal_width_histogram(
-    df: DataFrame, value: str, bins: int, group_cols: Sequence[str] = ()
+    df: DataFrame, value: str, bins: int, group_cols: Sequence[str] = (), few_groups: bool = False
 ) -> DataFrame:
     """Split ``[min, max]`` of ``value`` per group into ``bins`` equal bins.
 
@@ -19,7 +19,11 @@ def equal_width_histogram(
     so ``n`` sums to the non-null count of each group.
 
     Only the per-group bounds (one row per group) are joined back to the rows;
-    the bins themselves come from a ``sequence`` over that small table.
+    the bins themselves come from a ``sequence`` over that small table. Pass
+    ``few_groups`` when the number of groups is known to be small (arms,
+    populations): the bounds are then broadcast, so a group holding most rows
+    is never sent to one task by a join on few keys. Otherwise adaptive
+    execution broadcasts them once their measured size is known.
     """
     groups = list(group_cols) or ["_all"]
     source = df if group_cols else df.withColumn("_all", F.lit(0))
@@ -35,7 +39,7 @@ def equal_width_histogram(
     )
     n_bins = F.lit(float(bins))
     width = F.col("_hi") - F.col("_lo")
-    assigned = values.join(bounds, groups)
+    assigned = values.join(F.broadcast(bounds) if few_groups or not group_cols else bounds, groups)
     counts = (
         assigned.select(
             *groups,

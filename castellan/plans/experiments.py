@@ -180,10 +180,12 @@ def approx_revenue_quantiles(
 def revenue_distribution(ab: DataFrame, all_bins: int = 100, payer_bins: int = 50) -> DataFrame:
     """Histograms per arm: all users, and payers (revenue not 0)."""
     users = unique_users(ab)
-    everyone = equal_width_histogram(users, "revenue", all_bins, ["testgroup"]).withColumn("population", F.lit("all"))
-    payers = equal_width_histogram(users.filter(F.col("revenue") != 0), "revenue", payer_bins, ["testgroup"]).withColumn(
-        "population", F.lit("payers")
+    everyone = equal_width_histogram(users, "revenue", all_bins, ["testgroup"], few_groups=True).withColumn(
+        "population", F.lit("all")
     )
+    payers = equal_width_histogram(
+        users.filter(F.col("revenue") != 0), "revenue", payer_bins, ["testgroup"], few_groups=True
+    ).withColumn("population", F.lit("payers"))
     return everyone.unionByName(payers).select("testgroup", "population", "bin", "lo", "hi", "n")
 
 
@@ -473,7 +475,7 @@ def bootstrap_distribution(
     """Histogram of the replicate differences per metric, with the interval bounds."""
     reps = cut_lineage(bootstrap_replicates(ab, METRIC_STATISTICS, iterations, seed))
     summary = bootstrap_summary_from(_observed(ab, METRIC_STATISTICS, ARMS), reps).select("metric", "ci_low", "ci_high")
-    return equal_width_histogram(reps, "diff", bins, ["metric"]).join(summary, "metric")
+    return equal_width_histogram(reps, "diff", bins, ["metric"], few_groups=True).join(F.broadcast(summary), "metric")
 
 
 def verdict_from_summary(summary: DataFrame, alpha: float = 0.05) -> DataFrame:

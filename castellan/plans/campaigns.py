@@ -373,44 +373,63 @@ def k_factor(
     return _virality(counts)
 
 
-def _k_all_channels(actions: DataFrame, invites: DataFrame, campaigns: DataFrame) -> DataFrame:
-    sent = invites.groupBy("campaign").agg(
-        F.count_distinct("inviter").alias("inviters"),
-        F.count(F.lit(1)).alias("invites"),
-        F.count_if(F.col("accepted")).alias("accepted"),
-    )
-    counts = (
-        campaign_audience(actions, campaigns)
-        .withColumnRenamed("eau", "participants")
-        .join(sent, "campaign", "left")
-        .select("campaign", "participants", _zero("inviters"), _zero("invites"), _zero("accepted"))
-    )
-    return _virality(counts).select("campaign", "k")
-
-
 def campaign_scorecard(
     actions: DataFrame, surveys: DataFrame, invites: DataFrame, campaigns: DataFrame
 ) -> DataFrame:
-    """One row per campaign: traffic, conversion, engagement and satisfaction."""
+    """One row per campaign: traffic, conversion, engagement and satisfaction.
+
+    Levels, rewards and participants come from one grouped pass over the
+    actions, both survey metrics from one pass over the answers and the
+    virality counts (both channels together) from one pass over the invites;
+    only daily activity, the funnel and the sessions need passes of their own.
+    """
+    counts = actions.groupBy("campaign").agg(
+        F.count_if(F.col("action") == "level").alias("_levels"),
+        F.count_if(F.col("action") == "reward").alias("_rewards"),
+        F.count_distinct(F.when(F.col("action") != "register", F.col("uid"))).alias("_eau"),
+    )
+    answers = surveys.select("campaign", "uid", "score", "liked").distinct().groupBy("campaign").agg(
+        F.count("score").alias("_answers"),
+        F.sum("score").alias("_score_total"),
+        F.count("liked").alias("_respondents"),
+        F.count_if(F.col("liked")).alias("_liked"),
+    )
+    sent = invites.groupBy("campaign").agg(
+        F.count_distinct("inviter").alias("_inviters"),
+        F.count(F.lit(1)).alias("_invites"),
+        F.count_if(F.col("accepted")).alias("_accepted"),
+    )
     funnel = funnel_conversion(actions, campaigns).filter(F.col("action") == FUNNEL_STEPS[-1]).select("campaign", "total_cr")
-    return (
+    dau = average_dau(actions, campaigns).select("campaign", "avg_dau")
+    session_len = average_session_length(actions, campaigns).select(
+        "campaign", F.col("avg_seconds").alias("avg_session_seconds")
+    )
+    joined = (
         campaigns.select("campaign", "title")
-        .join(stickiness(actions, campaigns), "campaign", "left")
+        .join(counts, "campaign", "left")
+        .join(dau, "campaign", "left")
         .join(funnel, "campaign", "left")
-        .join(levels_per_player(actions, campaigns).select("campaign", "avg_levels"), "campaign", "left")
-        .join(rewards_per_player(actions, campaigns).select("campaign", "avg_rewards"), "campaign", "left")
-        .join(
-            average_session_length(actions, campaigns).select("campaign", F.col("avg_seconds").alias("avg_session_seconds")),
-            "campaign",
-            "left",
-        )
-        .join(player_satisfaction(surveys, campaigns).select("campaign", "psat"), "campaign", "left")
-        .join(mechanic_satisfaction(surveys, campaigns).select("campaign", "satisfied_pct"), "campaign", "left")
-        .join(_k_all_channels(actions, invites, campaigns), "campaign", "left")
-        .select(
-            "campaign", "title", "avg_dau", "eau", "stickiness", "total_cr", "avg_levels", "avg_rewards",
-            "avg_session_seconds", "psat", "satisfied_pct", "k",
-        )
+        .join(session_len, "campaign", "left")
+        .join(answers, "campaign", "left")
+        .join(sent, "campaign", "left")
+    )
+    eau = F.coalesce(F.col("_eau"), F.lit(0))
+    inviters = F.coalesce(F.col("_inviters"), F.lit(0))
+    invites_n = F.coalesce(F.col("_invites"), F.lit(0))
+    k = ratio(inviters, eau) * ratio(invites_n, inviters) * ratio(F.coalesce(F.col("_accepted"), F.lit(0)), invites_n)
+    return joined.select(
+        "campaign",
+        "title",
+        "avg_dau",
+        eau.cast("bigint").alias("eau"),
+        ratio("avg_dau", eau).alias("stickiness"),
+        "total_cr",
+        ratio("_levels", eau).alias("avg_levels"),
+        ratio("_rewards", eau).alias("avg_rewards"),
+        "avg_session_seconds",
+        (ratio("_score_total", "_answers") * 100).alias("psat"),
+        ratio(F.col("_liked") * 100.0, "_respondents").alias("satisfied_pct"),
+        k.alias("k"),
     )
 
 

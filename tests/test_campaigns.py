@@ -2,7 +2,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from castellan.operators.sessions import sessionize
 from castellan.plans import campaigns as c

@@ -186,6 +186,46 @@ def funnel_conversion(
     )
 
 
+def daily_funnel(actions: DataFrame, campaigns: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """The time-ordered funnel per campaign and join date.
+
+    A player's join date is the date of their first step-1 action in the
+    campaign; each cohort of a campaign's join date gets its own funnel, so
+    late joiners can be compared with early ones. Every step table holds one
+    row per player, so the joins and counts never gather a busy account's
+    actions in one task.
+    """
+    tables = funnel_times(actions, steps)
+    cohort = tables[0].select("campaign", "uid", ntz_date("at").alias("join_date")).join(
+        campaigns.select("campaign"), "campaign"
+    )
+    reached = tables[1].select("campaign", "uid", F.lit(2).alias("step"))
+    for i, t in enumerate(tables[2:], start=3):
+        reached = reached.unionByName(t.select("campaign", "uid", F.lit(i).alias("step")))
+    later = reached.join(cohort, ["campaign", "uid"]).groupBy("campaign", "join_date", "step").agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    first = cohort.groupBy("campaign", "join_date").agg(F.count(F.lit(1)).alias("users")).withColumn("step", F.lit(1))
+    counts = first.unionByName(later)
+    names = F.array(*[F.struct(F.lit(i + 1).alias("step"), F.lit(a).alias("action")) for i, a in enumerate(steps)])
+    grid = first.select("campaign", "join_date", F.inline(names))
+    per_cohort = Window.partitionBy("campaign", "join_date").orderBy("step")
+    joined = grid.join(counts, ["campaign", "join_date", "step"], "left").select(
+        "campaign", "join_date", F.col("step").cast("int").alias("step"), "action",
+        F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users"),
+    )
+    first_users = F.first("users").over(per_cohort.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return joined.select(
+        "campaign",
+        "join_date",
+        "step",
+        "action",
+        "users",
+        F.when(F.col("step") > 1, ratio("users", F.lag("users").over(per_cohort))).alias("step_cr"),
+        F.when(F.col("step") > 1, ratio("users", first_users)).alias("total_cr"),
+    )
+
+
 def conversion_window(
     actions: DataFrame, campaigns: DataFrame, steps: Sequence[str] = FUNNEL_STEPS
 ) -> DataFrame:
@@ -464,6 +504,10 @@ def funnel_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_conversion(_actions(spark, data_dir), _campaigns(spark, data_dir))
 
 
+def campaign_daily_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_funnel(_actions(spark, data_dir), _campaigns(spark, data_dir))
+
+
 def conversion_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion_window(_actions(spark, data_dir), _campaigns(spark, data_dir))
 
@@ -577,6 +621,20 @@ SELECT campaign, CAST(step AS INTEGER) AS step, action, CAST(users AS BIGINT) AS
        CASE WHEN step > 1 AND first_value(users) OVER w > 0 THEN users / first_value(users) OVER w END AS total_cr
 FROM g WINDOW w AS (PARTITION BY campaign ORDER BY step)"""
 
+CAMPAIGN_DAILY_FUNNEL_SQL = f"""WITH {ACTS_CTE}, {_FUNNEL_CTE},
+coh AS (SELECT t1.campaign, t1.uid, CAST(t1.reached AS DATE) AS join_date FROM t1 JOIN campaigns USING (campaign)),
+r AS (SELECT campaign, uid, 1 AS step FROM t1 UNION ALL SELECT campaign, uid, 2 FROM t2
+      UNION ALL SELECT campaign, uid, 3 FROM t3 UNION ALL SELECT campaign, uid, 4 FROM t4),
+dc AS (SELECT coh.campaign, coh.join_date, r.step, count(*) AS users FROM r JOIN coh USING (campaign, uid) GROUP BY 1, 2, 3),
+dg AS (SELECT d.campaign, d.join_date, s.step, s.action FROM (SELECT DISTINCT campaign, join_date FROM coh) d,
+       (VALUES (1, 'register'), (2, 'play'), (3, 'level'), (4, 'reward')) s(step, action)),
+dd AS (SELECT dg.campaign, dg.join_date, dg.step, dg.action, coalesce(dc.users, 0) AS users
+       FROM dg LEFT JOIN dc USING (campaign, join_date, step))
+SELECT campaign, join_date, CAST(step AS INTEGER) AS step, action, CAST(users AS BIGINT) AS users,
+       CASE WHEN step > 1 AND lag(users) OVER w > 0 THEN users / lag(users) OVER w END AS step_cr,
+       CASE WHEN step > 1 AND first_value(users) OVER w > 0 THEN users / first_value(users) OVER w END AS total_cr
+FROM dd WINDOW w AS (PARTITION BY campaign, join_date ORDER BY step)"""
+
 CONVERSION_WINDOW_SQL = f"""WITH {ACTS_CTE}, {_FUNNEL_CTE}
 SELECT campaign, action, CAST(users AS BIGINT) AS users, avg_seconds FROM g WHERE step > 1"""
 

@@ -469,6 +469,26 @@ def bootstrap_conversion_test(ab: DataFrame, iterations: int = DEFAULT_ITERATION
     return bootstrap_summary(ab, {"conversion": "nonzero_share"}, iterations, seed).select(*TEST_COLUMNS)
 
 
+def bootstrap_median_test(ab: DataFrame, iterations: int = DEFAULT_ITERATIONS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Bootstrap test of the difference in median revenue, arm a minus arm b.
+
+    One row per population: ``all`` users, where the median is usually 0 when
+    few users pay, and ``payers`` only, the median revenue per paying user. Each
+    population is resampled on its own, to the size of its larger arm. The
+    median needs the drawn values themselves, so it takes the sparse path:
+    per replicate and arm, a weighted percentile over the distinct values drawn.
+    """
+    users = unique_users(ab)
+    populations = (("all", users), ("payers", users.filter(F.col("revenue") != 0)))
+    parts = [
+        bootstrap_summary(frame, {"median": "median"}, iterations, seed).select(
+            F.lit(name).alias("population"), *TEST_COLUMNS
+        )
+        for name, frame in populations
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def bootstrap_distribution(
     ab: DataFrame, bins: int = 50, iterations: int = DEFAULT_ITERATIONS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -595,6 +615,10 @@ def bootstrap_conversion_test_job(spark: SparkSession, data_dir: str) -> DataFra
     return bootstrap_conversion_test(_ab(spark, data_dir))
 
 
+def bootstrap_median_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bootstrap_median_test(_ab(spark, data_dir))
+
+
 def bootstrap_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_distribution(_ab(spark, data_dir))
 

@@ -12,6 +12,7 @@ CASES = [
     (c.average_dau_job, c.AVERAGE_DAU_SQL),
     (c.stickiness_job, c.STICKINESS_SQL),
     (c.funnel_conversion_job, c.FUNNEL_CONVERSION_SQL),
+    (c.campaign_daily_funnel_job, c.CAMPAIGN_DAILY_FUNNEL_SQL),
     (c.conversion_window_job, c.CONVERSION_WINDOW_SQL),
     (c.reward_ladder_job, c.REWARD_LADDER_SQL),
     (c.campaign_retention_job, c.CAMPAIGN_RETENTION_SQL),

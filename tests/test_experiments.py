@@ -187,3 +187,32 @@ def test_sample_ratio_check_flags_a_skewed_split(spark):
     assert row.chi_square == pytest.approx(40.0)
     assert row.p_value == pytest.approx(math.erfc(math.sqrt(20.0)), abs=2e-7)
     assert row.mismatch
+
+
+def test_median_bootstrap_agrees_with_brute_force(spark):
+    import numpy as np
+
+    # Made-up arms: most users pay nothing, payers spread over many values, arm b smaller.
+    gen = np.random.default_rng(5)
+    a = np.where(gen.random(3000) < 0.3, gen.integers(1, 400, 3000), 0)
+    b = np.where(gen.random(2600) < 0.3, gen.integers(50, 500, 2600), 0)
+    rows = [(i, int(v), "a") for i, v in enumerate(a)] + [(10_000 + i, int(v), "b") for i, v in enumerate(b)]
+    rows += rows[:7]  # repeated rows count once
+    ab = spark.createDataFrame(rows, "user_id BIGINT, revenue BIGINT, testgroup STRING")
+    got = {r.population: r for r in e.bootstrap_median_test(ab, iterations=2000, seed=9).collect()}
+    assert set(got) == {"all", "payers"}
+    for name, (xa, xb) in {"all": (a, b), "payers": (a[a != 0], b[b != 0])}.items():
+        n = max(len(xa), len(xb))
+        brute = np.array(
+            [np.median(xa[gen.integers(0, len(xa), n)]) - np.median(xb[gen.integers(0, len(xb), n)]) for _ in range(2000)]
+        )
+        row, sd = got[name], brute.std()
+        assert row.observed_diff == pytest.approx(np.median(xa) - np.median(xb))
+        if sd == 0:
+            assert row.boot_sd == 0 and row.p_value is None
+            continue
+        assert abs(row.boot_mean - brute.mean()) <= 0.1 * sd
+        assert abs(row.boot_sd - sd) <= 0.1 * sd
+        lo, hi = np.quantile(brute, [0.025, 0.975])
+        assert abs(row.ci_low - lo) <= 0.25 * sd
+        assert abs(row.ci_high - hi) <= 0.25 * sd

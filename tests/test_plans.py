@@ -14,6 +14,7 @@ PYTHON_ALLOWED = {
     "bootstrap_arpu_test_job",
     "bootstrap_conversion_test_job",
     "experiment_verdict_job",
+    "bootstrap_median_test_job",
     "metadata_json_audit_job",
 }
 JOBS = [
@@ -23,8 +24,9 @@ JOBS = [
     experiments.revenue_distribution_job, experiments.revenue_quantiles_job, experiments.revenue_moments_job,
     experiments.approx_revenue_quantiles_job, experiments.bootstrap_replicates_job, experiments.bootstrap_arpu_test_job,
     experiments.bootstrap_conversion_test_job, experiments.experiment_verdict_job, experiments.ab_sample_ratio_check_job,
+    experiments.bootstrap_median_test_job,
     campaigns.campaign_audience_job, campaigns.approx_campaign_audience_job, campaigns.average_dau_job,
-    campaigns.stickiness_job, campaigns.funnel_conversion_job, campaigns.conversion_window_job,
+    campaigns.stickiness_job, campaigns.funnel_conversion_job, campaigns.campaign_daily_funnel_job, campaigns.conversion_window_job,
     campaigns.reward_ladder_job, campaigns.campaign_retention_job, campaigns.levels_per_player_job,
     campaigns.rollbacks_per_player_job, campaigns.churn_by_rollbacks_job, campaigns.average_session_length_job,
     campaigns.player_satisfaction_job, campaigns.mechanic_satisfaction_job, campaigns.k_factor_job,

@@ -24,7 +24,7 @@ from castellan.functions.dates import ntz_date, timestamp_to_epoch_seconds
 from castellan.functions.numeric import percentage, ratio
 from castellan.operators.sessions import sessionize
 from castellan.session import job_folder
-from castellan.sources.sinks import replace_table
+from castellan.sources.sinks import cut_lineage, replace_table
 from castellan.sources.tables import read_table
 
 FUNNEL_STEPS = ("register", "play", "level", "reward")
@@ -129,14 +129,21 @@ def funnel_times(actions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> lis
 
     Step 1's ``at`` is the earliest time of its action; each later step's is
     the earliest time of its action at or after the previous step's.
+
+    The funnel's action rows are read and de-duplicated once and kept as a
+    reliable checkpoint, and so is each step's one-row-per-player table: step
+    ``n`` then joins its action rows to the stored step ``n - 1`` instead of
+    re-deriving the whole chain from the raw log, and a lost executor costs
+    one step, not the funnel.
     """
     keys = ["campaign", "uid"]
+    funnel_rows = cut_lineage(actions.filter(F.col("action").isin(list(steps))).select(*keys, "action", "ts"))
 
     def rows_of(action: str) -> DataFrame:
-        return actions.filter(F.col("action") == action).select(*keys, "ts")
+        return funnel_rows.filter(F.col("action") == action).select(*keys, "ts")
 
     first = rows_of(steps[0]).groupBy(*keys).agg(F.min("ts").alias("at")).withColumn("prev", F.lit(None).cast("timestamp_ntz"))
-    reached = [first.select(*keys, "prev", "at")]
+    reached = [cut_lineage(first.select(*keys, "prev", "at"))]
     for action in steps[1:]:
         previous = reached[-1].select(*keys, F.col("at").alias("prev"))
         nxt = (
@@ -146,7 +153,7 @@ def funnel_times(actions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> lis
             .groupBy(*keys, "prev")
             .agg(F.min("ts").alias("at"))
         )
-        reached.append(nxt.select(*keys, "prev", "at"))
+        reached.append(cut_lineage(nxt.select(*keys, "prev", "at")))
     return reached
 
 

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 
 def equal_width_histogram(
-    df: DataFrame, value: str, bins: int, group_cols: Sequence[str] = (), few_groups: bool = False
+    df: DataFrame,
+    value: str,
+    bins: int,
+    group_cols: Sequence[str] = (),
+    few_groups: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Split ``[min, max]`` of ``value`` per group into ``bins`` equal bins.
 
@@ -24,10 +29,16 @@ def equal_width_histogram(
     populations): the bounds are then broadcast, so a group holding most rows
     is never sent to one task by a join on few keys. Otherwise adaptive
     execution broadcasts them once their measured size is known.
+
+    With ``weight``, each row stands for that many values (a table of value
+    counts), and ``n`` sums the weights.
     """
     groups = list(group_cols) or ["_all"]
     source = df if group_cols else df.withColumn("_all", F.lit(0))
-    values = source.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    values = source.select(*groups, F.col(value).cast("double").alias("_v"), w.alias("_w")).filter(
+        F.col("_v").isNotNull()
+    )
     bounds = (
         values.groupBy(*groups)
         .agg(F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
@@ -44,9 +55,10 @@ def equal_width_histogram(
         assigned.select(
             *groups,
             F.least(F.floor((F.col("_v") - F.col("_lo")) * n_bins / width) + 1, F.lit(bins)).cast("int").alias("bin"),
+            "_w",
         )
         .groupBy(*groups, "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_w").alias("n"))
     )
     grid = bounds.select(*groups, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, [*groups, "bin"], "left").select(

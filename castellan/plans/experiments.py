@@ -178,13 +178,18 @@ def approx_revenue_quantiles(
 
 
 def revenue_distribution(ab: DataFrame, all_bins: int = 100, payer_bins: int = 50) -> DataFrame:
-    """Histograms per arm: all users, and payers (revenue not 0)."""
-    users = unique_users(ab)
-    everyone = equal_width_histogram(users, "revenue", all_bins, ["testgroup"], few_groups=True).withColumn(
-        "population", F.lit("all")
-    )
+    """Histograms per arm: all users, and payers (revenue not 0).
+
+    The users are read once and reduced to a checkpointed table of value counts
+    per arm, whose size is the number of distinct revenues, not of users; both
+    histograms are built from it.
+    """
+    counts = cut_lineage(_value_counts(ab))
+    everyone = equal_width_histogram(
+        counts, "revenue", all_bins, ["testgroup"], few_groups=True, weight="cnt"
+    ).withColumn("population", F.lit("all"))
     payers = equal_width_histogram(
-        users.filter(F.col("revenue") != 0), "revenue", payer_bins, ["testgroup"], few_groups=True
+        counts.filter(F.col("revenue") != 0), "revenue", payer_bins, ["testgroup"], few_groups=True, weight="cnt"
     ).withColumn("population", F.lit("payers"))
     return everyone.unionByName(payers).select("testgroup", "population", "bin", "lo", "hi", "n")
 

@@ -12,7 +12,7 @@ adaptive execution, which splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.functions.text import full_name
@@ -94,24 +94,31 @@ def member_activity(members: DataFrame, messages: DataFrame, media: DataFrame, l
     """Per member: messages sent, received and sent-delivered, files and bytes
     uploaded, likes given and likes received as a member target.
 
-    Every fact row contributes a row ``(id, counts...)`` to one stacked table,
-    which is summed per id with a single (map-side combined) aggregate and
-    joined to members once, instead of one join per count.
+    Each fact table is scanned once: a message row becomes one row for its
+    sender and one for its recipient, a like one row for the liker and one for
+    a liked member, each ``(id, counts...)``. The stacked rows are summed per id
+    with a single (map-side combined) aggregate and joined to members once,
+    instead of one join per count.
     """
 
-    def part(df: DataFrame, key: str, **values) -> DataFrame:
-        cols = [F.col(key).alias("id")]
-        for c in ACTIVITY_COUNTS:
-            cols.append((values[c] if c in values else F.lit(0)).cast("bigint").alias(c))
-        return df.select(*cols)
+    def part(df: DataFrame, *sides: tuple[Column, dict[str, Column]]) -> DataFrame:
+        rows = [
+            F.struct(key.alias("id"), *[values.get(c, F.lit(0)).cast("bigint").alias(c) for c in ACTIVITY_COUNTS])
+            for key, values in sides
+        ]
+        return df.select(F.inline(F.array(*rows))).filter(F.col("id").isNotNull())
 
     one = F.lit(1)
+    delivered = F.when(F.col("is_delivered") == 1, 1).otherwise(0)
+    liked_member = F.when(F.col("target_type_id") == 2, F.col("target_id"))
     stacked = (
-        part(messages, "from_user_id", sent=one, delivered_sent=F.when(F.col("is_delivered") == 1, 1).otherwise(0))
-        .unionByName(part(messages, "to_user_id", received=one))
-        .unionByName(part(media, "user_id", media_files=one, media_bytes=F.coalesce(F.col("size"), F.lit(0))))
-        .unionByName(part(likes, "user_id", likes_given=one))
-        .unionByName(part(likes.filter(F.col("target_type_id") == 2), "target_id", likes_received=one))
+        part(
+            messages,
+            (F.col("from_user_id"), {"sent": one, "delivered_sent": delivered}),
+            (F.col("to_user_id"), {"received": one}),
+        )
+        .unionByName(part(media, (F.col("user_id"), {"media_files": one, "media_bytes": F.coalesce(F.col("size"), F.lit(0))})))
+        .unionByName(part(likes, (F.col("user_id"), {"likes_given": one}), (liked_member, {"likes_received": one})))
     )
     totals = stacked.groupBy("id").agg(*[F.sum(c).alias(c) for c in ACTIVITY_COUNTS])
     ids = members.select("id").filter(F.col("id").isNotNull()).distinct()

@@ -114,9 +114,26 @@ def average_dau(actions: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def stickiness(actions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Average daily participants over all participants of each campaign.
+
+    One pass over distinct ``(campaign, uid, day)`` participant days: per
+    player, the number of their days inside the campaign's dates; per
+    campaign, the players (``eau``) and the sum of those day counts, which is
+    the sum of daily distinct participants. The log is read and de-duplicated
+    once, and each aggregate is combined map-side before its shuffle.
+    """
+    runs = campaigns.select("campaign", "start_date", "end_date")
+    player_days = participant_actions(actions).select("campaign", "uid", ntz_date("ts").alias("day")).distinct()
+    per_player = (
+        player_days.join(runs, "campaign", "left")
+        .groupBy("campaign", "uid")
+        .agg(F.count_if(F.col("day").between(F.col("start_date"), F.col("end_date"))).alias("_days"))
+    )
+    per_campaign = per_player.groupBy("campaign").agg(F.count(F.lit(1)).alias("eau"), F.sum("_days").alias("_dau_days"))
     return (
-        average_dau(actions, campaigns)
-        .join(campaign_audience(actions, campaigns), "campaign")
+        campaigns.select("campaign", campaign_length(campaigns).alias("days"))
+        .join(per_campaign, "campaign", "left")
+        .select("campaign", ratio(F.coalesce("_dau_days", F.lit(0)), "days").alias("avg_dau"), _zero("eau"))
         .select("campaign", "avg_dau", "eau", ratio("avg_dau", "eau").alias("stickiness"))
     )
 

@@ -58,28 +58,43 @@ def like_targets(messages: DataFrame, members: DataFrame, media: DataFrame) -> D
 
 
 def like_target_audit(likes: DataFrame, messages: DataFrame, members: DataFrame, media: DataFrame) -> DataFrame:
-    """Per target type in likes: likes and dangling likes (no such target)."""
+    """Per target type in likes: likes and dangling likes (no such target).
+
+    Likes are counted per target first (map-side), so a popular target is one
+    row when it meets the target keys.
+    """
     found = like_targets(messages, members, media).withColumn("_found", F.lit(True))
+    per_target = likes.groupBy("target_type_id", "target_id").agg(F.count(F.lit(1)).alias("_likes"))
     return (
-        likes.select("target_type_id", "target_id")
-        .join(found, ["target_type_id", "target_id"], "left")
+        per_target.join(found, ["target_type_id", "target_id"], "left")
         .groupBy("target_type_id")
-        .agg(F.count(F.lit(1)).alias("likes"), F.count_if(F.col("_found").isNull()).alias("dangling"))
+        .agg(
+            F.sum("_likes").alias("likes"),
+            F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_likes"))), F.lit(0)).alias("dangling"),
+        )
     )
 
 
 def dangling_likes(likes: DataFrame, messages: DataFrame, members: DataFrame, media: DataFrame) -> DataFrame:
-    return likes.join(like_targets(messages, members, media), ["target_type_id", "target_id"], "left_anti")
+    """Likes whose target does not exist: the missing targets are found over
+    distinct targets, then the likes are picked by a semi join to them."""
+    keys = ["target_type_id", "target_id"]
+    missing = likes.select(*keys).distinct().join(like_targets(messages, members, media), keys, "left_anti")
+    return likes.join(missing, keys, "left_semi")
 
 
 def most_liked_targets(
     likes: DataFrame, messages: DataFrame, members: DataFrame, media: DataFrame, k: int = 10
 ) -> DataFrame:
-    """The ``k`` most liked existing targets per type, ties by target id."""
+    """The ``k`` most liked existing targets per type, ties by target id.
+
+    Likes are counted per target before the existence check, so the join sees
+    one row per target however popular it is.
+    """
     counted = (
-        likes.join(like_targets(messages, members, media), ["target_type_id", "target_id"], "left_semi")
-        .groupBy("target_type_id", "target_id")
+        likes.groupBy("target_type_id", "target_id")
         .agg(F.count(F.lit(1)).alias("likes"), F.count_distinct("user_id").alias("likers"))
+        .join(like_targets(messages, members, media), ["target_type_id", "target_id"], "left_semi")
     )
     order = [F.desc("likes"), F.asc("target_id")]
     return top_k_per_group(counted, ["target_type_id"], order, k, "target_id").select(

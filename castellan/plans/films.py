@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from castellan.functions.text import first_token, plain_decimal, split_list, strip_literals
 from castellan.session import job_folder
-from castellan.sources.tables import read_table
+from castellan.sources.tables import literal_table, read_table
 from castellan.sources.text import read_delimited, write_delimited
 
 SYSTEM_SHARDS = ("admin", "local")
@@ -46,7 +46,7 @@ def _patch_frame(spark: SparkSession, patches) -> DataFrame | None:
     if isinstance(patches, Mapping):
         if not patches:
             return None
-        frame = spark.createDataFrame(list(patches.items()), "film_name STRING, patch STRING")
+        frame = literal_table(spark, list(patches.items()), "film_name STRING, patch STRING")
         return F.broadcast(frame)
     # A patch table: one patch per name, chosen deterministically.
     return patches.groupBy("film_name").agg(F.min("country").alias("patch"))

@@ -40,3 +40,13 @@ def test_delimited_round_trip_keeps_spaces_quotes_and_newlines(spark, tmp_path):
     expected = [tuple(None if v == "" else v for v in r) for r in rows]
     assert sorted(tuple(r) for r in back.collect()) == sorted(expected)
     assert read_delimited(spark, path).filter(F.col("id") == 1).count() == 1
+
+
+def test_literal_table_types_and_empty(spark):
+    from castellan.sources.tables import literal_table
+
+    rows = literal_table(spark, [("a", 1), ("b", None)], "name STRING, n BIGINT")
+    assert rows.dtypes == [("name", "string"), ("n", "bigint")]
+    assert sorted(rows.collect(), key=lambda r: r.name) == [("a", 1), ("b", None)]
+    empty = literal_table(spark, [], "name STRING, n BIGINT")
+    assert empty.dtypes == rows.dtypes and empty.count() == 0

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SALT_BUCKETS = 64
+# Spark's setting for the largest k it trims per group before the shuffle.
+WINDOW_LIMIT_KEY = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_k_per_group(
@@ -21,15 +23,19 @@ def top_k_per_group(
 ) -> DataFrame:
     """Keep the ``k`` first rows of each group under ``order``, numbered 1..k.
 
-    A plain window over each group sorts the whole group in one task. Here
-    each group is first cut to ``k`` rows per hash bucket of ``tie_key``
-    (spreading a large group over ``salt_buckets`` tasks), and the final
-    ranking sees at most ``k * salt_buckets`` rows per group. ``order`` must be
-    a total order, for example ending in ``tie_key``.
+    A ``row_number`` filter lets Spark plan a partial group limit: every task
+    keeps at most ``k`` rows per group before the shuffle, so however large a
+    group is, its final ranking sees ``k`` rows per task. Spark does this up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``; for a larger ``k`` each
+    group is first cut to ``k`` rows per hash bucket of ``tie_key``, spreading
+    a large group over ``salt_buckets`` tasks. ``order`` must be a total order,
+    for example ending in ``tie_key``.
     """
     groups = list(group_cols)
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(tie_key), F.lit(salt_buckets)))
-    local = Window.partitionBy(*groups, "_salt").orderBy(*order)
-    trimmed = salted.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k).drop("_r", "_salt")
     final = Window.partitionBy(*groups).orderBy(*order)
-    return trimmed.withColumn(rank_col, F.row_number().over(final).cast("int")).filter(F.col(rank_col) <= k)
+    threshold = int(df.sparkSession.conf.get(WINDOW_LIMIT_KEY, "1000") or 0)
+    if k > threshold:
+        salted = df.withColumn("_salt", F.pmod(F.xxhash64(tie_key), F.lit(salt_buckets)))
+        local = Window.partitionBy(*groups, "_salt").orderBy(*order)
+        df = salted.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k).drop("_r", "_salt")
+    return df.withColumn(rank_col, F.row_number().over(final).cast("int")).filter(F.col(rank_col) <= k)

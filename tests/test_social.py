@@ -184,3 +184,30 @@ def test_dump_reader_handles_escapes(spark, tmp_path):
     assert rows[0].updated_at is None and str(rows[0].created_at) == "2020-01-01 10:00:00"
     assert rows[1].first_name == "back\\slash" and rows[1].last_name == "new\nline" and rows[1].email == 'q"uote'
     assert rows[1].phone is None
+
+
+def test_top_k_salted_and_limited_paths_agree(spark):
+    import itertools
+
+    from castellan.operators.ranking import WINDOW_LIMIT_KEY, top_k_per_group
+
+    # Made-up scores: group 0 holds most rows, with many ties on the score.
+    rows = spark.range(5000).select(
+        F.when(F.col("id") < 4000, 0).otherwise(F.col("id") % 7).alias("g"),
+        F.col("id").alias("item"),
+        (F.col("id") % 13).alias("score"),
+    )
+    order = [F.desc("score"), F.asc("item")]
+    limited = {tuple(r) for r in top_k_per_group(rows, ["g"], order, 5, "item").collect()}
+    old = spark.conf.get(WINDOW_LIMIT_KEY)
+    spark.conf.set(WINDOW_LIMIT_KEY, "0")
+    try:
+        salted = {tuple(r) for r in top_k_per_group(rows, ["g"], order, 5, "item", salt_buckets=8).collect()}
+    finally:
+        spark.conf.set(WINDOW_LIMIT_KEY, old)
+    brute = set()
+    ranked = sorted((r.g, -r.score, r.item) for r in rows.collect())
+    for group, items in itertools.groupby(ranked, key=lambda t: t[0]):
+        for rank, (_, neg, item) in enumerate(list(items)[:5], start=1):
+            brute.add((group, item, -neg, rank))
+    assert limited == salted == brute

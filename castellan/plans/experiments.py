@@ -242,6 +242,7 @@ def bootstrap_draws(
     block_size: int = BLOCK_SIZE,
     replicate_chunks: int | None = None,
     summarize: bool = False,
+    medians: bool = False,
 ) -> DataFrame:
     """Sparse resamples: ``replicate, testgroup, value, weight`` with weight > 0.
 
@@ -251,6 +252,11 @@ def bootstrap_draws(
     ``total`` (sum of drawn values, exact for integer values) and ``nonzero``
     (draws of values other than 0), one row per block instead of one per
     distinct value.
+
+    With ``medians`` the result is ``replicate, testgroup, median`` instead.
+    When an arm's value table fits one block, the task holding it takes each
+    replicate's median from the cumulative draw counts over the sorted values;
+    otherwise the sparse draws are aggregated by Spark.
     """
     spark = ab.sparkSession
     arms = list(arms)
@@ -258,6 +264,11 @@ def bootstrap_draws(
     value_type = dict(value_counts.dtypes)["revenue"]
     sizes, blocks = _arm_layout(value_counts, arms, block_size)
     n_draw = max(sizes.values(), default=0)
+    if medians and any(blocks[a] > 1 for a in arms):
+        sparse = bootstrap_draws(ab, iterations, seed, arms, block_size, replicate_chunks)
+        return sparse.groupBy("replicate", "testgroup").agg(
+            median_statistic(F.col("value"), F.col("weight")).cast("double").alias("median")
+        )
     arm_index = {arm: i for i, arm in enumerate(arms)}
     block_of = F.lit(0)
     for arm in arms:
@@ -301,10 +312,11 @@ def bootstrap_draws(
     total_type = "BIGINT" if integral else "DOUBLE"
     sparse_columns = ["replicate", "testgroup", "value", "weight"]
     sum_columns = ["replicate", "testgroup", "n", "total", "nonzero"]
+    median_columns = ["replicate", "testgroup", "median"]
 
     def draw(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({c: [] for c in (sum_columns if summarize else sparse_columns)})
+            return pd.DataFrame({c: [] for c in (median_columns if medians else sum_columns if summarize else sparse_columns)})
         right = right.sort_values("revenue", kind="stable")
         vals = right["revenue"].to_numpy()
         p = right["cnt"].to_numpy(dtype=np.float64)
@@ -316,6 +328,17 @@ def bootstrap_draws(
             np.random.default_rng([seed, arm_index[arm], int(rep), block]).multinomial(int(k), p)
             for rep, k in zip(replicates, left["k"].to_numpy())
         ]
+        if medians:
+            # The drawn multiset is the sorted values repeated by their weights;
+            # its median averages the values at ranks (n - 1) // 2 and n // 2.
+            cum = np.cumsum(np.vstack(draws), axis=1)
+            n = cum[:, -1]
+            lo = np.array([np.searchsorted(c, r, side="right") for c, r in zip(cum, (n - 1) // 2)])
+            hi = np.array([np.searchsorted(c, r, side="right") for c, r in zip(cum, n // 2)])
+            v = vals.astype(np.float64)
+            return pd.DataFrame(
+                {"replicate": replicates.astype(np.int32), "testgroup": arm, "median": (v[lo] + v[hi]) / 2.0}
+            )
         if summarize:
             weights = np.vstack(draws)
             exact = vals.astype(np.int64) if integral else vals.astype(np.float64)
@@ -345,7 +368,9 @@ def bootstrap_draws(
 
     keys = ["testgroup", "block", "chunk"]
     schema = (
-        f"replicate INT, testgroup STRING, n BIGINT, total {total_type}, nonzero BIGINT"
+        "replicate INT, testgroup STRING, median DOUBLE"
+        if medians
+        else f"replicate INT, testgroup STRING, n BIGINT, total {total_type}, nonzero BIGINT"
         if summarize
         else f"replicate INT, testgroup STRING, value {value_type}, weight BIGINT"
     )
@@ -362,7 +387,8 @@ def bootstrap_replicates(
     """One row per ``(replicate, metric)``: the statistic per arm and ``a - b``.
 
     Additive statistics (mean, non-zero share) are computed from per-task sums;
-    any other statistic aggregates the sparse draws.
+    the median alone is taken inside the sampling tasks when each arm's values
+    fit one block; any other mix aggregates the sparse draws.
     """
     a, b = arms
     if all(stat in ADDITIVE_STATISTICS for stat in metrics.values()):
@@ -375,6 +401,10 @@ def bootstrap_replicates(
             "testgroup",
             *[ratio(ADDITIVE_STATISTICS[stat], "_n").alias(name) for name, stat in metrics.items()],
         )
+    elif all(stat == "median" for stat in metrics.values()):
+        per_arm = bootstrap_draws(ab, iterations, seed, arms, medians=True).select(
+            "replicate", "testgroup", *[F.col("median").alias(name) for name in metrics]
+        )
     else:
         draws = bootstrap_draws(ab, iterations, seed, arms)
         v, w = F.col("value"), F.col("weight")

@@ -216,3 +216,27 @@ def test_median_bootstrap_agrees_with_brute_force(spark):
         lo, hi = np.quantile(brute, [0.025, 0.975])
         assert abs(row.ci_low - lo) <= 0.25 * sd
         assert abs(row.ci_high - hi) <= 0.25 * sd
+
+
+def test_in_task_medians_match_sparse_draws(spark, sf_small):
+    ab = spark.read.parquet(f"{sf_small}/ab_users.parquet")
+    fast = {(r.replicate, r.stat_a, r.stat_b) for r in e.bootstrap_replicates(ab, {"med": "median"}, 40, 5).collect()}
+    # Mixing in the mean forces the sparse path; its median rows must be the same.
+    slow = e.bootstrap_replicates(ab, {"arpu": "mean", "med": "median"}, 40, 5).filter("metric = 'med'").collect()
+    assert len(fast) == len(slow) == 40
+    fast_by_rep = {rep: (x, y) for rep, x, y in fast}
+    for r in slow:
+        assert fast_by_rep[r.replicate] == (pytest.approx(r.stat_a), pytest.approx(r.stat_b))
+    import numpy as np
+
+    # Payers only, in blocks of 2 distinct values: the multi-block fallback's
+    # medians must be those of its own sparse draws.
+    payers = ab.filter("revenue != 0")
+    many = {(r.replicate, r.testgroup): r.median for r in e.bootstrap_draws(payers, 30, 5, block_size=2, medians=True).collect()}
+    drawn: dict = {}
+    for r in e.bootstrap_draws(payers, 30, 5, block_size=2).collect():
+        drawn.setdefault((r.replicate, r.testgroup), []).append((r.value, r.weight))
+    assert set(many) == set(drawn) and len(many) == 60
+    for key, pairs in drawn.items():
+        values = np.repeat([v for v, _ in pairs], [w for _, w in pairs])
+        assert many[key] == pytest.approx(float(np.median(values)))

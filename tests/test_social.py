@@ -211,3 +211,13 @@ def test_top_k_salted_and_limited_paths_agree(spark):
         for rank, (_, neg, item) in enumerate(list(items)[:5], start=1):
             brute.add((group, item, -neg, rank))
     assert limited == salted == brute
+
+
+def test_orphan_rows_against_a_parent_and_a_fixed_list(spark):
+    from castellan.operators.audits import orphan_rows
+
+    # Made-up child rows: refs 1 and 2 exist, 9 does not, null is not checked.
+    child = spark.createDataFrame([(1, 1), (2, 9), (3, None), (4, 2), (5, 9)], "id BIGINT, ref BIGINT")
+    parent = spark.createDataFrame([(1,), (2,), (2,)], "key BIGINT")
+    assert sorted(r.id for r in orphan_rows(child, "ref", parent, "key").collect()) == [2, 5]
+    assert sorted(r.id for r in orphan_rows(child, "ref", allowed=(1, 9)).collect()) == [4]

@@ -87,3 +87,30 @@ def test_two_level_sessions_match_brute_force(spark):
     df = spark.createDataFrame(rows, "k INT, ts TIMESTAMP_NTZ")
     got = sorted((r.k, r.session_start, r.session_end, r.actions) for r in sessionize(df, ["k"], "ts", 1800, chunk_seconds=900).collect())
     assert got == _brute_sessions(times, 1800)
+
+
+def test_daily_funnel_hand_worked(spark):
+    # Made-up actions of one campaign. Player 1 joins on Jan 1 and finishes the
+    # funnel; player 2 plays before registering on Jan 2 and never plays after;
+    # player 3 never registers; player 4 joins on Jan 2 with a repeated row and
+    # stops at the level step; the null action is ignored.
+    d = dt.datetime
+    rows = [
+        (1, 1, d(2020, 1, 1, 10), "register"), (1, 1, d(2020, 1, 1, 11), "play"),
+        (1, 1, d(2020, 1, 2, 9), "level"), (1, 1, d(2020, 1, 2, 10), "reward"),
+        (1, 2, d(2020, 1, 1, 9), "play"), (1, 2, d(2020, 1, 2, 8), "register"),
+        (1, 3, d(2020, 1, 1, 12), "play"),
+        (1, 4, d(2020, 1, 2, 12), "register"), (1, 4, d(2020, 1, 2, 13), "play"),
+        (1, 4, d(2020, 1, 2, 13), "play"), (1, 4, d(2020, 1, 3, 8), "level"),
+        (1, 4, d(2020, 1, 3, 9), None),
+    ]
+    actions = c.clean_actions(spark.createDataFrame(rows, c.ACTIONS_SCHEMA))
+    campaigns = spark.createDataFrame(
+        [(1, dt.date(2020, 1, 1), dt.date(2020, 1, 5), "made-up")], "campaign INT, start_date DATE, end_date DATE, title STRING"
+    )
+    got = {(r.join_date, r.step): (r.users, r.step_cr, r.total_cr) for r in c.daily_funnel(actions, campaigns).collect()}
+    jan1, jan2 = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    assert got == {
+        (jan1, 1): (1, None, None), (jan1, 2): (1, 1.0, 1.0), (jan1, 3): (1, 1.0, 1.0), (jan1, 4): (1, 1.0, 1.0),
+        (jan2, 1): (2, None, None), (jan2, 2): (1, 0.5, 0.5), (jan2, 3): (1, 1.0, 0.5), (jan2, 4): (0, 0.0, 0.0),
+    }

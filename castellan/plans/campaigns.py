@@ -223,16 +223,18 @@ def daily_funnel(actions: DataFrame, campaigns: DataFrame, steps: Sequence[str]
     cohort = tables[0].select("campaign", "uid", ntz_date("at").alias("join_date")).join(
         campaigns.select("campaign"), "campaign"
     )
-    reached = tables[1].select("campaign", "uid", F.lit(2).alias("step"))
-    for i, t in enumerate(tables[2:], start=3):
-        reached = reached.unionByName(t.select("campaign", "uid", F.lit(i).alias("step")))
-    later = reached.join(cohort, ["campaign", "uid"]).groupBy("campaign", "join_date", "step").agg(
-        F.count(F.lit(1)).alias("users")
-    )
-    first = cohort.groupBy("campaign", "join_date").agg(F.count(F.lit(1)).alias("users")).withColumn("step", F.lit(1))
-    counts = first.unionByName(later)
+    joiners = cohort.groupBy("campaign", "join_date").agg(F.count(F.lit(1)).alias("users")).withColumn("step", F.lit(1))
+    counts = joiners
+    if len(tables) > 1:
+        reached = tables[1].select("campaign", "uid", F.lit(2).alias("step"))
+        for i, t in enumerate(tables[2:], start=3):
+            reached = reached.unionByName(t.select("campaign", "uid", F.lit(i).alias("step")))
+        later = reached.join(cohort, ["campaign", "uid"]).groupBy("campaign", "join_date", "step").agg(
+            F.count(F.lit(1)).alias("users")
+        )
+        counts = joiners.unionByName(later)
     names = F.array(*[F.struct(F.lit(i + 1).alias("step"), F.lit(a).alias("action")) for i, a in enumerate(steps)])
-    grid = first.select("campaign", "join_date", F.inline(names))
+    grid = joiners.select("campaign", "join_date", F.inline(names))
     per_cohort = Window.partitionBy("campaign", "join_date").orderBy("step")
     joined = grid.join(counts, ["campaign", "join_date", "step"], "left").select(
         "campaign", "join_date", F.col("step").cast("int").alias("step"), "action",

@@ -52,3 +52,31 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_small):
     plan = social.delivered_messages_job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(is_delivered,1)" in plan
     assert "struct<from_user_id:bigint,body:string,is_delivered:tinyint>" in plan
+
+
+def _scans_of(df, table: str) -> int:
+    """File scans of ``table`` in the plan Spark ran (the final adaptive plan)."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    return len(re.findall(rf"FileScan parquet [^\n]*/{table}\.parquet", final))
+
+
+@pytest.mark.parametrize(
+    "job,table",
+    [
+        (campaigns.funnel_conversion_job, "game_actions"),
+        (campaigns.campaign_daily_funnel_job, "game_actions"),
+        (campaigns.stickiness_job, "game_actions"),
+        (social.member_activity_job, "messages"),
+        (social.member_activity_job, "likes"),
+        (integrity.foreign_key_audit_job, "messages"),
+        (integrity.foreign_key_audit_job, "likes"),
+        (experiments.revenue_distribution_job, "ab_users"),
+    ],
+    ids=lambda v: getattr(v, "__name__", v),
+)
+def test_fact_table_read_once(spark, sf_small, job, table):
+    """Jobs that need a fact table for several results read it at most once
+    (checkpointed intermediates are read back, not rescanned)."""
+    assert _scans_of(job(spark, sf_small), table) <= 1

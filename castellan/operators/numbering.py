@@ -19,14 +19,16 @@ from castellan.session import checkpoint_root
 
 
 def dense_index(
-    df: DataFrame, order_cols: Sequence[str], name: str = "row_index", start: int = 1, partitions: int | None = None
+    df: DataFrame, order_cols: Sequence[str], name: str = "row_index", start: int = 1
 ) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order_cols`` (a unique key)."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
+    """Add ``name`` = start, start+1, ... following ``order_cols`` (a unique key).
+
+    The number of partitions follows ``spark.sql.shuffle.partitions``, so it can
+    be sized to the data rather than to the cores of one run.
+    """
+    checkpoint_root(df.sparkSession)
     order = list(order_cols)
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    placed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     located = placed.withColumn("_mid", mid).withColumn("_part", F.shiftright("_mid", 33))
     located = located.withColumn("_pos", F.col("_mid") - F.shiftleft("_part", 33))

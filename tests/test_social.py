@@ -136,7 +136,7 @@ def test_defaults_keep_explicit_nulls(spark):
 def test_dense_index_is_consecutive(spark):
     # Made-up keys in scrambled order.
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), F.lit("x").alias("v"))
-    out = dense_index(df, ["k"], name="n", start=11, partitions=7).collect()
+    out = dense_index(df, ["k"], name="n", start=11).collect()
     assert sorted((r.k, r.n) for r in out) == [(k, k + 11) for k in range(5000)]
 
 

@@ -30,8 +30,11 @@ MATCH_BYTES = 100
 GRAM_BYTES = 16
 #: Text positions that are hashed at a time.
 BLOCK = 1 << 20
-#: Text whose stretches, or whose strings, one task resolves.
+#: Text whose stretches one task resolves, and of uncertain text whose strings it sorts.
 TASK_BYTES = 16 << 20
+SORT_BYTES = 4 << 20
+#: Stands for a missing id. Such rows are never changed.
+NO_ID = -(1 << 63)
 #: Text positions whose suffixes are sorted at a time.
 BUCKET_BYTES = 2 << 20
 
@@ -121,21 +124,21 @@ def flat(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in names]
 
 
-def repeated_stretches(docs: DataFrame, match: int) -> DataFrame:
+def repeated_stretches(rows: DataFrame, match: int) -> DataFrame:
     """Stretches that may hold repeats: ``doc_id``, ``start`` and ``count`` of strings.
 
     In those not ``open`` every string is known to be one. The others have to be sorted.
     A stretch that a task meets again is settled there, so that of a passage in
     many documents each task passes on one copy.
     """
-    tasks = text_bytes(docs) // TASK_BYTES + 1
+    tasks = text_bytes(rows) // TASK_BYTES + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text, ends = joined_text(batch["text"])
             starts, counts, grams, digests = stretches(text, ends, match)
             row = np.searchsorted(ends, starts, "right")
-            ids = batch["doc_id"].to_numpy()[row]
+            ids = batch["id"].to_numpy()[row]
             local = (starts - np.r_[0, ends][row]).astype(np.int32)
             settled = earlier(digests, ids, local)
             grams, digests = (np.where(settled, 0, values).view(np.int64) for values in (grams, digests))
@@ -155,13 +158,18 @@ def repeated_stretches(docs: DataFrame, match: int) -> DataFrame:
         kept = settled | unsure
         return pa.table({"doc_id": ids[kept], "start": starts[kept], "count": counts[kept], "open": unsure[kept]})
 
-    cuts = docs.select("doc_id", "text").mapInArrow(cut, f"task BIGINT, {STRETCHES}, digests ARRAY<BIGINT>, settled ARRAY<BOOLEAN>")
+    named = rows.filter(F.col("id") != NO_ID).select("id", "text")
+    cuts = named.mapInArrow(cut, f"task BIGINT, {STRETCHES}, digests ARRAY<BIGINT>, settled ARRAY<BOOLEAN>")
     return cuts.groupBy("task").applyInArrow(settle, "doc_id BIGINT, start INT, count INT, open BOOLEAN")
 
 
-def sorted_repeats(docs: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
-    """Runs of strings in ``unsure`` stretches that occur earlier in another or the same."""
-    tasks = (unsure.agg(F.sum(F.col("count") + match)).first()[0] or 0) // TASK_BYTES + 1
+def sorted_repeats(rows: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
+    """Runs of strings in ``unsure`` stretches that occur earlier in another or the same.
+
+    The texts are joined with all their columns, as they are when spans are cut out of
+    them later, so that Spark shuffles them once for both.
+    """
+    tasks = (unsure.agg(F.sum(F.col("count") + match)).first()[0] or 0) // SORT_BYTES + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +186,7 @@ def sorted_repeats(docs: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
             source = np.repeat(places - np.r_[0, closing[:-1]], lengths) + np.arange(closing[-1])
             starts, counts, grams, _ = stretches(text[source], closing, match, salt=1)
             run = np.searchsorted(closing, starts, "right")
-            ids = batch["doc_id"].to_numpy()[row[run]]
+            ids = batch["id"].to_numpy()[row[run]]
             local = source[starts] - np.r_[0, ends][row[run]]
             task = grams.astype(np.int64) % tasks
             order = np.argsort(task, kind="stable")
@@ -215,22 +223,20 @@ def sorted_repeats(docs: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
         return pa.table({"doc_id": doc[head], "start": at[head].astype(np.int32), "count": np.diff(np.r_[head, len(doc)]).astype(np.int32)})
 
     runs = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    pieces = docs.select("doc_id", "text").join(runs, "doc_id").mapInArrow(cut, f"task BIGINT, {STRETCHES}, bytes BINARY")
+    joined = rows.join(runs, F.col("id") == F.col("doc_id")).select(*rows.columns, "runs")
+    pieces = joined.mapInArrow(cut, f"task BIGINT, {STRETCHES}, bytes BINARY")
     return pieces.groupBy("task").applyInArrow(sort, "doc_id BIGINT, start INT, count INT")
 
 
-def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
+def repeated_spans(rows: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     """Per ``doc_id`` the ``spans`` of bytes to remove, as structs of ``start`` and ``stop``.
 
-    Documents without any have no row. Spans may touch or overlap and are in no order.
-    Earlier means in a smaller id or further up in the same text. Rows that share an id
-    count as one document, so the same place in two of them is not a repeat; rows
-    without an id take no part. Null and empty texts have nothing to remove.
+    ``rows`` has a ``text`` and a long ``id``, never null. Documents without spans have no
+    row. Spans may touch or overlap and are in no order.
     """
-    checkpoint_root(docs.sparkSession)
-    named = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    found = repeated_stretches(named, match).checkpoint()
-    repeats = found.filter("not open").drop("open").unionByName(sorted_repeats(named, found.filter("open"), match))
+    checkpoint_root(rows.sparkSession)
+    found = repeated_stretches(rows, match).checkpoint()
+    repeats = found.filter("not open").drop("open").unionByName(sorted_repeats(rows, found.filter("open"), match))
     span = F.struct("start", (F.col("start") + F.col("count") + match - 1).alias("stop"))
     return repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 
@@ -251,11 +257,14 @@ def without_repeats(docs: DataFrame, match: int = MATCH_BYTES, whole_characters:
 
     ``kept`` holds the remaining bytes, on request without those of characters that
     were cut in two; ``n_bytes``, ``n_removed`` and ``n_spans`` what
-    there was, what is gone and in how many runs. See :func:`repeated_spans` for the rules.
+    there was, what is gone and in how many runs. Earlier means in a smaller id or
+    further up in the same text. Rows that share an id count as one document, so the same
+    place in two of them is not a repeat; rows without an id take no part. Null and empty
+    texts have nothing to remove, and an empty table gives an empty result.
     """
     rest = [F.col(c) for c in docs.columns if c != "text"]
-    rows = docs.select(F.struct(*rest).alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
-    spans = repeated_spans(docs, match)
+    rows = docs.select(F.struct(*rest).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
+    spans = repeated_spans(rows, match)
     rows = rows.join(spans, F.col("id") == F.col("doc_id"), "left").select("row", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -116,6 +116,7 @@ def close_pairs(
 
     def link(table: pa.Table) -> pa.Table:
         ids, prints, keys, masks = (table[c].to_numpy() for c in ("id", "fingerprint", "key", "mask"))
+        prints = prints.view(np.uint64)  # NumPy counts the bits of a negative number's absolute value
         order = np.lexsort((keys, masks))
         edges = np.flatnonzero((np.diff(keys[order]) != 0) | (np.diff(masks[order]) != 0)) + 1
         pairs = [

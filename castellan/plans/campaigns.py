@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from castellan.functions.dates import ntz_date, timestamp_to_epoch_seconds
 from castellan.functions.numeric import percentage, ratio
 from castellan.operators.sessions import sessionize
+from castellan.operators.skew import PART, spread_join
 from castellan.session import job_folder
 from castellan.sources.sinks import cut_lineage, replace_table
 from castellan.sources.tables import read_table
@@ -151,7 +152,8 @@ def funnel_times(actions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> lis
     reliable checkpoint, and so is each step's one-row-per-player table: step
     ``n`` then joins its action rows to the stored step ``n - 1`` instead of
     re-deriving the whole chain from the raw log, and a lost executor costs
-    one step, not the funnel.
+    one step, not the funnel. A busy player's rows are joined and reduced in
+    several parts.
     """
     keys = ["campaign", "uid"]
     funnel_rows = cut_lineage(actions.filter(F.col("action").isin(list(steps))).select(*keys, "action", "ts"))
@@ -164,9 +166,10 @@ def funnel_times(actions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> lis
     for action in steps[1:]:
         previous = reached[-1].select(*keys, F.col("at").alias("prev"))
         nxt = (
-            rows_of(action)
-            .join(previous, keys)
+            spread_join(rows_of(action), previous, keys)
             .filter(F.col("ts") >= F.col("prev"))
+            .groupBy(*keys, PART, "prev")
+            .agg(F.min("ts").alias("ts"))
             .groupBy(*keys, "prev")
             .agg(F.min("ts").alias("at"))
         )
@@ -322,6 +325,28 @@ def campaign_retention(
     )
 
 
+def campaign_cohort_retention(
+    actions: DataFrame, campaigns: DataFrame, days: Sequence[int] = DEFAULT_RETENTION_DAYS
+) -> DataFrame:
+    """N-day retention of the players who joined a campaign on the same date.
+
+    One row per campaign, join date with players, and day. A player joins with
+    their earliest action of any kind in the campaign.
+    """
+    player_days = actions.select("campaign", "uid", ntz_date("ts").alias("day")).distinct()
+    cohort = F.min("day").over(Window.partitionBy("campaign", "uid"))
+    offsets = player_days.select("campaign", cohort.alias("cohort"), F.datediff("day", cohort).alias("offset"))
+    wide = offsets.groupBy("campaign", "cohort").agg(
+        F.count_if(F.col("offset") == 0).alias("players"), *[F.count_if(F.col("offset") == d).alias(f"n{d}") for d in days]
+    )
+    rows = F.array(*[F.struct(F.lit(d).alias("day"), F.col(f"n{d}").alias("retained")) for d in days])
+    return (
+        wide.join(campaigns.select("campaign"), "campaign", "left_semi")
+        .select("campaign", "cohort", "players", F.inline(rows))
+        .select("campaign", "cohort", "day", "players", "retained", percentage("retained", "players").alias("retention_pct"))
+    )
+
+
 def _count_per_participant_campaign(actions: DataFrame, campaigns: DataFrame, action: str, name: str) -> DataFrame:
     metrics = actions.groupBy("campaign").agg(
         F.count_if(F.col("action") == action).alias(name),
@@ -546,6 +571,10 @@ def campaign_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_retention(_actions(spark, data_dir), _campaigns(spark, data_dir))
 
 
+def campaign_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_cohort_retention(_actions(spark, data_dir), _campaigns(spark, data_dir))
+
+
 def levels_per_player_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels_per_player(_actions(spark, data_dir), _campaigns(spark, data_dir))
 
@@ -687,6 +716,17 @@ FROM grid LEFT JOIN n r ON r.campaign = grid.campaign AND r.off = grid.day
 LEFT JOIN n b ON b.campaign = grid.campaign AND b.off = 0"""
 
 
+CAMPAIGN_COHORT_RETENTION_SQL = f"""WITH {ACTS_CTE},
+pd AS (SELECT DISTINCT campaign, uid, CAST(ts AS DATE) AS day FROM acts),
+j AS (SELECT campaign, uid, min(day) AS cohort FROM pd GROUP BY 1, 2),
+o AS (SELECT campaign, uid, cohort, datediff('day', cohort, day) AS off FROM pd JOIN j USING (campaign, uid)),
+n AS (SELECT campaign, cohort, off, count(*) AS n FROM o GROUP BY 1, 2, 3),
+grid AS (SELECT n.*, d.day FROM n JOIN campaigns USING (campaign), (VALUES (0), (1), (3), (7)) d(day) WHERE off = 0)
+SELECT grid.campaign, grid.cohort, CAST(grid.day AS INTEGER) AS day, grid.n AS players, coalesce(r.n, 0) AS retained,
+       round_even(100.0::DOUBLE * coalesce(r.n, 0) / grid.n * 100, 0) / 100 AS retention_pct
+FROM grid LEFT JOIN n r ON r.campaign = grid.campaign AND r.cohort = grid.cohort AND r.off = grid.day"""
+
+
 def _per_participant_sql(action: str, name: str) -> str:
     return f"""WITH {ACTS_CTE},
 m AS (SELECT campaign, count(*) FILTER (WHERE action = '{action}') AS k,

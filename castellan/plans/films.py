@@ -15,14 +15,17 @@ break by the group key in byte order, and the cut is a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castellan.functions.text import first_token, plain_decimal, split_list, strip_literals
 from castellan.session import job_folder
-from castellan.sources.tables import literal_table, read_table
-from castellan.sources.text import read_delimited, write_delimited
+from castellan.sources.documents import read_shards
+from castellan.sources.sinks import cut_lineage, replace_table
+from castellan.sources.tables import column_names, literal_table, read_table
+from castellan.sources.text import write_delimited
 
 SYSTEM_SHARDS = ("admin", "local")
 FILM_COLUMNS = ["film_name", "film_year", "film_time_min", "country", "director", "genre", "main_roles", "rating"]
@@ -31,8 +34,8 @@ FILMS_SCHEMA = (
     "main_roles STRING, rating DOUBLE"
 )
 RAW_FIELDS = ["film_name", "film_year", "film_time", "country", "director", "genre", "main_roles", "rating"]
-# Scale of the exact decimal used to sum ratings.
-RATING_DECIMAL = "decimal(20,4)"
+# Ratings are summed as exact decimals, so that equal means are equal whatever the order.
+RATING_DECIMAL = "decimal(28,18)"
 
 
 def live_shards(films_raw: DataFrame, skip: Sequence[str] = SYSTEM_SHARDS) -> DataFrame:
@@ -163,6 +166,45 @@ def top_actors(films: DataFrame, k: int = 10) -> DataFrame:
     return _top(items.groupBy("main_roles").agg(F.count(F.lit(1)).alias("film_count")), "film_count", "main_roles", k)
 
 
+def top_lists(films: DataFrame) -> DataFrame:
+    """The entries of every top list in one table, each with its films and their mean rating."""
+    year, director = F.col("film_year"), F.col("director")
+    genres = films.select(F.explode(split_list("genre", ",")).alias("key"), "rating")
+    actors = films.select(F.explode(split_list("main_roles", ", ")).alias("key"), "rating")
+    lists = [
+        ("top_years_by_rating", films.select(year.alias("key"), "rating"), "mean_rating", 5, 1),
+        ("top_countries_in_year", films.filter(year == 2011).select(F.col("country").alias("key"), "rating"), "film_count", 5, 1),
+        ("most_prolific_directors", films.filter(year.between(2010, 2020)).select(director.alias("key"), "rating"), "film_count", 10, 1),
+        ("best_rated_directors", films.select(director.alias("key"), "rating"), "mean_rating", 10, 3),
+        ("top_genres_by_rating", genres, "mean_rating", 10, 1),
+        ("top_actors", actors, "film_count", 10, 1),
+    ]
+    parts = []
+    for name, rows, metric, k, least in lists:
+        groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("film_count"), _mean_rating()).filter(F.col("film_count") >= least)
+        place = F.row_number().over(Window.orderBy(F.desc(metric), "key"))
+        parts.append(
+            _top(groups, metric, "key", k).select(
+                F.lit(name).alias("report"), place.alias("place"), F.col("key").cast("string").alias("subject"), "film_count", "mean_rating"
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def film_analysis_report(spark: SparkSession, films_raw: DataFrame, out_dir: str) -> DataFrame:
+    """Clean the catalogue once and write every report of it, replacing earlier ones."""
+    films = cut_lineage(prepare_films(films_raw))
+    replace_table(country_year_matrix(films), f"{out_dir}/country_year_matrix")
+    replace_table(format_by_decade(films), f"{out_dir}/format_by_decade")
+    return spark.read.parquet(replace_table(top_lists(films), f"{out_dir}/top_lists"))
+
+
+def load_film_export(spark: SparkSession, root: str, skip: Sequence[str] = SYSTEM_SHARDS) -> DataFrame:
+    """Raw film records from an export of JSON documents in one folder per shard."""
+    fields = ", ".join(f"{c} STRING" for c in column_names("films_raw") if c != "shard")
+    return read_shards(spark, root, fields, skip).select(*column_names("films_raw"))
+
+
 def films_null_profile(films_raw: DataFrame, skip: Sequence[str] = SYSTEM_SHARDS) -> DataFrame:
     """Missing values per column (blank text is not missing), one aggregate pass."""
     rows = live_shards(films_raw, skip)
@@ -208,12 +250,16 @@ def prepare_films_job(
 ) -> DataFrame:
     """Clean the catalogue and write it as ``;``-separated text with a header.
 
-    Returns the catalogue read back from the written text with its declared
-    schema, so what a reader of the file sees is what is returned.
+    Returns the cleaned rows themselves: the text has no way to tell an empty
+    field from a missing one.
     """
-    path = f"{out_dir or job_folder(spark, 'prepare_films')}/films"
-    write_delimited(prepare_films(read_table(spark, data_dir, "films_raw"), patches=patches), path)
-    return read_delimited(spark, path, FILMS_SCHEMA)
+    films = prepare_films(read_table(spark, data_dir, "films_raw"), patches=patches)
+    write_delimited(films, f"{out_dir or job_folder(spark, 'prepare_films')}/films")
+    return films
+
+
+def film_analysis_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return film_analysis_report(spark, read_table(spark, data_dir, "films_raw"), out_dir or job_folder(spark, "film_analysis_report"))
 
 
 def film_duplicate_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +323,7 @@ cleaned AS (
 ),
 films AS (SELECT * FROM cleaned WHERE main_roles <> '')"""
 
-_MEAN = "CAST(sum(CAST(rating AS DECIMAL(20,4))) AS DOUBLE) / count(rating)"
+_MEAN = "CAST(sum(CAST(rating AS DECIMAL(28,18))) AS DOUBLE) / count(rating)"
 
 PREPARE_FILMS_SQL = f"WITH {FILMS_CTE} SELECT * FROM films"
 

@@ -20,6 +20,8 @@ SCHEMAS: dict[str, str] = {
     "game_actions": "campaign INT, uid BIGINT, ts TIMESTAMP_NTZ, action STRING",
     "surveys": "campaign INT, uid BIGINT, score INT, liked BOOLEAN",
     "invites": "invite_id BIGINT, campaign INT, inviter BIGINT, invitee BIGINT, channel STRING, accepted BOOLEAN",
+    "assignments": "uid BIGINT, testgroup STRING, assigned_ts BIGINT",
+    "purchases": "purchase_id BIGINT, uid BIGINT, paid_ts BIGINT, amount BIGINT",
     # film catalogue, every field as scraped text
     "films_raw": (
         "_id STRING, film_name STRING, film_year STRING, film_time STRING, country STRING, "

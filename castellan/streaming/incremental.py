@@ -36,13 +36,14 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` from ``data_dir`` as they arrive.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` in the folder are
-    read with the table's declared schema.
+    Whatever is named ``<name>.parquet`` or ``<name>-*.parquet`` there, a file or a
+    folder of part files, is read with the table's declared schema. Without a limit
+    all waiting files make one micro-batch, so each partition is rewritten once.
     """
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}{{,-*}}.parquet")
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -168,22 +168,22 @@ def message_delivery_stream(spark: SparkSession, messages: DataFrame, out_dir: s
 
 def daily_active_players_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_folder(spark, "daily_active_players_stream")
-    return daily_active_players_stream(spark, table_stream(spark, data_dir, "logins", 1), out_dir)
+    return daily_active_players_stream(spark, table_stream(spark, data_dir, "logins"), out_dir)
 
 
 def campaign_activity_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_folder(spark, "campaign_activity_stream")
-    return campaign_activity_stream(spark, table_stream(spark, data_dir, "game_actions", 1), out_dir)
+    return campaign_activity_stream(spark, table_stream(spark, data_dir, "game_actions"), out_dir)
 
 
 def live_sessions_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_folder(spark, "live_sessions_stream")
-    return live_sessions_stream(spark, table_stream(spark, data_dir, "game_actions", 1), out_dir)
+    return live_sessions_stream(spark, table_stream(spark, data_dir, "game_actions"), out_dir)
 
 
 def message_delivery_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or job_folder(spark, "message_delivery_stream")
-    return message_delivery_stream(spark, table_stream(spark, data_dir, "messages", 1), out_dir)
+    return message_delivery_stream(spark, table_stream(spark, data_dir, "messages"), out_dir)
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------

@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-from castellan.sources.tables import ALL_TABLES
+from castellan.sources.tables import SCHEMAS
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ALL_TABLES:
+    for name in SCHEMAS:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -16,6 +16,7 @@ CASES = [
     (c.conversion_window_job, c.CONVERSION_WINDOW_SQL),
     (c.reward_ladder_job, c.REWARD_LADDER_SQL),
     (c.campaign_retention_job, c.CAMPAIGN_RETENTION_SQL),
+    (c.campaign_cohort_retention_job, c.CAMPAIGN_COHORT_RETENTION_SQL),
     (c.levels_per_player_job, c.LEVELS_PER_PLAYER_SQL),
     (c.rewards_per_player_job, c.REWARDS_PER_PLAYER_SQL),
     (c.rollbacks_per_player_job, c.ROLLBACKS_PER_PLAYER_SQL),

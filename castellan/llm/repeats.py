@@ -36,7 +36,10 @@ SORT_BYTES = 4 << 20
 #: Stands for a missing id. Such rows are never changed.
 NO_ID = -(1 << 63)
 #: Text positions whose suffixes are sorted at a time.
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 1 << 20
+#: Text of which a task holds the stretches, or the uncertain strings, at a time.
+CUT_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
 
 MIX = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
 BASE = 0x5851F42D4C957F2D
@@ -102,6 +105,14 @@ def joined_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, offsets[1:] - offsets[0]
 
 
+def parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in turn, with about ``size`` bytes of text at a time."""
+    _, ends = joined_text(batch["text"])
+    edges = [0, *np.flatnonzero(np.diff(ends // size)) + 1, len(batch)]
+    for a, b in zip(edges, edges[1:]):
+        yield batch.slice(a, b - a)
+
+
 def earlier(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which places have a smaller one with an equal key."""
     order = np.lexsort((starts, docs, keys))
@@ -134,7 +145,7 @@ def repeated_stretches(rows: DataFrame, match: int) -> DataFrame:
     tasks = text_bytes(rows) // TASK_BYTES + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, CUT_BYTES)):
             text, ends = joined_text(batch["text"])
             starts, counts, grams, digests = stretches(text, ends, match)
             row = np.searchsorted(ends, starts, "right")
@@ -172,7 +183,7 @@ def sorted_repeats(rows: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
     tasks = (unsure.agg(F.sum(F.col("count") + match)).first()[0] or 0) // SORT_BYTES + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, PIECE_BYTES)):
             text, ends = joined_text(batch["text"])
             row = np.repeat(np.arange(len(ends)), batch["runs"].value_lengths().to_numpy())
             runs = batch["runs"].flatten()
@@ -202,11 +213,14 @@ def sorted_repeats(rows: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
         text, _ = joined_text(table["bytes"].combine_chunks())
         spans = counts.astype(np.int64) + match - 1
         places = np.cumsum(spans) - spans
-        order = np.argsort(grams, kind="stable")
-        filled = np.cumsum(spans[order])
-        bucket = filled[np.r_[np.flatnonzero(np.diff(grams[order])), len(order) - 1]] // BUCKET_BYTES
-        last = np.r_[np.flatnonzero(np.diff(grams[order])), len(order) - 1][np.r_[np.diff(bucket) != 0, True]] + 1
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        order = np.argsort(grams, kind="stable")
+        apart = grams[order][1:] != grams[order][:-1]
+        # No string occurs twice in a piece, so a piece with a gram of its own has no repeats.
+        order = order[~(np.r_[True, apart] & np.r_[apart, True])]
+        ends = np.flatnonzero(np.r_[grams[order][1:] != grams[order][:-1], np.full(min(1, len(order)), True)])
+        bucket = np.cumsum(spans[order])[ends] // BUCKET_BYTES
+        last = ends[np.r_[bucket[1:] != bucket[:-1], np.full(min(1, len(order)), True)]] + 1
         for a, b in zip(np.r_[0, last[:-1]], last):
             which = order[a:b]
             begins = np.cumsum(spans[which]) - spans[which]

@@ -24,7 +24,7 @@ CAPACITY = 2048
 #: Documents of one source that a sequence may hold.
 PER_SOURCE = 2
 #: UTF-8 bytes of text that one task packs at a time, on average.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 SEQUENCE_SCHEMA = "sequence_id STRING, size BIGINT, doc_ids ARRAY<BIGINT>, pieces ARRAY<INT>, sizes ARRAY<BIGINT>, texts ARRAY<STRING>"
 

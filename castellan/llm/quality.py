@@ -124,23 +124,26 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> C
     return CompressionClassifier(good, bad, *fit_curve(x, y, weight * len(y) / weight.sum()))
 
 
-def score_documents(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
-    """Add ``quality_score`` to every row, from its whole ``text`` alone; all columns stay."""
-    kept = [f for f in docs.schema.fields if f.name != "quality_score"]
+def score_documents(docs: DataFrame, classifier: CompressionClassifier, name: str = "quality_score") -> DataFrame:
+    """Add the score as column ``name`` to every row, from its whole ``text`` alone.
+
+    All other columns stay; one that has this name already is replaced.
+    """
+    kept = docs.select([c for c in docs.columns if c != name])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array(classifier.score(batch["text"].to_pylist()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, name])
 
-    schema = docs.select([f.name for f in kept]).schema.add("quality_score", "double")
-    return docs.select([f.name for f in kept]).mapInArrow(measure, schema)
+    return kept.mapInArrow(measure, kept.select("*").schema.add(name, "double"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score ``threshold`` or more, with their columns as they are."""
-    scored = score_documents(docs.select(F.struct("*").alias("row"), "text"), fit(docs, labels))
-    return scored.filter(F.col("quality_score") >= threshold).select("row.*")
+    unused = "_" * (1 + max(map(len, docs.columns)))
+    scored = score_documents(docs, fit(docs, labels), unused)
+    return scored.filter(F.col(unused) >= threshold).drop(unused)
 
 
 def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

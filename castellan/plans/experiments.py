@@ -7,8 +7,8 @@ The bootstrap resamples both arms with replacement to ``N`` values each, where
 ``N`` is the size of the *larger* arm, and takes ``stat(a) - stat(b)``. It never
 materialises individual draws. Each arm is first reduced in Spark to
 ``(value, count)``; drawing ``N`` values with replacement is then a multinomial
-draw over the distinct values. The value table is split into hash blocks of
-bounded size, so:
+draw over the distinct values. The value table is split into blocks of
+neighbouring values, so:
 
 1. per replicate, a multinomial over the (few) block totals says how many of
    the ``N`` draws fall in each block;
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from castellan.functions.numeric import normal_p_sql, normal_two_sided_p, ratio
 from castellan.operators.histogram import equal_width_histogram, histogram_sql
+from castellan.operators.numbering import dense_index
 from castellan.session import job_folder
 from castellan.sources.sinks import cut_lineage, replace_table
 from castellan.sources.tables import read_table
@@ -49,8 +50,8 @@ APPROX_QUANTILE_LEVELS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 APPROX_ACCURACY = 10_000
 # Distinct values per block handed to one bootstrap task.
 BLOCK_SIZE = 50_000
-# Upper bound on the block totals held by the replicate-level sampler.
-MAX_BLOCKS = 200_000
+# Blocks per test; with more values than fit, blocks grow.
+MAX_BLOCKS = 10_000
 
 Statistic = Callable[[Column, Column], Column]
 
@@ -92,8 +93,8 @@ def arpu_by_arm(ab: DataFrame) -> DataFrame:
     return (
         unique_users(ab)
         .groupBy("testgroup")
-        .agg(F.count_distinct("user_id").alias("user_count"), F.sum("revenue").alias("_rev"), F.count("user_id").alias("_n"))
-        .select("testgroup", "user_count", ratio("_rev", "_n").alias("arpu"))
+        .agg(F.count("user_id").alias("user_count"), F.sum("revenue").alias("_rev"))
+        .select("testgroup", "user_count", ratio("_rev", "user_count").alias("arpu"))
     )
 
 
@@ -102,8 +103,8 @@ def conversion_by_arm(ab: DataFrame) -> DataFrame:
         unique_users(ab)
         .groupBy("testgroup")
         .agg(
-            F.count_distinct("user_id").alias("users"),
-            F.count_distinct(F.when(F.col("revenue") != 0, F.col("user_id"))).alias("payers"),
+            F.count("user_id").alias("users"),
+            F.count(F.when(F.col("revenue") != 0, F.col("user_id"))).alias("payers"),
         )
         .withColumn("cr", ratio("payers", "users"))
     )
@@ -139,6 +140,9 @@ def revenue_moments(ab: DataFrame) -> DataFrame:
 
 
 def _value_counts(ab: DataFrame) -> DataFrame:
+    """Users per arm and revenue; a table of such counts is returned as it is."""
+    if "cnt" in ab.columns:
+        return ab
     return unique_users(ab).groupBy("testgroup", "revenue").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -222,16 +226,23 @@ def sample_ratio_check(ab: DataFrame, share_a: float = 0.5, alpha: float = 0.001
 # --- bootstrap --------------------------------------------------------------------
 
 
-def _arm_layout(value_counts: DataFrame, arms: Sequence[str], block_size: int):
-    """Per arm: users and distinct values (a two-row aggregate read on the driver)."""
-    rows = (
-        value_counts.groupBy("testgroup")
-        .agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("distinct_values"))
-        .collect()
-    )
+def _place_in_blocks(value_counts: DataFrame, arms: Sequence[str], block_size: int):
+    """Cut the values of each arm, in ascending order, into blocks.
+
+    Returns the values with their ``block``, the users per arm, and per arm its block
+    numbers and the users in each. The driver reads one row per block; blocks grow
+    beyond ``block_size`` where there would be more than ``MAX_BLOCKS``.
+    """
+    rows = value_counts.groupBy("testgroup").agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("values")).collect()
     sizes = {r.testgroup: int(r.n) for r in rows}
-    blocks = {arm: max(1, ceil(next((r.distinct_values for r in rows if r.testgroup == arm), 0) / block_size)) for arm in arms}
-    return sizes, blocks
+    block_size = max(block_size, ceil(sum(r["values"] for r in rows) / MAX_BLOCKS))
+    if all(r["values"] <= block_size for r in rows):
+        return value_counts.withColumn("block", F.lit(0)), sizes, {arm: ([0], [n]) for arm, n in sizes.items()}
+    numbered = dense_index(value_counts, ["testgroup", "revenue"], "_at", start=0)
+    placed = numbered.withColumn("block", F.floor(F.col("_at") / block_size).cast("int")).drop("_at")
+    totals = placed.groupBy("testgroup", "block").agg(F.sum("cnt").alias("n")).orderBy("block").collect()
+    blocks = {arm: tuple(zip(*[(r.block, r.n) for r in totals if r.testgroup == arm])) for arm in sizes}
+    return placed, sizes, blocks
 
 
 def bootstrap_draws(
@@ -253,128 +264,79 @@ def bootstrap_draws(
     (draws of values other than 0), one row per block instead of one per
     distinct value.
 
-    With ``medians`` the result is ``replicate, testgroup, median`` instead.
-    When an arm's value table fits one block, the task holding it takes each
-    replicate's median from the cumulative draw counts over the sorted values;
-    otherwise the sparse draws are aggregated by Spark.
+    With ``medians`` the result is ``replicate, testgroup, median`` instead. As
+    blocks follow the order of values, the draws per block tell which block holds
+    a replicate's middle, and only that one is drawn from.
+
+    A task works off its replicates one by one, so it holds one block's draws.
     """
     spark = ab.sparkSession
     arms = list(arms)
     value_counts = _value_counts(ab).filter(F.col("testgroup").isin(arms))
     value_type = dict(value_counts.dtypes)["revenue"]
-    sizes, blocks = _arm_layout(value_counts, arms, block_size)
+    blocked, sizes, blocks = _place_in_blocks(value_counts, arms, block_size)
     n_draw = max(sizes.values(), default=0)
-    if medians and any(blocks[a] > 1 for a in arms):
-        sparse = bootstrap_draws(ab, iterations, seed, arms, block_size, replicate_chunks)
-        return sparse.groupBy("replicate", "testgroup").agg(
-            median_statistic(F.col("value"), F.col("weight")).cast("double").alias("median")
-        )
     arm_index = {arm: i for i, arm in enumerate(arms)}
-    block_of = F.lit(0)
-    for arm in arms:
-        block_of = F.when(F.col("testgroup") == arm, F.pmod(F.xxhash64("revenue"), F.lit(blocks[arm]))).otherwise(block_of)
-    blocked = value_counts.withColumn("block", block_of.cast("int"))
-
-    totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    if any(blocks[a] > 1 for a in arms):
-        if sum(blocks.values()) > MAX_BLOCKS:
-            raise ValueError("value table too large for the block sampler; raise block_size")
-        rows = blocked.groupBy("testgroup", "block").agg(F.sum("cnt").alias("n")).collect()
-        for arm in arms:
-            mine = sorted((r.block, r.n) for r in rows if r.testgroup == arm)
-            totals[arm] = (np.array([b for b, _ in mine], dtype=np.int64), np.array([n for _, n in mine], dtype=np.float64))
-
     parallelism = spark.sparkContext.defaultParallelism
-    chunks = replicate_chunks or max(1, min(iterations, (4 * parallelism) // max(1, sum(blocks.values()))))
+    chunks = replicate_chunks or max(1, min(iterations, (4 * parallelism) // max(1, sum(len(b[0]) for b in blocks.values()))))
 
     def split_replicates(batches):
         for pdf in batches:
             out = []
             for rep in pdf["id"].to_numpy():
-                for arm in arms:
-                    if sizes.get(arm, 0) == 0:
-                        continue
-                    if blocks[arm] == 1:
-                        out.append((arm, 0, int(rep % chunks), int(rep), n_draw))
-                        continue
-                    ids, weights = totals[arm]
-                    rng = np.random.default_rng([seed, arm_index[arm], int(rep), 1 << 30])
-                    counts = rng.multinomial(n_draw, weights / weights.sum())
-                    out.extend((arm, int(b), int(rep % chunks), int(rep), int(k)) for b, k in zip(ids, counts) if k > 0)
-            yield pd.DataFrame(out, columns=["testgroup", "block", "chunk", "replicate", "k"])
+                for arm, (ids, weights) in blocks.items():
+                    counts = np.array([n_draw])
+                    if len(ids) > 1:
+                        rng = np.random.default_rng([seed, arm_index[arm], int(rep), 1 << 30])
+                        counts = rng.multinomial(n_draw, np.array(weights) / sum(weights))
+                    before = np.cumsum(counts) - counts
+                    for block, k, first in zip(ids, counts, before):
+                        middle = [rank - first if first <= rank < first + k else -1 for rank in ((n_draw - 1) // 2, n_draw // 2)]
+                        if k > 0 and (not medians or max(middle) >= 0):
+                            out.append((arm, int(block), int(rep % chunks), int(rep), int(k), *map(int, middle)))
+            yield pd.DataFrame(out, columns=["testgroup", "block", "chunk", "replicate", "k", "low", "high"])
 
     per_block = spark.range(0, iterations, numPartitions=max(1, min(iterations, parallelism))).mapInPandas(
-        split_replicates, "testgroup STRING, block INT, chunk INT, replicate INT, k BIGINT"
+        split_replicates, "testgroup STRING, block INT, chunk INT, replicate INT, k BIGINT, low BIGINT, high BIGINT"
     )
     values = blocked.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
 
     integral = value_type in ("tinyint", "smallint", "int", "bigint")
-    total_type = "BIGINT" if integral else "DOUBLE"
-    sparse_columns = ["replicate", "testgroup", "value", "weight"]
-    sum_columns = ["replicate", "testgroup", "n", "total", "nonzero"]
-    median_columns = ["replicate", "testgroup", "median"]
+    schema = (
+        "replicate INT, testgroup STRING, half DOUBLE"
+        if medians
+        else f"replicate INT, testgroup STRING, n BIGINT, total {'BIGINT' if integral else 'DOUBLE'}, nonzero BIGINT"
+        if summarize
+        else f"replicate INT, testgroup STRING, value {value_type}, weight BIGINT"
+    )
+    columns = [field.split()[0] for field in schema.split(", ")]
 
     def draw(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({c: [] for c in (median_columns if medians else sum_columns if summarize else sparse_columns)})
+            return pd.DataFrame({c: [] for c in columns})
         right = right.sort_values("revenue", kind="stable")
         vals = right["revenue"].to_numpy()
+        exact = vals.astype(np.int64) if integral else vals.astype(np.float64)
         p = right["cnt"].to_numpy(dtype=np.float64)
         p = p / p.sum()
-        arm = left["testgroup"].iloc[0]
-        block = int(left["block"].iloc[0])
-        replicates = left["replicate"].to_numpy()
-        draws = [
-            np.random.default_rng([seed, arm_index[arm], int(rep), block]).multinomial(int(k), p)
-            for rep, k in zip(replicates, left["k"].to_numpy())
-        ]
-        if medians:
-            # The drawn multiset is the sorted values repeated by their weights;
-            # its median averages the values at ranks (n - 1) // 2 and n // 2.
-            cum = np.cumsum(np.vstack(draws), axis=1)
-            n = cum[:, -1]
-            lo = np.array([np.searchsorted(c, r, side="right") for c, r in zip(cum, (n - 1) // 2)])
-            hi = np.array([np.searchsorted(c, r, side="right") for c, r in zip(cum, n // 2)])
-            v = vals.astype(np.float64)
-            return pd.DataFrame(
-                {"replicate": replicates.astype(np.int32), "testgroup": arm, "median": (v[lo] + v[hi]) / 2.0}
-            )
-        if summarize:
-            weights = np.vstack(draws)
-            exact = vals.astype(np.int64) if integral else vals.astype(np.float64)
-            return pd.DataFrame(
-                {
-                    "replicate": replicates.astype(np.int32),
-                    "testgroup": arm,
-                    "n": weights.sum(axis=1).astype(np.int64),
-                    "total": weights @ exact,
-                    "nonzero": weights[:, vals != 0].sum(axis=1).astype(np.int64),
-                }
-            )
-        reps, vs, ws = [], [], []
-        for rep, w in zip(replicates, draws):
-            nz = np.nonzero(w)[0]
-            reps.append(np.full(nz.size, rep, dtype=np.int32))
-            vs.append(vals[nz])
-            ws.append(w[nz])
-        return pd.DataFrame(
-            {
-                "replicate": np.concatenate(reps),
-                "testgroup": arm,
-                "value": np.concatenate(vs),
-                "weight": np.concatenate(ws).astype(np.int64),
-            }
-        )
+        arm, block = left["testgroup"].iloc[0], int(left["block"].iloc[0])
+        parts = []
+        for rep, k, low, high in left[["replicate", "k", "low", "high"]].itertuples(index=False):
+            weights = np.random.default_rng([seed, arm_index[arm], int(rep), block]).multinomial(int(k), p)
+            if medians:
+                ranks = np.array([rank for rank in (low, high) if rank >= 0])
+                found = exact[np.searchsorted(np.cumsum(weights), ranks, side="right")]
+                parts.append((rep, arm, float(found.sum()) / 2))
+            elif summarize:
+                parts.append((rep, arm, int(weights.sum()), (weights @ exact).item(), int(weights[vals != 0].sum())))
+            else:
+                drawn = np.flatnonzero(weights)
+                parts.append(pd.DataFrame({"replicate": rep, "testgroup": arm, "value": vals[drawn], "weight": weights[drawn]}))
+        return pd.DataFrame(parts, columns=columns) if medians or summarize else pd.concat(parts)
 
     keys = ["testgroup", "block", "chunk"]
-    schema = (
-        "replicate INT, testgroup STRING, median DOUBLE"
-        if medians
-        else f"replicate INT, testgroup STRING, n BIGINT, total {total_type}, nonzero BIGINT"
-        if summarize
-        else f"replicate INT, testgroup STRING, value {value_type}, weight BIGINT"
-    )
-    return per_block.groupBy(*keys).cogroup(values.groupBy(*keys)).applyInPandas(draw, schema)
+    drawn = per_block.groupBy(*keys).cogroup(values.groupBy(*keys)).applyInPandas(draw, schema)
+    return drawn.groupBy("replicate", "testgroup").agg(F.sum("half").alias("median")) if medians else drawn
 
 
 def bootstrap_replicates(
@@ -387,8 +349,8 @@ def bootstrap_replicates(
     """One row per ``(replicate, metric)``: the statistic per arm and ``a - b``.
 
     Additive statistics (mean, non-zero share) are computed from per-task sums;
-    the median alone is taken inside the sampling tasks when each arm's values
-    fit one block; any other mix aggregates the sparse draws.
+    the median alone is taken inside the sampling tasks; any other mix
+    aggregates the sparse draws.
     """
     a, b = arms
     if all(stat in ADDITIVE_STATISTICS for stat in metrics.values()):
@@ -488,8 +450,10 @@ def bootstrap_summary(
     confidence: float = DEFAULT_CONFIDENCE,
     arms: Sequence[str] = ARMS,
 ) -> DataFrame:
+    """Observed values and bootstrap interval per metric; the users are read once."""
+    counts = cut_lineage(_value_counts(ab))
     return bootstrap_summary_from(
-        _observed(ab, metrics, arms), bootstrap_replicates(ab, metrics, iterations, seed, arms), confidence
+        _observed(counts, metrics, arms), bootstrap_replicates(counts, metrics, iterations, seed, arms), confidence
     )
 
 
@@ -509,11 +473,9 @@ def bootstrap_median_test(ab: DataFrame, iterations: int = DEFAULT_ITERATIONS, s
 
     One row per population: ``all`` users, where the median is usually 0 when
     few users pay, and ``payers`` only, the median revenue per paying user. Each
-    population is resampled on its own, to the size of its larger arm. The
-    median needs the drawn values themselves, so it takes the sparse path:
-    per replicate and arm, a weighted percentile over the distinct values drawn.
+    population is resampled on its own, to the size of its larger arm.
     """
-    users = unique_users(ab)
+    users = cut_lineage(_value_counts(ab))
     populations = (("all", users), ("payers", users.filter(F.col("revenue") != 0)))
     parts = [
         bootstrap_summary(frame, {"median": "median"}, iterations, seed).select(
@@ -528,8 +490,9 @@ def bootstrap_distribution(
     ab: DataFrame, bins: int = 50, iterations: int = DEFAULT_ITERATIONS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Histogram of the replicate differences per metric, with the interval bounds."""
-    reps = cut_lineage(bootstrap_replicates(ab, METRIC_STATISTICS, iterations, seed))
-    summary = bootstrap_summary_from(_observed(ab, METRIC_STATISTICS, ARMS), reps).select("metric", "ci_low", "ci_high")
+    counts = cut_lineage(_value_counts(ab))
+    reps = cut_lineage(bootstrap_replicates(counts, METRIC_STATISTICS, iterations, seed))
+    summary = bootstrap_summary_from(_observed(counts, METRIC_STATISTICS, ARMS), reps).select("metric", "ci_low", "ci_high")
     return equal_width_histogram(reps, "diff", bins, ["metric"], few_groups=True).join(F.broadcast(summary), "metric")
 
 
@@ -574,6 +537,7 @@ def validate_ab(ab: DataFrame, arms: Sequence[str] = ARMS) -> tuple[DataFrame, D
             F.col("_arms") > 1, F.lit("user in both arms")
         ),
     )
+    flagged = cut_lineage(flagged)
     good = flagged.filter(F.col("reason").isNull()).select("user_id", "revenue", "testgroup")
     bad = flagged.filter(F.col("reason").isNotNull()).select("user_id", "revenue", "testgroup", "reason")
     return good, bad

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from castellan.functions.dates import epoch_to_date, epoch_to_timestamp
 from castellan.functions.numeric import percentage
 from castellan.session import job_folder
-from castellan.sources.sinks import append_table, replace_table
+from castellan.sources.sinks import append_table, cut_lineage, replace_table
 from castellan.sources.tables import read_table
+from castellan.streaming.incremental import overwrite_partitions, table_exists
 
 DEFAULT_DAYS = (0, 1, 3, 7, 14, 30)
 MATRIX_DAYS = 30
@@ -147,13 +148,19 @@ def read_clean_logins(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_LOGINS_SCHEMA).parquet(path).select(*CLEAN_LOGIN_COLUMNS)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
-    )
+def refresh_registrations(spark: SparkSession, registrations: DataFrame, table: str) -> None:
+    """Bring stored logins up to date with registrations that arrived after them.
+
+    Only login dates on which a player with a new or changed registration has rows are rewritten.
+    """
+    stored = read_clean_logins(spark, table)
+    known = stored.groupBy("uid").agg(F.min(F.date_sub("login_date", F.col("days_since_reg"))).alias("known"))
+    current = first_registration(registrations).select("uid", "reg_date")
+    changed = known.join(current, "uid", "left").filter(~F.col("known").eqNullSafe(F.col("reg_date"))).select("uid")
+    dates = stored.join(changed, "uid", "left_semi").select("login_date").distinct()
+    rows = cut_lineage(login_ingest(stored.join(dates, "login_date", "left_semi"), registrations))
+    if not rows.isEmpty():
+        overwrite_partitions(rows.select(*CLEAN_LOGIN_COLUMNS), table, "login_date")
 
 
 def ingest_logins_into(
@@ -163,10 +170,12 @@ def ingest_logins_into(
 
     Rows already in the table are skipped by an anti join restricted to the
     login dates present in the batch, so a rerun, or a restart after a
-    stopped run, never adds a login twice.
+    stopped run, never adds a login twice. Stored rows of players who have
+    registered since are brought up to date first.
     """
     batch = login_ingest(logins, registrations)
-    if _table_exists(spark, table):
+    if table_exists(spark, table):
+        refresh_registrations(spark, registrations, table)
         dates = batch.select("login_date").distinct()
         existing = read_clean_logins(spark, table).join(dates, "login_date", "left_semi")
         batch = batch.join(existing.select("uid", "auth_ts"), ["uid", "auth_ts"], "left_anti")

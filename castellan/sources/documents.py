@@ -14,11 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_documents(spark: SparkSession, path: str, schema: str, fmt: str = "json") -> DataFrame:
-    """Read every document under ``path`` with a declared schema."""
-    return spark.read.format(fmt).schema(schema).load(path)
-
-
 def read_shards(
     spark: SparkSession,
     root: str,

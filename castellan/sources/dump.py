@@ -22,18 +22,19 @@ from pyspark.sql.types import StringType, StructType
 TUPLE_PATTERN = r"\(((?:'(?:[^'\\]++|\\.)*+'|[^'()]++)*+)\)"
 # One field of a tuple: a quoted string, or an unquoted token up to a comma.
 FIELD_PATTERN = r"'(?:[^'\\]++|\\.)*+'|[^,']++"
-# Stand-in for an escaped backslash while the other escapes are undone
-# (a private-use character).
-_BACKSLASH = "\ue000"
 # Escape sequences of the dump format and the characters they stand for.
 ESCAPES = (("\\'", "'"), ('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"), ("\\0", "\x00"), ("\\Z", "\x1a"))
 
 
 def _unescape(text):
-    out = F.replace(text, F.lit("\\\\"), F.lit(_BACKSLASH))
-    for seq, ch in ESCAPES:
-        out = F.replace(out, F.lit(seq), F.lit(ch))
-    return F.replace(out, F.lit(_BACKSLASH), F.lit("\\"))
+    """Undo the escapes between escaped backslashes, which can then not be misread."""
+
+    def undo(part):
+        for seq, ch in ESCAPES:
+            part = F.replace(part, F.lit(seq), F.lit(ch))
+        return part
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), undo), "\\")
 
 
 def read_insert_dump(spark: SparkSession, path: str, table: str, schema: StructType | str) -> DataFrame:

@@ -240,3 +240,26 @@ def test_in_task_medians_match_sparse_draws(spark, sf_small):
     for key, pairs in drawn.items():
         values = np.repeat([v for v, _ in pairs], [w for _, w in pairs])
         assert many[key] == pytest.approx(float(np.median(values)))
+
+
+def test_distribution_counts_every_replicate_between_the_bounds_of_its_summary(spark, sf_small):
+    ab = spark.read.parquet(f"{sf_small}/ab_users.parquet")
+    bins = e.bootstrap_distribution(ab, iterations=400, seed=5).collect()
+    summary = {r.metric: r for r in e.bootstrap_summary(ab, iterations=400, seed=5).collect()}
+    for metric in ("arpu", "conversion"):
+        mine = [r for r in bins if r.metric == metric]
+        assert sum(r.n for r in mine) == 400
+        assert {(r.ci_low, r.ci_high) for r in mine} == {(summary[metric].ci_low, summary[metric].ci_high)}
+
+
+def test_report_values_match_the_tables_it_is_made_from(spark, sf_small, tmp_path):
+    ab = spark.read.parquet(f"{sf_small}/ab_users.parquet")
+    report = {r.metric: r for r in e.ab_test_report(spark, ab, str(tmp_path), iterations=200).collect()}
+    arpu = {r.testgroup: r.arpu for r in e.arpu_by_arm(ab).collect()}
+    share = {r.testgroup: r.cr for r in e.conversion_by_arm(ab).collect()}
+    for metric, values in (("arpu", arpu), ("conversion", share)):
+        row = report[metric]
+        assert (row.value_a, row.value_b) == pytest.approx((values["a"], values["b"]))
+        assert row.uplift == pytest.approx(values["b"] / values["a"] - 1)
+        assert row.ci_low <= row.ci_high and row.significant == ((row.ci_low > 0 or row.ci_high < 0) and row.p_value < 0.05)
+        assert row.winner == ("none" if not row.significant else "a" if row.value_a > row.value_b else "b")

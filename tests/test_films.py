@@ -31,6 +31,33 @@ def test_prepare_films_round_trips_through_text(spark, data_dir, tmp_path):
     assert_matches_sql(out, f.PREPARE_FILMS_SQL, data_dir)
 
 
+def test_empty_text_stays_empty_and_ratings_keep_their_digits(spark, tmp_path):
+    # Made-up record whose country and genre hold nothing but what cleaning removes.
+    raw = [("1", "F", "2011", "95 m", "... ", "D", "...)\n", "\nA, ...", "7.12345", "kinoteka_y2011")]
+    (tmp_path / "in").mkdir()
+    spark.createDataFrame(raw, SCHEMAS["films_raw"]).write.parquet(str(tmp_path / "in" / "films_raw.parquet"))
+    row = f.prepare_films_job(spark, str(tmp_path / "in"), str(tmp_path / "out")).first()
+    assert (row.country, row.genre) == ("", "")
+    assert f.top_years_by_rating_job(spark, str(tmp_path / "in")).first().mean_rating == 7.12345
+
+
+def test_film_report_repeats_the_single_reports(spark, data_dir, tmp_path):
+    report = f.film_analysis_report_job(spark, data_dir, str(tmp_path)).orderBy("report", "place").collect()
+    for job, subject in (
+        (f.top_years_by_rating_job, "film_year"),
+        (f.top_countries_in_year_job, "country"),
+        (f.most_prolific_directors_job, "director"),
+        (f.best_rated_directors_job, "director"),
+        (f.top_genres_by_rating_job, "genre"),
+        (f.top_actors_job, "main_roles"),
+    ):
+        mine = [r for r in report if f"{r.report}_job" == job.__name__]
+        single = job(spark, data_dir).collect()
+        assert [r.place for r in mine] == list(range(1, len(single) + 1))
+        assert {r.subject for r in mine} == {str(r[subject]) for r in single}
+    assert spark.read.parquet(str(tmp_path / "format_by_decade")).count() > 0
+
+
 def test_cleaning_rules(spark):
     # Made-up scraped records covering each cleaning rule.
     raw = [

@@ -31,10 +31,10 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
 
 def test_json_check_cases(spark):
     # Made-up metadata values, some deliberately malformed.
-    values = ['{"a": 1, "a": 2}', "{broken", " [1, 2] ", '{"a": {"b": [1]}}', '{"a": 1} x', "NaN", "", None, "null"]
+    values = ['{"a": 1, "a": 2}', "{broken", " [1, 2] ", '{"a": {"b": [1]}}', '{"a": 1} x', "NaN", "", None, "null", "9" * 5000, "[" * 9000 + "]" * 9000, "[" * 9000]
     media = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id BIGINT, metadata STRING")
     bad = {r.metadata for r in g.metadata_json_audit(media).collect()}
-    assert bad == {"{broken", '{"a": 1} x', "NaN", ""}
+    assert bad == {"{broken", '{"a": 1} x', "NaN", "", "[" * 9000}
 
 
 def test_views_register(spark, sf_small):
@@ -124,6 +124,35 @@ def test_load_members_chain(spark, tmp_path):
     assert rules == {2: "email unique", 4: "phone unique", 5: "first_name length <= 100"}
 
 
+def test_load_members_settles_a_long_chain_of_conflicts(spark, tmp_path):
+    # Made-up members: each shares its email or its phone with the next one, so every second is kept.
+    rows = [(k, "A", "B", f"m{k // 2}@e", str((k + 1) // 2), None, None) for k in range(24)]
+    members = spark.createDataFrame(rows, SCHEMAS["members"])
+    assert sorted(r.id for r in g.load_members(spark, members, str(tmp_path)).collect()) == list(range(0, 24, 2))
+
+
+def test_network_load_rejects_what_belongs_to_rejected_members(spark, data_dir, tmp_path):
+    tables = {t: spark.read.parquet(f"{data_dir}/{t}.parquet") for t in g.SOCIAL}
+    report = {r.table_name: r for r in g.load_social_network(spark, tables, str(tmp_path)).collect()}
+    kept = set(_sequential_load(tables["members"].collect()))
+    breaks = lambda r, t: any(getattr(r, c) is None for c in g.NOT_NULL[t]) or any((getattr(r, c) or 0) < 0 for c in g._id_columns(t))
+    bad_json = {r.id for r in g.metadata_json_audit(tables["media"]).collect()}
+    want = {
+        "members": len(kept),
+        "messages": sum(r.from_user_id in kept and r.to_user_id in kept and not breaks(r, "messages") for r in tables["messages"].collect()),
+        "media": sum(
+            r.user_id in kept and r.media_type_id in g.MEDIA_TYPE_IDS and r.id not in bad_json and not breaks(r, "media") and len(r.filename) <= 255
+            for r in tables["media"].collect()
+        ),
+        "likes": sum(r.user_id in kept and r.target_type_id in g.TARGET_TYPE_IDS and not breaks(r, "likes") for r in tables["likes"].collect()),
+    }
+    assert {t: r.rows_loaded for t, r in report.items()} == want
+    for name, r in report.items():
+        assert r.rows_read == tables[name].count() == r.rows_loaded + r.rows_rejected
+        assert spark.read.parquet(str(tmp_path / name)).count() == r.rows_loaded
+        assert spark.read.parquet(str(tmp_path / "rejected" / name)).filter("rule is not null").count() == r.rows_rejected
+
+
 def test_defaults_keep_explicit_nulls(spark):
     # Made-up new media rows, one with an explicit null metadata.
     batch = spark.createDataFrame([(1, 1, 2, "a.gif", 10, None), (2, 2, 2, "b.gif", 20, '{"k": 1}')],

@@ -47,3 +47,17 @@ def test_replayed_input_is_not_counted_twice(spark, sf_small, tmp_path, name, jo
     shutil.rmtree(os.path.join(out, "checkpoint"))
     result = job(spark, table_stream(spark, sf_small, name), out)
     assert_matches_sql(result, sql, sf_small)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[1].__name__ for c in CASES])
+def test_tables_stored_as_folders_are_streamed(spark, sf_small, tmp_path, name, job, sql):
+    """A folder of part files, read again after more files have been added to it."""
+    files = _split(spark, sf_small, name, str(tmp_path))
+    folder = tmp_path / "data" / f"{name}.parquet"
+    folder.mkdir(parents=True)
+    out = str(tmp_path / "out")
+    for batch in (files[:2], files[2:]):
+        for f in batch:
+            shutil.copy(f, folder)
+        result = job(spark, table_stream(spark, str(tmp_path / "data"), name), out)
+    assert_matches_sql(result, sql, sf_small)

@@ -105,6 +105,11 @@ def joined_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, offsets[1:] - offsets[0]
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of several ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in turn, with about ``size`` bytes of text at a time."""
     _, ends = joined_text(batch["text"])
@@ -192,17 +197,17 @@ def sorted_repeats(rows: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
             row, begins, counts = row[order], begins[order], counts[order]
             head = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (begins[1:] != (begins + counts)[:-1])])
             row, begins, lengths = row[head], begins[head], np.add.reduceat(counts, head) + match - 1
-            places = np.r_[0, ends][row] + begins
+            # The uncertain runs of text are put end to end and cut anew, by other grams than before.
+            source = ranges(np.r_[0, ends][row] + begins, lengths)
             closing = np.cumsum(lengths)
-            source = np.repeat(places - np.r_[0, closing[:-1]], lengths) + np.arange(closing[-1])
             starts, counts, grams, _ = stretches(text[source], closing, match, salt=1)
-            run = np.searchsorted(closing, starts, "right")
-            ids = batch["id"].to_numpy()[row[run]]
-            local = source[starts] - np.r_[0, ends][row[run]]
+            row = row[np.searchsorted(closing, starts, "right")]
+            ids = batch["id"].to_numpy()[row]
+            local = source[starts] - np.r_[0, ends][row]
             task = grams.astype(np.int64) % tasks
             order = np.argsort(task, kind="stable")
             spans = counts[order] + match - 1
-            taken = np.repeat(source[starts[order]] - np.r_[0, np.cumsum(spans)[:-1]], spans) + np.arange(spans.sum())
+            taken = ranges(source[starts[order]], spans)
             cuts = np.r_[0, np.cumsum(spans)][np.r_[0, np.cumsum(np.unique(task, return_counts=True)[1])]]
             packed = by_task(task, {"doc_ids": ids, "starts": local.astype(np.int32), "counts": counts.astype(np.int32), "grams": grams.view(np.int64)})
             blobs = [text[taken[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
@@ -223,12 +228,9 @@ def sorted_repeats(rows: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
         last = ends[np.r_[bucket[1:] != bucket[:-1], np.full(min(1, len(order)), True)]] + 1
         for a, b in zip(np.r_[0, last[:-1]], last):
             which = order[a:b]
-            begins = np.cumsum(spans[which]) - spans[which]
-            own = np.repeat(places[which] - begins, spans[which]) + np.arange(spans[which].sum())
-            member = np.repeat(np.arange(len(which)), counts[which])
-            inner = np.arange(len(member)) - np.repeat(np.cumsum(counts[which]) - counts[which], counts[which])
-            doc, at = ids[which][member], starts[which][member] + inner
-            later = earlier(equal_strings(text[own], begins[member] + inner, match), doc, at)
+            own, begins = text[ranges(places[which], spans[which])], np.cumsum(spans[which]) - spans[which]
+            doc, at = np.repeat(ids[which], counts[which]), ranges(starts[which], counts[which])
+            later = earlier(equal_strings(own, ranges(begins, counts[which]), match), doc, at)
             found.append((doc[later], at[later].astype(np.int64)))
         doc, at = (np.concatenate(column) for column in zip(*found))
         order = np.lexsort((at, doc))

@@ -21,7 +21,7 @@ ROLES = ("system", "user", "assistant")
 #: Words that may mark a speaker. Which role each stands for is learned.
 MARKERS = ("system", "instructions", "user", "human", "question", "q", "assistant", "bot", "ai", "answer", "a", "model")
 MARKER = re.compile(rf"^\s*[#*<\[|>]*\s*({'|'.join(MARKERS)})\s*[\]*|>]*\s*[:>\]]\s*", re.IGNORECASE)
-#: Labelled transcripts that the model is fitted on, at most.
+#: Labelled transcripts that the model is fitted on, about; never more than twice as many.
 SAMPLE_TRANSCRIPTS = 2000
 
 
@@ -68,14 +68,15 @@ class RoleModel:
 def fit(labelled: DataFrame, sample: int = SAMPLE_TRANSCRIPTS) -> RoleModel:
     """Fit on transcripts with ``text`` and ``states``, the true state of every line.
 
-    A random sample of bounded size is used; every count starts from a tenth, so what
+    A random sample of bounded size is used, repeated texts once; every count starts from a tenth, so what
     the sample lacks stays possible. Transcripts whose states do not match their lines
     are ignored, and without any the model only knows that turns go on or change.
     """
     states = 2 * len(ROLES)
     start, step = np.full(states, 0.1), np.full((states, states), 0.1)
     emit = [np.full((states, size), 0.1) for size in FEATURE_SIZES]
-    chosen = labelled.select("text", "states").orderBy(F.xxhash64("text"), "text").limit(sample)
+    one_in = labelled.count() // sample + 1
+    chosen = labelled.select("text", "states").filter(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).distinct().limit(2 * sample)
     for row in chosen.collect():
         lines = (row["text"] or "").split("\n")
         if len(lines) != len(row["states"] or ()):

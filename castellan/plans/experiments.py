@@ -313,7 +313,7 @@ def bootstrap_draws(
 
     def draw(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({c: [] for c in columns})
+            return pd.DataFrame(columns=columns)
         right = right.sort_values("revenue", kind="stable")
         vals = right["revenue"].to_numpy()
         exact = vals.astype(np.int64) if integral else vals.astype(np.float64)
@@ -331,8 +331,11 @@ def bootstrap_draws(
                 parts.append((rep, arm, int(weights.sum()), (weights @ exact).item(), int(weights[vals != 0].sum())))
             else:
                 drawn = np.flatnonzero(weights)
-                parts.append(pd.DataFrame({"replicate": rep, "testgroup": arm, "value": vals[drawn], "weight": weights[drawn]}))
-        return pd.DataFrame(parts, columns=columns) if medians or summarize else pd.concat(parts)
+                parts.append((np.full(len(drawn), rep), vals[drawn], weights[drawn]))
+        if medians or summarize:
+            return pd.DataFrame(parts, columns=columns)
+        replicate, value, weight = (np.concatenate(column) for column in zip(*parts))
+        return pd.DataFrame({"replicate": replicate, "testgroup": arm, "value": value, "weight": weight})
 
     keys = ["testgroup", "block", "chunk"]
     drawn = per_block.groupBy(*keys).cogroup(values.groupBy(*keys)).applyInPandas(draw, schema)

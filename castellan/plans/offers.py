@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castellan.functions.dates import epoch_to_date, ntz_date
+from castellan.functions.dates import epoch_to_date
 from castellan.functions.numeric import ratio
 from castellan.operators.skew import PART, spread_join
 from castellan.plans.campaigns import clean_actions

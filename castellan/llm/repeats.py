@@ -11,6 +11,9 @@ for removal. Whole texts are far too many strings to sort, so most are settled f
    buckets, each bucket's suffixes are sorted with a difference cover
    (:mod:`castellan.llm.suffix_order`), one bucket at a time, and equal neighbours are
    the repeats.
+
+A line that very many texts hold brings its grams into all of them, each time with other
+text around. The strings of such a gram are dealt out one by one, by a hash of the whole string.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.llm.corpus import read_corpus, text_bytes
@@ -40,6 +44,10 @@ BUCKET_BYTES = 1 << 20
 #: Text of which a task holds the stretches, or the uncertain strings, at a time.
 CUT_BYTES = 16 << 20
 PIECE_BYTES = 4 << 20
+#: Stretches of one gram, all different, that a task passes on to the gram's task; of more, only one.
+GRAM_STRETCHES = 16
+#: One document in so many is searched for grams with more text than a bucket holds.
+SAMPLING = 16
 
 MIX = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
 BASE = 0x5851F42D4C957F2D
@@ -140,12 +148,32 @@ def flat(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in names]
 
 
+def string_hashes(strings: np.ndarray) -> np.ndarray:
+    """A hash of each row of bytes."""
+    padded = np.zeros((len(strings), -(-strings.shape[1] // 8) * 8), np.uint8)
+    padded[:, : strings.shape[1]] = strings
+    hashes = np.zeros(len(strings), np.uint64)
+    for word in padded.view("<u8").T:
+        hashes = (hashes ^ word) * np.uint64(MIX[0])
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def string_runs(docs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first position and length of each run of neighbouring positions."""
+    order = np.lexsort((at, docs))
+    docs, at = docs[order], at[order]
+    head = np.flatnonzero(np.r_[len(docs) > 0, (docs[1:] != docs[:-1]) | (np.diff(at) != 1)])
+    return docs[head], at[head].astype(np.int32), np.diff(np.r_[head, len(docs)]).astype(np.int32)
+
+
 def repeated_stretches(rows: DataFrame, match: int) -> DataFrame:
     """Stretches that may hold repeats: ``doc_id``, ``start`` and ``count`` of strings.
 
     In those not ``open`` every string is known to be one. The others have to be sorted.
     A stretch that a task meets again is settled there, so that of a passage in
-    many documents each task passes on one copy.
+    many documents each task passes on one copy. Stretches of a gram that a task meets
+    often are ``shared``: open without being counted, so only one has to go to the gram's task.
     """
     tasks = text_bytes(rows) // TASK_BYTES + 1
 
@@ -158,62 +186,151 @@ def repeated_stretches(rows: DataFrame, match: int) -> DataFrame:
             local = (starts - np.r_[0, ends][row]).astype(np.int32)
             settled = earlier(digests, ids, local)
             grams, digests = (np.where(settled, 0, values).view(np.int64) for values in (grams, digests))
+            fresh = np.flatnonzero(~settled)
+            _, one, kind, sizes = np.unique(grams[fresh], return_index=True, return_inverse=True, return_counts=True)
+            shared = np.zeros(len(ids), bool)
+            shared[fresh] = sizes[kind] > GRAM_STRETCHES
+            spread = shared.copy()
+            spread[fresh[one]] = False
             yield by_task(
-                np.where(settled, ids, grams) % tasks,
-                {"doc_ids": ids, "starts": local, "counts": counts.astype(np.int32), "grams": grams, "digests": digests, "settled": settled},
+                np.where(settled, ids, np.where(spread, digests, grams)) % tasks,
+                {
+                    "doc_ids": ids,
+                    "starts": local,
+                    "counts": counts.astype(np.int32),
+                    "grams": grams,
+                    "digests": digests,
+                    "settled": settled,
+                    "shared": shared,
+                },
             )
 
     def settle(table: pa.Table) -> pa.Table:
-        ids, starts, counts, grams, digests, settled = flat(table, "doc_ids", "starts", "counts", "grams", "digests", "settled")
+        ids, starts, counts, grams, digests = flat(table, "doc_ids", "starts", "counts", "grams", "digests")
+        settled, shared = flat(table, "settled", "shared")
         fresh = np.flatnonzero(~settled)
         settled[fresh] = earlier(digests[fresh], ids[fresh], starts[fresh])
         first = np.flatnonzero(~settled)
         _, kind, sizes = np.unique(grams[first], return_inverse=True, return_counts=True)
         unsure = np.zeros(len(ids), bool)
-        unsure[first] = sizes[kind] > 1
+        unsure[first] = (sizes[kind] > 1) | np.isin(grams[first], np.unique(grams[shared]))
         kept = settled | unsure
         return pa.table({"doc_id": ids[kept], "start": starts[kept], "count": counts[kept], "open": unsure[kept]})
 
     named = rows.filter(F.col("id") != NO_ID).select("id", "text")
-    cuts = named.mapInArrow(cut, f"task BIGINT, {STRETCHES}, digests ARRAY<BIGINT>, settled ARRAY<BOOLEAN>")
+    cuts = named.mapInArrow(cut, f"task BIGINT, {STRETCHES}, digests ARRAY<BIGINT>, settled ARRAY<BOOLEAN>, shared ARRAY<BOOLEAN>")
     return cuts.groupBy("task").applyInArrow(settle, "doc_id BIGINT, start INT, count INT, open BOOLEAN")
 
 
+def uncertain_stretches(batch: pa.RecordBatch, match: int) -> tuple[np.ndarray, ...]:
+    """The text of a batch's uncertain ``runs`` end to end, cut anew by other grams than before.
+
+    Returns that text and for each stretch its place there, number of strings, gram
+    hash, document and place in the document.
+    """
+    text, ends = joined_text(batch["text"])
+    row = np.repeat(np.arange(len(ends)), batch["runs"].value_lengths().to_numpy())
+    runs = batch["runs"].flatten()
+    begins, counts = (runs.field(k).to_numpy().astype(np.int64) for k in range(2))
+    order = np.lexsort((begins, row))
+    row, begins, counts = row[order], begins[order], counts[order]
+    head = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (begins[1:] != (begins + counts)[:-1])])
+    row, begins, lengths = row[head], begins[head], np.add.reduceat(counts, head) + match - 1
+    source = ranges(np.r_[0, ends][row] + begins, lengths)
+    closing = np.cumsum(lengths)
+    starts, counts, grams, _ = stretches(text[source], closing, match, salt=1)
+    row = row[np.searchsorted(closing, starts, "right")]
+    return text[source], starts, counts, grams.view(np.int64), batch["id"].to_numpy()[row], source[starts] - np.r_[0, ends][row]
+
+
+def with_runs(rows: DataFrame, unsure: DataFrame) -> DataFrame:
+    """The rows that have ``unsure`` stretches, with these as ``runs``."""
+    runs = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    return rows.join(runs, F.col("id") == F.col("doc_id")).select(*rows.columns, "runs")
+
+
+def crowded_grams(rows: DataFrame, unsure: DataFrame, match: int, limit: int) -> tuple[np.ndarray, int]:
+    """Grams whose stretches have more than ``limit`` bytes, and about how many strings these hold.
+
+    Judged by a sample of the documents. What it misses is little, or in few documents.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in parts(whole, PIECE_BYTES)):
+            _, _, counts, grams, _, _ = uncertain_stretches(batch, match)
+            names, kind = np.unique(grams, return_inverse=True)
+            strings, pieces = np.bincount(kind, counts).astype(np.int64), np.bincount(kind)
+            yield pa.record_batch({"gram": names, "strings": strings, "bytes": strings + pieces * (match - 1)})
+
+    def sampled(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(SAMPLING)) == 0
+
+    sample = with_runs(rows.select("id", "text").filter(sampled("id")), unsure.filter(sampled("doc_id")))
+    sizes = sample.mapInArrow(count, "gram BIGINT, strings BIGINT, bytes BIGINT").groupBy("gram").agg(F.sum("strings").alias("strings"), F.sum("bytes").alias("bytes"))
+    found = sizes.filter(F.col("bytes") * SAMPLING > limit).collect()
+    return np.array([r["gram"] for r in found], np.int64), sum(r["strings"] for r in found) * SAMPLING
+
+
+def dealt_stretches(rows: DataFrame, unsure: DataFrame, match: int, task_bytes: int = SORT_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """The strings of ``unsure`` stretches with their ``bytes``, equal ones with one ``task``.
+
+    Strings go with their gram, or each by itself if the gram has more than a bucket
+    holds. Of equal strings by themselves that are met together all but the
+    earliest are repeats; they come without bytes.
+    """
+    size = unsure.agg(F.sum(F.col("count") + match)).first()[0] or 0
+    crowded, strings = crowded_grams(rows, unsure, match, bucket_bytes) if size > bucket_bytes else (np.zeros(0, np.int64), 0)
+    tasks = (size + strings * match) // task_bytes + 1
+
+    def pack(text: np.ndarray, begins: np.ndarray, counts: np.ndarray, grams: np.ndarray, ids: np.ndarray, local: np.ndarray) -> pa.RecordBatch:
+        task = grams % tasks
+        order = np.argsort(task, kind="stable")
+        spans = counts[order] + match - 1
+        taken = ranges(begins[order], spans)
+        cuts = np.r_[0, np.cumsum(spans)][np.r_[0, np.cumsum(np.unique(task, return_counts=True)[1])]]
+        packed = by_task(task, {"doc_ids": ids, "starts": local.astype(np.int32), "counts": counts.astype(np.int32), "grams": grams})
+        blobs = [text[taken[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
+        return pa.RecordBatch.from_arrays([*packed.columns, pa.array(blobs, pa.binary())], names=[*packed.schema.names, "bytes"])
+
+    def single(text: np.ndarray, begins: np.ndarray, ids: np.ndarray, local: np.ndarray) -> Iterator[pa.RecordBatch]:
+        strings = text[begins[:, None] + np.arange(match)]
+        hashes = string_hashes(strings)
+        order = np.lexsort((local, ids, hashes))
+        first = order[run_starts(np.diff(hashes[order]) != 0)]
+        moved = (ids[order] != ids[first]) | (local[order] != local[first])
+        again = np.zeros(len(order), bool)
+        again[order] = moved & (strings[order] == strings[first]).all(axis=1)
+        new = ~again
+        yield pack(text, begins[new], np.ones(new.sum(), np.int64), hashes[new].view(np.int64), ids[new], local[new])
+        if again.any():
+            docs, starts, counts = string_runs(ids[again], local[again])
+            known = by_task(docs % tasks, {"doc_ids": docs, "starts": starts, "counts": counts, "grams": docs})
+            yield pa.RecordBatch.from_arrays([*known.columns, pa.nulls(len(known), pa.binary())], names=[*known.schema.names, "bytes"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in parts(whole, PIECE_BYTES)):
+            text, *columns = uncertain_stretches(batch, match)
+            alone = np.isin(columns[2], crowded)
+            yield pack(text, *(values[~alone] for values in columns))
+            begins, counts, _, ids, local = (values[alone] for values in columns)
+            begins, ids, local = ranges(begins, counts), np.repeat(ids, counts), ranges(local, counts)
+            for at in range(0, len(begins), PIECE_BYTES // match):
+                some = slice(at, at + PIECE_BYTES // match)
+                yield from single(text, begins[some], ids[some], local[some])
+
+    return with_runs(rows, unsure).mapInArrow(cut, f"task BIGINT, {STRETCHES}, bytes BINARY")
+
+
 def sorted_repeats(rows: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
     """Runs of strings in ``unsure`` stretches that occur earlier in another or the same.
 
     The texts are joined with all their columns, as they are when spans are cut out of
     them later, so that Spark shuffles them once for both.
     """
-    tasks = (unsure.agg(F.sum(F.col("count") + match)).first()[0] or 0) // SORT_BYTES + 1
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in parts(whole, PIECE_BYTES)):
-            text, ends = joined_text(batch["text"])
-            row = np.repeat(np.arange(len(ends)), batch["runs"].value_lengths().to_numpy())
-            runs = batch["runs"].flatten()
-            begins, counts = (runs.field(k).to_numpy().astype(np.int64) for k in range(2))
-            order = np.lexsort((begins, row))
-            row, begins, counts = row[order], begins[order], counts[order]
-            head = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (begins[1:] != (begins + counts)[:-1])])
-            row, begins, lengths = row[head], begins[head], np.add.reduceat(counts, head) + match - 1
-            # The uncertain runs of text are put end to end and cut anew, by other grams than before.
-            source = ranges(np.r_[0, ends][row] + begins, lengths)
-            closing = np.cumsum(lengths)
-            starts, counts, grams, _ = stretches(text[source], closing, match, salt=1)
-            row = row[np.searchsorted(closing, starts, "right")]
-            ids = batch["id"].to_numpy()[row]
-            local = source[starts] - np.r_[0, ends][row]
-            task = grams.astype(np.int64) % tasks
-            order = np.argsort(task, kind="stable")
-            spans = counts[order] + match - 1
-            taken = ranges(source[starts[order]], spans)
-            cuts = np.r_[0, np.cumsum(spans)][np.r_[0, np.cumsum(np.unique(task, return_counts=True)[1])]]
-            packed = by_task(task, {"doc_ids": ids, "starts": local.astype(np.int32), "counts": counts.astype(np.int32), "grams": grams.view(np.int64)})
-            blobs = [text[taken[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([*packed.columns, pa.array(blobs, pa.binary())], names=[*packed.schema.names, "bytes"])
 
     def sort(table: pa.Table) -> pa.Table:
+        known = flat(table.filter(pc.is_null(table["bytes"])), "doc_ids", "starts", "counts")
+        table = table.filter(pc.is_valid(table["bytes"]))
         ids, starts, counts, grams = flat(table, "doc_ids", "starts", "counts", "grams")
         text, _ = joined_text(table["bytes"].combine_chunks())
         spans = counts.astype(np.int64) + match - 1
@@ -222,7 +339,7 @@ def sorted_repeats(rows: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
         order = np.argsort(grams, kind="stable")
         apart = grams[order][1:] != grams[order][:-1]
         # No string occurs twice in a piece, so a piece with a gram of its own has no repeats.
-        order = order[~(np.r_[True, apart] & np.r_[apart, True])]
+        order = order[~(np.r_[True, apart] & np.r_[apart, True])] if len(order) else order
         ends = np.flatnonzero(np.r_[grams[order][1:] != grams[order][:-1], np.full(min(1, len(order)), True)])
         bucket = np.cumsum(spans[order])[ends] // BUCKET_BYTES
         last = ends[np.r_[bucket[1:] != bucket[:-1], np.full(min(1, len(order)), True)]] + 1
@@ -232,15 +349,10 @@ def sorted_repeats(rows: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
             doc, at = np.repeat(ids[which], counts[which]), ranges(starts[which], counts[which])
             later = earlier(equal_strings(own, ranges(begins, counts[which]), match), doc, at)
             found.append((doc[later], at[later].astype(np.int64)))
-        doc, at = (np.concatenate(column) for column in zip(*found))
-        order = np.lexsort((at, doc))
-        doc, at = doc[order], at[order]
-        head = np.flatnonzero(np.r_[len(doc) > 0, (doc[1:] != doc[:-1]) | (np.diff(at) != 1)])
-        return pa.table({"doc_id": doc[head], "start": at[head].astype(np.int32), "count": np.diff(np.r_[head, len(doc)]).astype(np.int32)})
+        runs = string_runs(*(np.concatenate(column) for column in zip(*found)))
+        return pa.table({name: np.concatenate(both) for name, both in zip(("doc_id", "start", "count"), zip(known, runs))})
 
-    runs = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    joined = rows.join(runs, F.col("id") == F.col("doc_id")).select(*rows.columns, "runs")
-    pieces = joined.mapInArrow(cut, f"task BIGINT, {STRETCHES}, bytes BINARY")
+    pieces = dealt_stretches(rows, unsure, match)
     return pieces.groupBy("task").applyInArrow(sort, "doc_id BIGINT, start INT, count INT")
 
 

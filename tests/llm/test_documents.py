@@ -195,6 +195,27 @@ def test_repeats_match_brute_force(odd_docs, texts, no_docs):
     assert repeats.drop_repeats(no_docs).count() == 0
 
 
+def test_a_line_in_all_documents_is_dealt_to_many_tasks(spark, monkeypatch):
+    """Made-up documents that hold one line, or a passage longer than a match, in ever new surroundings."""
+    rng = np.random.default_rng(3)
+    around = rng.integers(97, 123, (1500, 2, 150), np.uint8)
+    shared = {0: "Made for the test under a licence that every second text names in one line.", 1: "".join(map(chr, rng.integers(97, 123, 130)))}
+    texts = {k: a.tobytes().decode() + shared[k % 2] + b.tobytes().decode() for k, (a, b) in enumerate(around)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING").repartition(4)
+    rows = docs.select(F.col("doc_id").alias("id"), "text")
+
+    unsure = repeats.repeated_stretches(rows, repeats.MATCH_BYTES).filter("open").checkpoint()
+    dealt = repeats.dealt_stretches(rows, unsure, repeats.MATCH_BYTES, task_bytes=1 << 17, bucket_bytes=1 << 14)
+    sizes = [r.size for r in dealt.groupBy("task").agg(F.sum(F.length("bytes")).alias("size")).collect()]
+    assert len(sizes) > 10 and max(sizes) < 3 * sum(sizes) / len(sizes)
+
+    monkeypatch.setattr(repeats.dealt_stretches, "__defaults__", (1 << 17, 1 << 14))
+    want = brute_repeats(texts, repeats.MATCH_BYTES)
+    for r in repeats.without_repeats(docs).select("row.doc_id", "kept").collect():
+        data, gone = want[r.doc_id]
+        assert bytes(r.kept) == bytes(c for c, g in zip(data, gone) if not g)
+
+
 def test_digest_of_kept_text(spark, sf_small):
     rows = repeats.repeat_report_job(spark, sf_small).collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf_small, "documents.parquet")).collect()}

@@ -3,7 +3,7 @@
 Documents are dealt at random into groups of bounded size and every group is
 packed in one task. A group's bins are kept in order of the room left in them.
 A document goes into the fullest bin that still has room for it, unless that bin
-holds another copy of it or enough of its source already; then the next fuller
+holds a copy of it or enough of its source already; then the next fuller
 bin is tried, and a new bin is opened only if none is left.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.llm.corpus import WORD_PATTERN, read_corpus, text_bytes
+from castellan.llm.simhash import near_duplicates
 
 #: Words in a sequence.
 CAPACITY = 2048
@@ -71,14 +72,16 @@ def cut(text: str, capacity: int) -> Iterator[tuple[int, str]]:
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, group_bytes: int = GROUP_BYTES
+    docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, group_bytes: int = GROUP_BYTES, cluster: str | None = None
 ) -> DataFrame:
     """Pack all documents, whole, into sequences of up to ``capacity`` words.
 
     Longer documents are cut into pieces first. Returns one row per sequence:
     ``sequence_id``, ``size`` in words and, in order of placement, the ``doc_ids``,
     ``pieces`` (a piece's number in its document), ``sizes`` and ``texts``.
-    Equal texts never share a sequence, nor do two pieces of one document. Null
+    Equal texts never share a sequence, nor do two pieces of one document. Nor do
+    documents with the same value in the column ``cluster``, if one is named; those
+    without a value go with the documents of equal text. Null
     is a source of its own; texts that are null or have no words take no room but
     are placed like others, null as empty. Repeated rows are packed as often as they
     come. An empty table gives no sequences, and other columns are ignored.
@@ -86,13 +89,15 @@ def pack_documents(
     groups = text_bytes(docs) // group_bytes + 1
 
     def pack_group(table: pa.Table) -> pa.Table:
+        columns = [table[c].to_pylist() for c in ("doc_id", "source", "text", "cluster")]
+        known = {text: name for text, name in zip(*columns[2:]) if name is not None}
         items = [
-            (doc_id, piece, size, part, source, text)
-            for doc_id, source, text in zip(*(table[c].to_pylist() for c in ("doc_id", "source", "text")))
+            (doc_id, piece, size, part, source, known.get(text, text) if name is None else name)
+            for doc_id, source, text, name in zip(*columns)
             for piece, (size, part) in enumerate(cut(text, capacity))
         ]
-        ids, pieces, sizes, parts, sources, texts = zip(*items)
-        bins = pack(sizes, sources, texts, capacity, per_source)
+        ids, pieces, sizes, parts, sources, clusters = zip(*items)
+        bins = pack(sizes, sources, clusters, capacity, per_source)
         group = table["group"][0].as_py()
         rows = {
             "sequence_id": [f"{group}-{k}" for k in range(len(bins))],
@@ -110,9 +115,13 @@ def pack_documents(
     )
     text = F.coalesce(F.col("text"), F.lit(""))
     dealt = F.pmod(F.xxhash64("doc_id", text, F.monotonically_increasing_id()), F.lit(groups))
-    rows = docs.select(F.col("doc_id").cast("long"), "source", text.alias("text"), dealt.alias("group"))
+    named = (F.col(cluster) if cluster else F.lit(None)).cast("long").alias("cluster")
+    rows = docs.select(F.col("doc_id").cast("long"), "source", text.alias("text"), named, dealt.alias("group"))
     return rows.groupBy("group").applyInArrow(pack_group, SEQUENCE_SCHEMA)
 
 
 def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pack_documents(read_corpus(spark, data_dir))
+    """All documents in sequences that hold no two near copies."""
+    docs = read_corpus(spark, data_dir)
+    found = near_duplicates(docs).filter("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return pack_documents(docs.join(found, "doc_id", "left"), cluster="component_id")

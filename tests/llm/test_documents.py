@@ -93,6 +93,19 @@ def test_packing_is_a_round_trip_without_conflicts(odd_docs, texts, no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    """Made-up documents of which each has a near copy in another source."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join(map(str, rng.integers(0, 10_000, 300))) for _ in range(6)]
+    rows = [(2 * k + n, text + " end" * n, f"s{k}-{n}") for k, text in enumerate(texts) for n in range(2)]
+    spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING").write.parquet(f"{tmp_path}/documents.parquet")
+    group = {r.doc_id: r.component_id for r in simhash.near_duplicates_job(spark, str(tmp_path)).collect()}
+    assert len(set(group.values())) < len(rows)
+    packed = [r.doc_ids for r in packing.pack_documents_job(spark, str(tmp_path)).collect()]
+    assert sorted(k for ids in packed for k in ids) == list(range(len(rows)))
+    assert all(len({group[k] for k in ids}) == len(ids) for ids in packed)
+
+
 def test_packing_takes_the_tightest_bin():
     assert packing.pack([6, 5, 4, 3], "abcd", "abcd", 10, 1) == [[0, 2], [1, 3]]
     assert packing.pack([6, 5, 4, 3], "abad", "abcd", 10, 1) == [[0, 3], [1, 2]]

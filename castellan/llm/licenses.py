@@ -22,13 +22,23 @@ LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
 
 #: Notices by which works state their licence, by its SPDX identifier.
 TEMPLATES = {
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ],
+    "BSD-2-Clause": [
+        "Released under the BSD 2-Clause License.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
@@ -38,11 +48,26 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
@@ -50,6 +75,8 @@ TEMPLATES = {
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
+#: Licences whose text is that of another and a further clause.
+LONGER = {"BSD-2-Clause": "BSD-3-Clause"}
 
 
 def terms(text: str) -> list[str]:
@@ -94,17 +121,28 @@ class TemplateMatcher:
         return set()
 
     def best(self, text: str | None) -> tuple[str | None, float | None]:
-        """The licence whose template is closest to a passage of ``text``, and how close."""
+        """The licence whose template is closest to a passage of ``text``, and how close.
+
+        If another passage has the further clause of a longer licence, it is that one.
+        """
         found: tuple[float, str] | None = None
+        closest: dict[str, float] = {}
         if text and not self.telling.isdisjoint(terms(text)):
             for passage in passages(text):
                 if self.telling.isdisjoint(terms(passage)):
                     continue
                 mine = self.weights(passage)
+                here: tuple[float, str] | None = None
                 for name, theirs in self.templates:
                     score = sum(w * mine.get(term, 0.0) for term, w in theirs.items())
-                    if score >= self.threshold and (found is None or score > found[0] + 1e-12):
-                        found = (score, name)
+                    if score >= self.threshold and (here is None or score > here[0] + 1e-12):
+                        here = (score, name)
+                if here:
+                    closest[here[1]] = max(here[0], closest.get(here[1], 0.0))
+                    if found is None or here[0] > found[0] + 1e-12:
+                        found = here
+        if found and LONGER.get(found[1]) in closest:
+            found = (closest[LONGER[found[1]]], LONGER[found[1]])
         return (found[1], found[0]) if found else (None, None)
 
 

@@ -37,6 +37,42 @@ def test_every_template_matches_itself_only():
             assert found == name and score > 0.999
 
 
+GNU = """This {} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {} as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+CLAUSE = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_related_licences_are_told_apart():
+    notices = {
+        "GPL-2.0": GNU.format("program", "General Public License", "2"),
+        "GPL-3.0": GNU.format("program", "General Public License", "3"),
+        "LGPL-2.1": GNU.format("library", "Lesser General Public License", "2.1"),
+        "LGPL-3.0": GNU.format("library", "Lesser General Public License", "3"),
+        "AGPL-3.0": GNU.format("program", "Affero General Public License", "3"),
+        "BSD-2-Clause": BSD,
+        "BSD-3-Clause": BSD + CLAUSE,
+    }
+    for frequencies in ({}, {"2": 700, "3": 700, "1": 700, "the": 990, "license": 300}):
+        matcher = licenses.TemplateMatcher(licenses.TEMPLATES, frequencies, 1000, licenses.THRESHOLD)
+        assert {name: matcher.best(f"Copyright 2020\n\n{text}\n\nmore")[0] for name, text in notices.items()} == {name: name for name in notices}
+
+
 def test_skipped_passages_could_not_have_matched():
     matcher = licenses.TemplateMatcher(licenses.TEMPLATES, {"the": 900, "this": 800, "license": 20}, 1000, licenses.THRESHOLD)
     common = {t for _, w in matcher.templates for t in w} - matcher.telling

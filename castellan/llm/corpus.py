@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+#: Bytes that Spark hands to Python at a time, where the session sets nothing else.
+BATCH_KEY, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of the corpus. Texts are long, so the session gets smaller batches for Python than usual."""
+    if spark.conf.get(BATCH_KEY, None) is None:
+        spark.conf.set(BATCH_KEY, BATCH_BYTES)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

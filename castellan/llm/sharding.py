@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.llm.corpus import read_corpus
@@ -43,9 +43,7 @@ def number_within(df: DataFrame, group: str, order: Sequence[str], name: str) ->
     ``df`` may not have a column ``_at``. Null is a group of its own.
     """
     numbered = dense_index(df.withColumn("_at", F.monotonically_increasing_id()), [group, *order, "_at"], name, start=0)
-    sizes = numbered.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    first = sizes.select("_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    first = numbered.groupBy(F.col(group).alias("_group")).agg(F.min(name).alias("_first"))
     joined = numbered.join(first, F.col(group).eqNullSafe(F.col("_group")))
     return joined.withColumn(name, F.col(name) - F.col("_first")).drop("_at", "_group", "_first")
 

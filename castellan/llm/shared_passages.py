@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from castellan.llm.corpus import read_corpus
 from castellan.llm.repeats import by_task, flat, merged, parts, ranges, sliding_min
-from castellan.session import checkpoint_root
+from castellan.session import checkpoint_root, job_folder
 
 #: Words in a passage that has to go.
 WINDOW = 50
@@ -89,6 +89,13 @@ def keyed(docs: DataFrame, rest: Column) -> DataFrame:
     return docs.select(rest.alias("row"), F.col("doc_id").cast("long").alias("id"), mark.alias("mark"), "text")
 
 
+def stored(words: DataFrame, name: str) -> DataFrame:
+    """Keep lists of words as a table in the shared folder; few words make up most text, so they take far less room than a checkpoint."""
+    folder = job_folder(words.sparkSession, f"shared_passages/{name}")
+    words.write.parquet(folder)
+    return words.sparkSession.read.schema(words.schema).parquet(folder)
+
+
 def shared_stretches(rows: DataFrame, window: int) -> DataFrame:
     """Stretches of windows whose gram several documents hold."""
 
@@ -150,6 +157,15 @@ def text_slices(places: np.ndarray, lengths: np.ndarray, start: int, stop: int)
             yield int(a), int(before[k] + a - places[k]), int(before[k] + b - places[k])
 
 
+def window_runs(at: np.ndarray, homes: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run in which ``at`` and ``homes`` go up by one and ``same`` stay as they are."""
+    breaks = (np.diff(at) != 1) | (np.diff(homes) != 1)
+    for values in same:
+        breaks |= values[1:] != values[:-1]
+    head = np.flatnonzero(np.r_[len(at) > 0, breaks])
+    return head, np.diff(np.r_[head, len(at)])
+
+
 def first_copies(unsure: DataFrame, tasks: int, window: int) -> DataFrame:
     """Runs of windows that an earlier document may hold, with the place of the first copy.
 
@@ -157,7 +173,7 @@ def first_copies(unsure: DataFrame, tasks: int, window: int) -> DataFrame:
     their own hash if the gram is crowded. Copies that are met together are settled at
     once, so that of a passage in very many documents each task passes on one.
     """
-    names = ("hashes", "ids", "at", "home_ids", "homes")
+    names = ("ids", "places", "counts", "home_ids", "homes")
 
     def settle(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         order = np.lexsort((at, ids, hashes))
@@ -171,7 +187,8 @@ def first_copies(unsure: DataFrame, tasks: int, window: int) -> DataFrame:
             hashes, ids, at, keys = [], [], [], []
             for row_id, found, places, lengths, words in zip(*(batch[c] for c in ("id", "stretches", "places", "lengths", "words"))):
                 places, lengths, words = (c.values.to_numpy() for c in (places, lengths, words))
-                starts, counts, grams, crowded = (found.values.field(c).to_numpy(zero_copy_only=False) for c in ("place", "count", "gram", "crowded"))
+                order = np.argsort(found.values.field("place").to_numpy())
+                starts, counts, grams, crowded = (found.values.field(c).to_numpy(zero_copy_only=False)[order] for c in ("place", "count", "gram", "crowded"))
                 run = np.searchsorted(places, starts, "right") - 1
                 begin = (np.cumsum(lengths) - lengths)[run] + starts - places[run]
                 mine = rolling(words.view(np.uint64), window)[ranges(begin, counts.astype(np.int64))].view(np.int64)
@@ -182,25 +199,31 @@ def first_copies(unsure: DataFrame, tasks: int, window: int) -> DataFrame:
             hashes, ids, at, keys = (np.concatenate(c) for c in (hashes, ids, at, keys))
             first = settle(hashes, ids, at)
             known = first != np.arange(len(first))
-            columns = dict(zip(names, (np.where(known, 0, hashes), ids, at, ids[first], at[first])))
-            yield by_task(np.where(known, ids, keys) % tasks, columns | {"known": known})
+            task = np.where(known, ids, keys) % tasks
+            head, counts = window_runs(at, at[first], task, ids, ids[first], known)
+            runs = by_task(task[head], dict(zip(names, (ids[head], at[head], counts, ids[first[head]], at[first[head]]))) | {"known": known[head]})
+            order = np.argsort(task[head], kind="stable")
+            sent = ranges(head[order], counts[order])
+            sizes = np.bincount(np.unique(task, return_inverse=True)[1], ~known).astype(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(hashes[sent][~known[sent]]))
+            yield pa.RecordBatch.from_arrays([*runs.columns, lists], names=[*runs.schema.names, "hashes"])
 
     def find(table: pa.Table) -> pa.Table:
-        hashes, ids, at, home_ids, homes = flat(table, *names)
-        fresh = np.flatnonzero(~flat(table, "known")[0])
-        first = fresh[settle(hashes[fresh], ids[fresh], at[fresh])]
-        home_ids, homes = home_ids.copy(), homes.copy()
+        ids, at, counts, home_ids, homes = flat(table, *names)
+        hashes, known = flat(table, "hashes", "known")
+        ids, home_ids, known = (np.repeat(c, counts) for c in (ids, home_ids, known))
+        at, homes = ranges(at, counts), ranges(homes, counts)
+        fresh = np.flatnonzero(~known)
+        first = fresh[settle(hashes, ids[fresh], at[fresh])]
         home_ids[fresh], homes[fresh] = ids[first], at[first]
         again = np.flatnonzero(home_ids < ids)
         again = again[np.lexsort((at[again], ids[again]))]
         ids, at, home_ids, homes = (c[again] for c in (ids, at, home_ids, homes))
-        breaks = (np.diff(ids) != 0) | (np.diff(home_ids) != 0) | (np.diff(at) != 1) | (np.diff(homes) != 1) | (homes[1:] % CELL == 0)
-        head = np.flatnonzero(np.r_[len(ids) > 0, breaks])
-        counts = np.diff(np.r_[head, len(ids)]).astype(np.int32)
-        return pa.table({"id": ids[head], "place": at[head], "count": counts, "home_id": home_ids[head], "home": homes[head] // CELL})
+        head, counts = window_runs(at, homes, ids, home_ids, homes // CELL)
+        return pa.table({"id": ids[head], "place": at[head], "count": counts.astype(np.int32), "home_id": home_ids[head], "home": homes[head] // CELL})
 
     lists = ", ".join(f"{name} ARRAY<BIGINT>" for name in names)
-    dealt = unsure.mapInArrow(deal, f"task BIGINT, {lists}, known ARRAY<BOOLEAN>")
+    dealt = unsure.mapInArrow(deal, f"task BIGINT, {lists}, known ARRAY<BOOLEAN>, hashes ARRAY<BIGINT>")
     return dealt.groupBy("task").applyInArrow(find, "id BIGINT, place BIGINT, count INT, home_id BIGINT, home BIGINT")
 
 
@@ -307,7 +330,8 @@ def matched_passages(unsure: DataFrame, found: DataFrame, window: int) -> DataFr
     wanted = by_document(asked.unionByName(given), "wanted")
     texts = unsure.drop("stretches").join(wanted, ["id", "mark"]).mapInArrow(
         emit, "shard BIGINT, piece BIGINT, id BIGINT, place BIGINT, words ARRAY<BIGINT>"
-    ).checkpoint()
+    )
+    texts = stored(texts, "texts")
     pieces = F.explode(F.sequence(F.lit(0).cast("long"), "more")).alias("piece")
     own = [F.col(c).alias(c) for c in ("id", "place", "words")]
     reference = texts.filter("piece < 0").drop("piece").join(load, "shard").select(F.col("shard").alias("shard"), pieces, *own)
@@ -328,7 +352,7 @@ def without_shared_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     rest = [F.col(c) for c in docs.columns if c != "text"]
     rows = keyed(docs, F.struct(*rest))
-    unsure = uncertain_words(rows, window).checkpoint()
+    unsure = stored(uncertain_words(rows, window), "words")
     words = unsure.agg(F.sum(F.size("words"))).first()[0] or 0
     found = first_copies(unsure, words // TASK_WINDOWS + 1, window).checkpoint()
     spans = by_document(matched_passages(unsure, found, window), "spans").withColumnsRenamed({"id": "of", "mark": "of_mark"})

@@ -48,6 +48,27 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "GPL-1.0": [
+        "This work is licensed under the GNU General Public License, version 1.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 1 of the License, or (at your option) any later version.",
+    ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
@@ -99,6 +120,7 @@ class TemplateMatcher:
         self.threshold = threshold
         self.frequencies, self.documents = frequencies, documents
         self.templates = [(name, self.weights(text)) for name, texts in sorted(templates.items()) for text in texts]
+        self.versions = [{term for term in weights if term.isdigit()} for _, weights in self.templates]
         self.telling = self.telling_terms()
 
     def weights(self, text: str) -> dict[str, float]:
@@ -123,7 +145,7 @@ class TemplateMatcher:
     def best(self, text: str | None) -> tuple[str | None, float | None]:
         """The licence whose template is closest to a passage of ``text``, and how close.
 
-        If another passage has the further clause of a longer licence, it is that one.
+        A version that the template names has to be in the passage. If another passage has the further clause of a longer licence, it is that one.
         """
         found: tuple[float, str] | None = None
         closest: dict[str, float] = {}
@@ -133,7 +155,9 @@ class TemplateMatcher:
                     continue
                 mine = self.weights(passage)
                 here: tuple[float, str] | None = None
-                for name, theirs in self.templates:
+                for (name, theirs), version in zip(self.templates, self.versions):
+                    if not version <= mine.keys():
+                        continue
                     score = sum(w * mine.get(term, 0.0) for term, w in theirs.items())
                     if score >= self.threshold and (here is None or score > here[0] + 1e-12):
                         here = (score, name)

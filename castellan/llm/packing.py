@@ -114,7 +114,7 @@ def pack_documents(
         {"sequence_id": pa.string(), "size": pa.int64(), "doc_ids": long_list, "pieces": pa.list_(pa.int32()), "sizes": long_list, "texts": text_list}
     )
     text = F.coalesce(F.col("text"), F.lit(""))
-    dealt = F.pmod(F.xxhash64("doc_id", text, F.monotonically_increasing_id()), F.lit(groups))
+    dealt = F.pmod(F.xxhash64("doc_id", "source", text), F.lit(groups))
     named = (F.col(cluster) if cluster else F.lit(None)).cast("long").alias("cluster")
     rows = docs.select(F.col("doc_id").cast("long"), "source", text.alias("text"), named, dealt.alias("group"))
     return rows.groupBy("group").applyInArrow(pack_group, SEQUENCE_SCHEMA)
@@ -122,6 +122,6 @@ def pack_documents(
 
 def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences that hold no two near copies."""
-    docs = read_corpus(spark, data_dir)
+    docs = read_corpus(spark, data_dir).select("doc_id", "source", "text")
     found = near_duplicates(docs).filter("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return pack_documents(docs.join(found, "doc_id", "left"), cluster="component_id")

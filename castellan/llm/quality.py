@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from castellan.llm.corpus import read_corpus
 
 #: Labelled documents of each class that the classifier is fitted on, at most.
-SAMPLE_DOCS = 3000
-#: Characters taken from each of them, from a random place of longer ones.
-SAMPLE_CHARS = 4096
+SAMPLE_DOCS = 2000
 DICTIONARY_BYTES = 112_640
 #: Texts are compressed in blocks of this size, so that the dictionary counts in all of them.
 BLOCK_BYTES = 1024
@@ -96,7 +94,7 @@ def dictionary(texts: list[str]) -> bytes:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> CompressionClassifier:
-    """Fit on a random sample of the labelled documents that are not held out.
+    """Fit on a random sample of the labelled documents that are not held out, by their whole texts.
 
     Half of the sample makes the dictionaries, the other half the curve, weighted to
     the shares of good and bad among all labels. Labels that are null or have no
@@ -108,9 +106,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> C
     mixed = F.xxhash64("doc_id")
     chosen = [open_labels.filter(F.col("quality") == q).orderBy(mixed, "doc_id").limit(sample_docs) for q in (0, 1)]
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))
-    start = F.pmod(mixed, F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))) + 1
-    stretch = F.substring(F.col("text"), start.cast("int"), F.lit(SAMPLE_CHARS))
-    found = docs.join(sample, "doc_id").select("doc_id", "quality", stretch.alias("text")).filter("text is not null")
+    found = docs.select("doc_id", "text").join(sample, "doc_id").filter("text is not null")
     rows = sorted(found.collect(), key=lambda r: (r["doc_id"], r["text"]))
     texts = {q: [r["text"] for r in rows if r["quality"] == q] for q in (0, 1)}
     if min(map(len, texts.values())) < 2:
@@ -127,7 +123,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> C
 def score_documents(docs: DataFrame, classifier: CompressionClassifier, name: str = "quality_score") -> DataFrame:
     """Add the score as column ``name`` to every row, from its whole ``text`` alone.
 
-    All other columns stay; one that has this name already is replaced.
+    A null text is scored as an empty one, equal texts score alike, repeated rows stay,
+    and an empty table gives an empty result. All other columns stay; one that has
+    this name already is replaced.
     """
     kept = docs.select([c for c in docs.columns if c != name])
 
@@ -140,7 +138,10 @@ def score_documents(docs: DataFrame, classifier: CompressionClassifier, name: st
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score ``threshold`` or more, with their columns as they are."""
+    """The documents that score ``threshold`` or more, with their columns as they are.
+
+    Null texts count as empty, and of repeated rows all stay or none.
+    """
     unused = "_" * (1 + max(map(len, docs.columns)))
     scored = score_documents(docs, fit(docs, labels), unused)
     return scored.filter(F.col(unused) >= threshold).drop(unused)

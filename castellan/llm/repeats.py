@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from castellan.llm.corpus import read_corpus, text_bytes
 from castellan.llm.suffix_order import equal_strings, run_starts
@@ -53,7 +54,14 @@ MIX = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB8665
 BASE = 0x5851F42D4C957F2D
 PLACE = np.uint64((1 << 21) - 1)
 
-STRETCHES = "doc_ids ARRAY<BIGINT>, starts ARRAY<INT>, counts ARRAY<INT>, grams ARRAY<BIGINT>"
+STRETCHES = "doc_ids ARRAY<BIGINT>, starts ARRAY<BIGINT>, counts ARRAY<INT>, grams ARRAY<BIGINT>"
+#: A place in a text is its byte's number, with a mark of the text above these bits.
+PLACE_BITS = 32
+
+
+def text_mark() -> Column:
+    """31 bits of a hash of the text."""
+    return F.shiftrightunsigned(F.xxhash64("text"), 33)
 
 
 def gram_hashes(text: np.ndarray, salt: int) -> np.ndarray:
@@ -164,7 +172,7 @@ def string_runs(docs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     order = np.lexsort((at, docs))
     docs, at = docs[order], at[order]
     head = np.flatnonzero(np.r_[len(docs) > 0, (docs[1:] != docs[:-1]) | (np.diff(at) != 1)])
-    return docs[head], at[head].astype(np.int32), np.diff(np.r_[head, len(docs)]).astype(np.int32)
+    return docs[head], at[head], np.diff(np.r_[head, len(docs)]).astype(np.int32)
 
 
 def repeated_stretches(rows: DataFrame, match: int) -> DataFrame:
@@ -183,7 +191,7 @@ def repeated_stretches(rows: DataFrame, match: int) -> DataFrame:
             starts, counts, grams, digests = stretches(text, ends, match)
             row = np.searchsorted(ends, starts, "right")
             ids = batch["id"].to_numpy()[row]
-            local = (starts - np.r_[0, ends][row]).astype(np.int32)
+            local = starts - np.r_[0, ends][row] + (batch["mark"].to_numpy()[row] << PLACE_BITS)
             settled = earlier(digests, ids, local)
             grams, digests = (np.where(settled, 0, values).view(np.int64) for values in (grams, digests))
             fresh = np.flatnonzero(~settled)
@@ -217,9 +225,9 @@ def repeated_stretches(rows: DataFrame, match: int) -> DataFrame:
         kept = settled | unsure
         return pa.table({"doc_id": ids[kept], "start": starts[kept], "count": counts[kept], "open": unsure[kept]})
 
-    named = rows.filter(F.col("id") != NO_ID).select("id", "text")
+    named = rows.filter(F.col("id") != NO_ID).select("id", "mark", "text")
     cuts = named.mapInArrow(cut, f"task BIGINT, {STRETCHES}, digests ARRAY<BIGINT>, settled ARRAY<BOOLEAN>, shared ARRAY<BOOLEAN>")
-    return cuts.groupBy("task").applyInArrow(settle, "doc_id BIGINT, start INT, count INT, open BOOLEAN")
+    return cuts.groupBy("task").applyInArrow(settle, "doc_id BIGINT, start BIGINT, count INT, open BOOLEAN")
 
 
 def uncertain_stretches(batch: pa.RecordBatch, match: int) -> tuple[np.ndarray, ...]:
@@ -232,6 +240,7 @@ def uncertain_stretches(batch: pa.RecordBatch, match: int) -> tuple[np.ndarray,
     row = np.repeat(np.arange(len(ends)), batch["runs"].value_lengths().to_numpy())
     runs = batch["runs"].flatten()
     begins, counts = (runs.field(k).to_numpy().astype(np.int64) for k in range(2))
+    begins &= (1 << PLACE_BITS) - 1
     order = np.lexsort((begins, row))
     row, begins, counts = row[order], begins[order], counts[order]
     head = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (begins[1:] != (begins + counts)[:-1])])
@@ -240,13 +249,23 @@ def uncertain_stretches(batch: pa.RecordBatch, match: int) -> tuple[np.ndarray,
     closing = np.cumsum(lengths)
     starts, counts, grams, _ = stretches(text[source], closing, match, salt=1)
     row = row[np.searchsorted(closing, starts, "right")]
-    return text[source], starts, counts, grams.view(np.int64), batch["id"].to_numpy()[row], source[starts] - np.r_[0, ends][row]
+    local = source[starts] - np.r_[0, ends][row] + (batch["mark"].to_numpy()[row] << PLACE_BITS)
+    return text[source], starts, counts, grams.view(np.int64), batch["id"].to_numpy()[row], local
+
+
+def same_text() -> Column:
+    return (F.col("id") == F.col("doc_id")) & (F.col("mark") == F.col("of_mark"))
+
+
+def by_text(found: DataFrame) -> GroupedData:
+    """Places grouped by the text they lie in."""
+    return found.groupBy("doc_id", F.shiftright("start", PLACE_BITS).alias("of_mark"))
 
 
 def with_runs(rows: DataFrame, unsure: DataFrame) -> DataFrame:
     """The rows that have ``unsure`` stretches, with these as ``runs``."""
-    runs = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    return rows.join(runs, F.col("id") == F.col("doc_id")).select(*rows.columns, "runs")
+    runs = by_text(unsure).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    return rows.join(runs, same_text()).select(*rows.columns, "runs")
 
 
 def crowded_grams(rows: DataFrame, unsure: DataFrame, match: int, limit: int) -> tuple[np.ndarray, int]:
@@ -265,7 +284,7 @@ def crowded_grams(rows: DataFrame, unsure: DataFrame, match: int, limit: int) ->
     def sampled(column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(SAMPLING)) == 0
 
-    sample = with_runs(rows.select("id", "text").filter(sampled("id")), unsure.filter(sampled("doc_id")))
+    sample = with_runs(rows.select("id", "mark", "text").filter(sampled("id")), unsure.filter(sampled("doc_id")))
     sizes = sample.mapInArrow(count, "gram BIGINT, strings BIGINT, bytes BIGINT").groupBy("gram").agg(F.sum("strings").alias("strings"), F.sum("bytes").alias("bytes"))
     found = sizes.filter(F.col("bytes") * SAMPLING > limit).collect()
     return np.array([r["gram"] for r in found], np.int64), sum(r["strings"] for r in found) * SAMPLING
@@ -288,7 +307,7 @@ def dealt_stretches(rows: DataFrame, unsure: DataFrame, match: int, task_bytes:
         spans = counts[order] + match - 1
         taken = ranges(begins[order], spans)
         cuts = np.r_[0, np.cumsum(spans)][np.r_[0, np.cumsum(np.unique(task, return_counts=True)[1])]]
-        packed = by_task(task, {"doc_ids": ids, "starts": local.astype(np.int32), "counts": counts.astype(np.int32), "grams": grams})
+        packed = by_task(task, {"doc_ids": ids, "starts": local, "counts": counts.astype(np.int32), "grams": grams})
         blobs = [text[taken[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
         return pa.RecordBatch.from_arrays([*packed.columns, pa.array(blobs, pa.binary())], names=[*packed.schema.names, "bytes"])
 
@@ -353,20 +372,21 @@ def sorted_repeats(rows: DataFrame, unsure: DataFrame, match: int) -> DataFrame:
         return pa.table({name: np.concatenate(both) for name, both in zip(("doc_id", "start", "count"), zip(known, runs))})
 
     pieces = dealt_stretches(rows, unsure, match)
-    return pieces.groupBy("task").applyInArrow(sort, "doc_id BIGINT, start INT, count INT")
+    return pieces.groupBy("task").applyInArrow(sort, "doc_id BIGINT, start BIGINT, count INT")
 
 
 def repeated_spans(rows: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
-    """Per ``doc_id`` the ``spans`` of bytes to remove, as structs of ``start`` and ``stop``.
+    """Per ``doc_id`` and ``of_mark`` the ``spans`` of bytes to remove, as structs of ``start`` and ``stop``.
 
-    ``rows`` has a ``text`` and a long ``id``, never null. Documents without spans have no
-    row. Spans may touch or overlap and are in no order.
+    ``rows`` has a ``text``, a long ``id``, never null, and a ``mark`` that tells texts with one id
+    apart. Texts without spans have no row. Spans may touch or overlap and are in no order.
     """
     checkpoint_root(rows.sparkSession)
     found = repeated_stretches(rows, match).checkpoint()
     repeats = found.filter("not open").drop("open").unionByName(sorted_repeats(rows, found.filter("open"), match))
-    span = F.struct("start", (F.col("start") + F.col("count") + match - 1).alias("stop"))
-    return repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    start = F.col("start").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    span = F.struct(start.alias("start"), (start + F.col("count") + match - 1).alias("stop"))
+    return by_text(repeats).agg(F.collect_list(span).alias("spans"))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
@@ -386,14 +406,14 @@ def without_repeats(docs: DataFrame, match: int = MATCH_BYTES, whole_characters:
     ``kept`` holds the remaining bytes, on request without those of characters that
     were cut in two; ``n_bytes``, ``n_removed`` and ``n_spans`` what
     there was, what is gone and in how many runs. Earlier means in a smaller id or
-    further up in the same text. Rows that share an id count as one document, so the same
-    place in two of them is not a repeat; rows without an id take no part. Null and empty
+    further up in the same text. Different texts that share an id count as parts of one document,
+    in a fixed order; of equal rows none is a repeat of another; rows without an id take no part. Null and empty
     texts have nothing to remove, and an empty table gives an empty result.
     """
     rest = [F.col(c) for c in docs.columns if c != "text"]
-    rows = docs.select(F.struct(*rest).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
+    rows = docs.select(F.struct(*rest).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), text_mark().alias("mark"), "text")
     spans = repeated_spans(rows, match)
-    rows = rows.join(spans, F.col("id") == F.col("doc_id"), "left").select("row", "text", "spans")
+    rows = rows.join(spans, same_text(), "left").select("row", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -215,7 +215,7 @@ def test_a_line_in_all_documents_is_dealt_to_many_tasks(spark, monkeypatch):
     shared = {0: "Made for the test under a licence that every second text names in one line.", 1: "".join(map(chr, rng.integers(97, 123, 130)))}
     texts = {k: a.tobytes().decode() + shared[k % 2] + b.tobytes().decode() for k, (a, b) in enumerate(around)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING").repartition(4)
-    rows = docs.select(F.col("doc_id").alias("id"), "text")
+    rows = docs.select(F.col("doc_id").alias("id"), repeats.text_mark().alias("mark"), "text")
 
     unsure = repeats.repeated_stretches(rows, repeats.MATCH_BYTES).filter("open").checkpoint()
     dealt = repeats.dealt_stretches(rows, unsure, repeats.MATCH_BYTES, task_bytes=1 << 17, bucket_bytes=1 << 14)
@@ -256,3 +256,27 @@ def test_quality_of_odd_documents(spark, odd_docs, no_docs):
     unlabelled = quality.fit(odd_docs, labels.limit(0))
     assert {round(r.quality_score, 6) for r in quality.score_documents(odd_docs, unlabelled).collect()} == {0.5}
     assert quality.drop_low_quality(no_docs, labels).count() == 0
+
+
+def test_different_texts_with_one_id(spark):
+    """Made-up rows; of the texts that share an id, one repeats a passage of document 0 and both repeat each other."""
+    rng = np.random.default_rng(5)
+    one, two, three = ("".join(map(chr, rng.integers(97, 123, 300))) for _ in range(3))
+    docs = spark.createDataFrame([(0, one), (1, two + one + three), (1, three), (1, three)], "doc_id BIGINT, text STRING")
+    kept = sorted(len(r.kept) for r in repeats.without_repeats(docs).filter("row.doc_id = 1").collect())
+    assert kept in ([0, 0, 600], [300, 300, 300])
+    assert repeats.without_repeats(docs).filter("row.doc_id = 0").first().n_removed == 0
+
+
+def test_columns_named_like_those_the_operators_add(spark, sf_small, tmp_path):
+    docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
+    extra = ["quality", "component_id", "cluster", "id", "mark", "gram", "label", "kept", "task", "copies"]
+    docs.select("*", *[F.lit(7).alias(c) for c in extra]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(os.path.join(sf_small, "labels.parquet")).write.parquet(f"{tmp_path}/labels.parquet")
+    n = docs.count()
+    assert packing.pack_documents_job(spark, str(tmp_path)).select(F.explode("doc_ids")).distinct().count() == n
+    for job in (quality.document_quality_job, repeats.repeat_report_job, mixing.mixing_plan_job, sharding.shard_documents_job):
+        assert job(spark, str(tmp_path)).count() == n
+    wide = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for clean in (quality.drop_low_quality(wide, spark.read.parquet(f"{tmp_path}/labels.parquet")), simhash.drop_near_duplicates(wide), repeats.drop_repeats(wide)):
+        assert clean.columns == wide.columns and clean.count() > 0

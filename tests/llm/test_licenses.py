@@ -59,7 +59,9 @@ CLAUSE = """
 
 
 def test_related_licences_are_told_apart():
-    notices = {
+    families = {"BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial", "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}
+    notices = {f"CC-{code}-4.0": f"Text under a Creative Commons Attribution{name} 4.0 International License." for code, name in families.items()} | {
+        "GPL-1.0": GNU.format("program", "General Public License", "1"),
         "GPL-2.0": GNU.format("program", "General Public License", "2"),
         "GPL-3.0": GNU.format("program", "General Public License", "3"),
         "LGPL-2.1": GNU.format("library", "Lesser General Public License", "2.1"),
@@ -78,3 +80,9 @@ def test_skipped_passages_could_not_have_matched():
     common = {t for _, w in matcher.templates for t in w} - matcher.telling
     mine = matcher.weights(" ".join(sorted(common)))
     assert all(sum(w * mine.get(t, 0) for t, w in theirs.items()) < matcher.threshold for _, theirs in matcher.templates)
+
+
+def test_unknown_versions_are_no_licence():
+    matcher = licenses.TemplateMatcher(licenses.TEMPLATES, {}, 1000, licenses.THRESHOLD)
+    for text in (GNU.format("program", "General Public License", "9"), "Licensed under CC BY-SA 2.5.", "This work is licensed under the GNU General Public License."):
+        assert matcher.best(text) == (None, None)

@@ -51,9 +51,8 @@ PLACE = np.uint64((1 << 26) - 1)
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, one text after the other, and where each text ends."""
-    found = [[xxhash.xxh64_intdigest(w) for w in (t or b"").split()] for t in texts.cast(pa.binary()).to_pylist()]
-    ends = np.cumsum([len(words) for words in found], dtype=np.int64)
-    return np.fromiter((h for words in found for h in words), np.uint64, ends[-1] if len(ends) else 0), ends
+    found = [np.fromiter(map(xxhash.xxh64_intdigest, (t or b"").split()), np.uint64) for t in texts.cast(pa.binary()).to_pylist()]
+    return np.concatenate([np.zeros(0, np.uint64), *found]), np.cumsum([len(words) for words in found], dtype=np.int64)
 
 
 def rolling(words: np.ndarray, width: int) -> np.ndarray:
@@ -322,7 +321,7 @@ def matched_passages(unsure: DataFrame, found: DataFrame, window: int) -> DataFr
     shards = F.lit(cells.count() * CELL // SHARD_WORDS + 1)
     shard = F.pmod(F.xxhash64("home_id", "home"), shards).alias("shard")
     asked = found.select("id", "place", "count", shard)
-    load = asked.groupBy("shard").agg((F.sum(F.col("count") + window) / STREAM_WORDS).cast("long").alias("more")).checkpoint()
+    load = asked.groupBy("shard").agg((F.sum(F.col("count") + window) / STREAM_WORDS).cast("long").alias("more"))
     dealt = F.pmod(F.xxhash64("id", "place"), F.col("more") + 1).alias("piece")
     asked = asked.join(load, "shard").select("id", "place", "count", "shard", dealt)
     given = cells.select(F.col("home_id").alias("id"), (F.col("home") * CELL).alias("place"), F.lit(CELL).alias("count"), shard, F.lit(-1).alias("piece"))

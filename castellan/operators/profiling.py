@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from castellan.sources.tables import literal_table
+
 
 def _missing(df: DataFrame, column: str) -> Column:
     c = F.col(column)
@@ -14,29 +16,29 @@ def _missing(df: DataFrame, column: str) -> Column:
     return c.isNull()
 
 
+def _as_text(df: DataFrame, column: str) -> Column:
+    """The cell as text that differs wherever the values do; missing ones are null."""
+    value = F.col(column)
+    if isinstance(df.schema[column].dataType, (DoubleType, FloatType)):
+        value = value + F.lit(0.0)  # makes one zero of the two
+    return F.when(~_missing(df, column), value.cast("string"))
+
+
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """Per column: type name, row count, missing values (null, or NaN for
-    floats) and exact distinct non-missing values, compared byte for byte."""
-    cells = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        cells.append(F.count_if(_missing(df, c)).alias(f"_m{i}"))
-        cells.append(F.count_distinct(F.when(~_missing(df, c), F.col(c))).alias(f"_d{i}"))
-    wide = df.agg(*cells)
-    types = dict(df.dtypes)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(types[c]).alias("data_type"),
-                F.col(f"_m{i}").alias("missing"),
-                F.col(f"_d{i}").alias("distinct_values"),
-            )
-            for i, c in enumerate(df.columns)
-        ]
-    )
-    return wide.select(F.lit(table).alias("table_name"), F.col("_rows").alias("rows"), F.inline(rows)).select(
-        "table_name", "column_name", "data_type", "rows", "missing", "distinct_values"
+    floats) and exact distinct non-missing values, compared byte for byte.
+
+    Every cell becomes a pair of column number and value, and pairs are counted before
+    they are shuffled, so at most one copy of the table goes over the network.
+    """
+    cells = F.array(*[F.struct(F.lit(i).alias("at"), _as_text(df, c).alias("value")) for i, c in enumerate(df.columns)])
+    values = df.select(F.inline(cells)).groupBy("at", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("at").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("missing"), F.count("value").alias("distinct_values")
     )
+    columns = literal_table(df.sparkSession, [(i, c, t) for i, (c, t) in enumerate(df.dtypes)], "at INT, column_name STRING, data_type STRING")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "missing", "distinct_values")]
+    return columns.join(found, "at", "left").select(F.lit(table).alias("table_name"), "column_name", "data_type", *counts)
 
 
 def key_profile(df: DataFrame, table: str, key: str) -> DataFrame:

@@ -26,7 +26,6 @@ and the median share one set of draws.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -36,6 +35,7 @@ from pyspark.sql import functions as F
 from castellan.functions.numeric import normal_p_sql, normal_two_sided_p, ratio
 from castellan.operators.histogram import equal_width_histogram, histogram_sql
 from castellan.operators.numbering import dense_index
+from castellan.operators.quantiles import exact_quantiles
 from castellan.session import job_folder
 from castellan.sources.sinks import cut_lineage, replace_table
 from castellan.sources.tables import read_table
@@ -50,8 +50,6 @@ APPROX_QUANTILE_LEVELS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 APPROX_ACCURACY = 10_000
 # Distinct values per block handed to one bootstrap task.
 BLOCK_SIZE = 50_000
-# Blocks per test; with more values than fit, blocks grow.
-MAX_BLOCKS = 10_000
 
 Statistic = Callable[[Column, Column], Column]
 
@@ -153,17 +151,10 @@ def _levels_to_rows(levels: Sequence[float], values: Column) -> Column:
 def revenue_quantiles(ab: DataFrame, levels: Sequence[float] = QUANTILE_LEVELS) -> DataFrame:
     """Exact quantiles with linear interpolation at ``q * (n - 1)``.
 
-    ``percentile`` is fed value counts, so its per-group state holds one entry
-    per distinct revenue, not one per user, and it is combined map-side.
+    Users are reduced to value counts, and these are sorted across the cluster: no task
+    holds all revenues of an arm.
     """
-    qs = F.array(*[F.lit(float(q)) for q in levels])
-    return (
-        _value_counts(ab)
-        .groupBy("testgroup")
-        .agg(F.percentile("revenue", qs, F.col("cnt")).alias("_v"))
-        .select("testgroup", F.inline(_levels_to_rows(levels, F.col("_v"))))
-        .select("testgroup", "q", F.col("value").cast("double").alias("value"))
-    )
+    return exact_quantiles(_value_counts(ab).filter("revenue is not null"), "testgroup", "revenue", "cnt", levels)
 
 
 def approx_revenue_quantiles(
@@ -230,12 +221,11 @@ def _place_in_blocks(value_counts: DataFrame, arms: Sequence[str], block_size: i
     """Cut the values of each arm, in ascending order, into blocks.
 
     Returns the values with their ``block``, the users per arm, and per arm its block
-    numbers and the users in each. The driver reads one row per block; blocks grow
-    beyond ``block_size`` where there would be more than ``MAX_BLOCKS``.
+    numbers and the users in each. The driver reads two numbers per block, so a task's
+    memory stays the same however many values there are.
     """
     rows = value_counts.groupBy("testgroup").agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("values")).collect()
     sizes = {r.testgroup: int(r.n) for r in rows}
-    block_size = max(block_size, ceil(sum(r["values"] for r in rows) / MAX_BLOCKS))
     if all(r["values"] <= block_size for r in rows):
         return value_counts.withColumn("block", F.lit(0)), sizes, {arm: ([0], [n]) for arm, n in sizes.items()}
     numbered = dense_index(value_counts, ["testgroup", "revenue"], "_at", start=0)

@@ -89,8 +89,9 @@ def prepare_films(
 
 
 def _mean_rating() -> Column:
-    exact_sum = F.sum(F.col("rating").cast(RATING_DECIMAL)).cast("double")
-    return (exact_sum / F.count("rating")).alias("mean_rating")
+    """The mean of the ratings as written, divided before it becomes a double, so that equal means are equal."""
+    exact_sum = F.sum(F.col("rating").cast(RATING_DECIMAL))
+    return (exact_sum / F.count("rating")).cast("double").alias("mean_rating")
 
 
 def _top(df: DataFrame, metric: str, key: str, k: int) -> DataFrame:

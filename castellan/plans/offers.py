@@ -12,10 +12,11 @@ from castellan.functions.dates import epoch_to_date
 from castellan.functions.numeric import ratio
 from castellan.operators.skew import PART, spread_join
 from castellan.plans.campaigns import clean_actions
+from castellan.plans.experiments import DEFAULT_ITERATIONS, DEFAULT_SEED, experiment_verdict
 from castellan.session import job_folder
 from castellan.sources.sinks import cut_lineage, replace_table
 from castellan.sources.tables import read_table
-from castellan.sources.text import write_delimited
+from castellan.sources.text import read_delimited, write_delimited
 
 ARMS = ("a", "b")
 
@@ -58,6 +59,24 @@ def offer_test_export_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return export
 
 
+EXPORT_SCHEMA = "user_id BIGINT, revenue BIGINT, testgroup STRING"
+
+
+def analyse_offer_export(spark: SparkSession, export: str, iterations: int = DEFAULT_ITERATIONS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Decide from the ``;`` text in the folder ``export`` which set of offers is better.
+
+    One row per metric with both arms' values, the uplift and the bootstrap test. An arm
+    without players has no value and nothing to test. A player on more than one line means that
+    the export is broken, and the job stops.
+    """
+    players = cut_lineage(read_delimited(spark, export, EXPORT_SCHEMA, newlines=False))
+    repeated = players.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    examples = [r["user_id"] for r in repeated.orderBy("user_id").limit(5).collect()]
+    if examples:
+        raise ValueError(f"players on more than one line of {export}, such as {examples}")
+    return experiment_verdict(players, iterations, seed)
+
+
 def revenue_per_cohort(registrations: DataFrame, assignments: DataFrame, purchases: DataFrame) -> DataFrame:
     """Running revenue and value per player of each sign-up date and arm, on days with payments and day 0."""
     joined = registrations.groupBy("uid").agg(epoch_to_date(F.min("reg_ts")).alias("cohort"))

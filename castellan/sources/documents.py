@@ -22,9 +22,14 @@ def read_shards(
     fmt: str = "json",
     shard_column: str = "shard",
 ) -> DataFrame:
-    """Stack all ``<root>/<shard_column>=<name>/`` shards except ``skip``."""
+    """Stack all ``<root>/<shard_column>=<name>/`` shards except ``skip``.
+
+    Folders cannot carry an empty name; Spark writes such a shard to its default
+    partition, which is read back as the empty name here.
+    """
     full_schema = f"{schema}, {shard_column} STRING"
     df = spark.read.format(fmt).schema(full_schema).option("basePath", root).load(root)
+    df = df.withColumn(shard_column, F.coalesce(shard_column, F.lit("")))
     if skip:
         df = df.filter(~F.col(shard_column).isin(list(skip)))
     return df

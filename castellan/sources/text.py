@@ -29,9 +29,12 @@ def write_delimited(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read ``;``-separated text; with no schema, column types are inferred."""
-    reader = spark.read.options(**DELIMITED_OPTIONS).option("multiLine", "true")
+def read_delimited(spark: SparkSession, path: str, schema: str | None = None, newlines: bool = True) -> DataFrame:
+    """Read ``;``-separated text; with no schema, column types are inferred.
+
+    Files whose fields hold no ``newlines`` can be split, so that many tasks read a large one.
+    """
+    reader = spark.read.options(**DELIMITED_OPTIONS).option("multiLine", str(newlines).lower())
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

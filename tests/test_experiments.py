@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from castellan.operators.quantiles import exact_quantiles
 from castellan.plans import experiments as e
 from tests.oracle import assert_matches_sql
 
@@ -263,3 +264,15 @@ def test_report_values_match_the_tables_it_is_made_from(spark, sf_small, tmp_pat
         assert row.uplift == pytest.approx(values["b"] / values["a"] - 1)
         assert row.ci_low <= row.ci_high and row.significant == ((row.ci_low > 0 or row.ci_high < 0) and row.p_value < 0.05)
         assert row.winner == ("none" if not row.significant else "a" if row.value_a > row.value_b else "b")
+
+
+def test_quantiles_of_values_spread_over_partitions(spark):
+    rng = np.random.default_rng(9)
+    groups = {"a": rng.integers(-50, 5000, 3000), "b": np.array([7]), "c": np.repeat([1, 2], [5, 6])}
+    rows = [(name, int(v), int(n)) for name, values in groups.items() for v, n in zip(*np.unique(values, return_counts=True))]
+    levels = (0.0, 0.025, 1 / 3, 0.5, 0.9, 1.0)
+    counts = spark.createDataFrame(rows, "arm STRING, v BIGINT, n BIGINT").repartition(5)
+    found = {(r.arm, r.q): r.value for r in exact_quantiles(counts, "arm", "v", "n", levels).collect()}
+    assert len(found) == len(groups) * len(levels)
+    for (name, q), value in found.items():
+        assert value == pytest.approx(np.quantile(groups[name], q), rel=1e-12)

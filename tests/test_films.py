@@ -103,5 +103,22 @@ def test_sharded_export_round_trip(spark, sf_small, tmp_path):
     assert expected.select(*back.columns).exceptAll(back).count() == 0
 
 
+def test_equal_means_tie_by_name(spark):
+    """Made-up films: groups of 3, 4 and 6 that all average 8.3, and one just below."""
+    ratings = {"d": [8.3] * 3, "c": [8.1, 8.5, 8.2, 8.4], "b": [8.3, 8.0, 8.6, 7.9, 8.7, 8.3], "a": [8.2, 8.3, 8.3]}
+    rows = [(f"{name}{k}", 2000 + ord(name), 90, "c", name, name, "r", r) for name, group in ratings.items() for k, r in enumerate(group)]
+    films = spark.createDataFrame(rows, f.FILMS_SCHEMA)
+    assert [r.director for r in f.best_rated_directors(films).collect()] == ["b", "c", "d", "a"]
+    assert [r.genre for r in f.top_genres_by_rating(films).collect()] == ["b", "c", "d", "a"]
+    assert [r.film_year - 2000 for r in f.top_years_by_rating(films).collect()] == [ord(c) for c in "bcda"]
+    assert {r.mean_rating for r in f.best_rated_directors(films, k=3).collect()} == {8.3}
+
+
+def test_shard_without_a_name_survives_the_export(spark, tmp_path):
+    rows = spark.createDataFrame([("1", ""), ("2", "y2011"), ("3", "admin")], "_id STRING, shard STRING")
+    back = read_shards(spark, write_shards(rows, str(tmp_path / "export")), "_id STRING", skip=["admin"])
+    assert sorted(tuple(r) for r in back.collect()) == [("1", ""), ("2", "y2011")]
+
+
 def test_duplicate_records_match_sql(spark, data_dir):
     assert_matches_sql(f.film_duplicate_records_job(spark, data_dir), f.FILM_DUPLICATE_RECORDS_SQL, data_dir)

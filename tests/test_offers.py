@@ -2,6 +2,7 @@ import pytest
 
 from castellan.operators.skew import PART, spread_join
 from castellan.plans import offers
+from castellan.sources.text import write_delimited
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -23,6 +24,18 @@ def test_players_of_no_single_arm_are_set_aside(spark):
     assert {tuple(r) for r in others.collect()} == {(2, "shown both sets"), (3, "unknown set")}
 
 
+def test_export_of_one_arm_has_nothing_to_test(spark, tmp_path):
+    """Made-up exports: one with players of a single arm, and one with a player on two lines."""
+    users = spark.createDataFrame([(k, 10 * (k % 3), "a") for k in range(30)], offers.EXPORT_SCHEMA)
+    write_delimited(users, str(tmp_path / "one"))
+    rows = {r.metric: r for r in offers.analyse_offer_export(spark, str(tmp_path / "one"), iterations=50).collect()}
+    assert (rows["arpu"].value_a, rows["conversion"].value_a) == (10.0, pytest.approx(2 / 3))
+    assert all((r.value_b, r.uplift, r.ci_low, r.ci_high, r.p_value, r.significant, r.winner) == (None,) * 5 + (False, "none") for r in rows.values())
+    write_delimited(users.unionByName(users.limit(1)), str(tmp_path / "two"))
+    with pytest.raises(ValueError, match="more than one line"):
+        offers.analyse_offer_export(spark, str(tmp_path / "two"))
+
+
 def test_a_hot_key_is_joined_in_parts(spark):
     many = spark.range(10_000).selectExpr("if(id < 9000, 1, id) AS k", "id")
     few = spark.range(10_000).selectExpr("id AS k", "id * 2 AS v")

@@ -126,9 +126,12 @@ def test_load_members_chain(spark, tmp_path):
 
 def test_load_members_settles_a_long_chain_of_conflicts(spark, tmp_path):
     # Made-up members: each shares its email or its phone with the next one, so every second is kept.
-    rows = [(k, "A", "B", f"m{k // 2}@e", str((k + 1) // 2), None, None) for k in range(24)]
-    members = spark.createDataFrame(rows, SCHEMAS["members"])
-    assert sorted(r.id for r in g.load_members(spark, members, str(tmp_path)).collect()) == list(range(0, 24, 2))
+    members = spark.range(10_000).selectExpr(
+        "id", "'A' AS first_name", "'B' AS last_name", "concat('m', id div 2, '@e') AS email", "string((id + 1) div 2) AS phone",
+        "timestamp_ntz'2020-01-01' AS created_at", "timestamp_ntz'2020-01-01' AS updated_at",
+    )
+    kept = g.load_members(spark, members, str(tmp_path))
+    assert sorted(r.id for r in kept.collect()) == list(range(0, 10_000, 2))
 
 
 def test_network_load_rejects_what_belongs_to_rejected_members(spark, data_dir, tmp_path):

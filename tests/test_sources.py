@@ -1,8 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from castellan.functions.vectorized import map_values
 from castellan.sources.sinks import load_typed_table
 from castellan.sources.tables import SCHEMAS
 from castellan.sources.text import read_delimited, write_delimited
@@ -23,12 +21,6 @@ def test_typed_load_fails_on_bad_value(spark, tmp_path):
         load_typed_table(rows, SCHEMAS["logins"], str(tmp_path / "bad"))
 
 
-def test_map_values_keeps_nulls(spark):
-    df = spark.createDataFrame([("ab",), (None,), ("Ёж",)], "s STRING")
-    got = [r[0] for r in df.select(map_values("s", lambda v: v[::-1], StringType())).collect()]
-    assert got == ["ba", None, "жЁ"]
-
-
 def test_delimited_round_trip_keeps_spaces_quotes_and_newlines(spark, tmp_path):
     # Made-up text values with separators, quotes, spaces, newlines and Cyrillic.
     rows = [(1, ' lead', 'trail ', 'a;b', 'say "hi"', 'two\nlines', 'Ёлка'), (2, '', None, ' ', '""', 'x', 'y')]

@@ -34,7 +34,7 @@ from castellan.session import checkpoint_root
 MATCH_BYTES = 100
 GRAM_BYTES = 16
 #: Text positions that are hashed at a time.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: Text whose stretches one task resolves, and of uncertain text whose strings it sorts.
 TASK_BYTES = 16 << 20
 SORT_BYTES = 4 << 20
@@ -43,7 +43,7 @@ NO_ID = -(1 << 63)
 #: Text positions whose suffixes are sorted at a time.
 BUCKET_BYTES = 1 << 20
 #: Text of which a task holds the stretches, or the uncertain strings, at a time.
-CUT_BYTES = 16 << 20
+CUT_BYTES = 4 << 20
 PIECE_BYTES = 4 << 20
 #: Stretches of one gram, all different, that a task passes on to the gram's task; of more, only one.
 GRAM_STRETCHES = 16

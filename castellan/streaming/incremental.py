@@ -4,19 +4,18 @@ The stream jobs keep exact distinct counts and gap-based sessions current while
 rows arrive, late rows included: nothing is dropped by a watermark. Spark's own
 streaming state cannot hold an exact distinct count per day without keeping
 every key in the state store, so these jobs keep their state as Parquet
-tables, partitioned so that each micro-batch only reads and rewrites the
-partitions its rows fall in.
+tables that only grow.
 
 Each micro-batch, handed over by ``foreachBatch``:
 
 1. drops rows already stored, by an anti join against the touched
    partitions of the state table, and appends the rest;
-2. recomputes the results of the touched partitions from the state table and
-   overwrites exactly those partitions of the result table.
+2. recomputes the results of the days or players its rows belong to, and appends them.
 
-Both steps give the same table when a batch is replayed after a failure, and
-the stream's checkpoint records which input files were consumed, so a
-restart neither loses nor double counts rows.
+Stored rows never go away, so the counts of a day or player never fall: of several results
+for one, that with the largest counts is the latest. Nothing is rewritten, a batch replayed after
+a failure changes nothing, and the stream's checkpoint records which input files were
+consumed, so a restart neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -54,7 +53,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def month_of(day: str) -> Column:
-    """First day of the month: the partition of day-keyed state and results.
+    """First day of the month: the partition of day-keyed state.
 
     Month partitions keep the file count low while a batch of late rows
     still touches only the months it falls in.
@@ -63,7 +62,7 @@ def month_of(day: str) -> Column:
 
 
 def touched(batch: DataFrame, column: str) -> list:
-    """Distinct partition values in a micro-batch (months or buckets: few)."""
+    """Distinct dates or buckets in a micro-batch: few."""
     return [r[0] for r in batch.select(column).distinct().collect()]
 
 
@@ -84,8 +83,9 @@ def append_unseen(
 ) -> None:
     """Append the rows whose ``keys`` the state table does not hold yet."""
     if table_exists(spark, path):
-        stored = read_partitions(spark, path, schema, partition_col, values).select(*keys)
-        rows = rows.join(stored, list(keys), "left_anti")
+        stored = read_partitions(spark, path, schema, partition_col, values).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        rows = rows.join(stored, same, "left_anti")
     rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
 
 

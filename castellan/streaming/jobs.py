@@ -6,11 +6,11 @@ files. Results are tables under ``out_dir``; the final result equals the batch
 computation over all rows read, late rows counted in their own day.
 
 * ``daily_active_players_stream`` and ``campaign_activity_stream`` keep the
-  distinct rows seen so far in a month-partitioned state table and recompute
-  the days of the touched months only.
+  distinct rows seen so far in a month-partitioned state table and count
+  the days anew on which a batch has rows.
 * ``live_sessions_stream`` keeps each player's distinct action times in a
-  table partitioned by a hash bucket of ``(campaign, uid)`` and re-sessionises
-  the touched buckets, so a late row can join or merge sessions.
+  table partitioned by a hash bucket of ``(campaign, uid)`` and finds the sessions anew
+  of the players a batch has rows of, so a late row can join or merge sessions.
 * ``message_delivery_stream`` needs no distinct count: it is a native
   streaming aggregation with one state row per day. Each batch emits the
   complete per-day table (one row per day, so small) and replaces the result.
@@ -18,16 +18,17 @@ computation over all rows read, late rows counted in their own day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castellan.functions.dates import epoch_to_date, ntz_date
 from castellan.operators.sessions import sessionize
+from castellan.operators.skew import spread_join
 from castellan.session import job_folder
+from castellan.sources.sinks import append_table
 from castellan.streaming.incremental import (
     append_unseen,
     month_of,
-    overwrite_partitions,
     read_partitions,
     run_available,
     table_stream,
@@ -38,11 +39,11 @@ SESSION_GAP_SECONDS = 1800
 SESSION_BUCKETS = 64
 
 LOGIN_STATE = "uid BIGINT, auth_ts BIGINT, login_date DATE, month DATE"
-DAILY_PLAYERS = "login_date DATE, logins BIGINT, players BIGINT, month DATE"
+DAILY_PLAYERS = "login_date DATE, logins BIGINT, players BIGINT"
 ACTION_STATE = "campaign INT, uid BIGINT, ts TIMESTAMP_NTZ, action STRING, day DATE, month DATE"
-CAMPAIGN_ACTIVITY = "campaign INT, day DATE, actions BIGINT, players BIGINT, rewards BIGINT, month DATE"
+CAMPAIGN_ACTIVITY = "campaign INT, day DATE, actions BIGINT, players BIGINT, rewards BIGINT"
 TIMELINE_STATE = "campaign INT, uid BIGINT, ts TIMESTAMP_NTZ, bucket INT"
-SESSIONS = "campaign INT, uid BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, actions BIGINT, bucket INT"
+SESSIONS = "campaign INT, uid BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, actions BIGINT, known BIGINT"
 DELIVERY = "messages BIGINT, delivered BIGINT, unknown BIGINT, to_self BIGINT, day DATE"
 
 
@@ -62,18 +63,15 @@ def daily_active_players_stream(spark: SparkSession, logins: DataFrame, out_dir:
             .withColumn("month", month_of("login_date"))
             .persist()
         )
-        months = touched(rows, "month")
-        if months:
-            append_unseen(spark, rows, state, LOGIN_STATE, ["uid", "auth_ts"], "month", months)
-            seen = read_partitions(spark, state, LOGIN_STATE, "month", months)
-            daily = seen.groupBy("month", "login_date").agg(
-                F.count(F.lit(1)).alias("logins"), F.count_distinct("uid").alias("players")
-            )
-            overwrite_partitions(daily.select("login_date", "logins", "players", "month"), result, "month")
+        months, days = touched(rows, "month"), touched(rows, "login_date")
+        append_unseen(spark, rows, state, LOGIN_STATE, ["uid", "auth_ts"], "month", months)
+        seen = read_partitions(spark, state, LOGIN_STATE, "month", months).filter(F.col("login_date").isin(days))
+        append_table(seen.groupBy("login_date").agg(F.count(F.lit(1)).alias("logins"), F.count_distinct("uid").alias("players")), result)
         rows.unpersist()
 
     run_available(logins, handle, checkpoint)
-    return spark.read.schema(DAILY_PLAYERS).parquet(result).select("login_date", "logins", "players")
+    counts = spark.read.schema(DAILY_PLAYERS).parquet(result)
+    return counts.groupBy("login_date").agg(F.max("logins").alias("logins"), F.max("players").alias("players"))
 
 
 def campaign_activity_stream(spark: SparkSession, game_actions: DataFrame, out_dir: str) -> DataFrame:
@@ -89,20 +87,18 @@ def campaign_activity_stream(spark: SparkSession, game_actions: DataFrame, out_d
             .withColumn("month", month_of("day"))
             .persist()
         )
-        months = touched(rows, "month")
-        if months:
-            append_unseen(spark, rows, state, ACTION_STATE, ["campaign", "uid", "ts", "action"], "month", months)
-            seen = read_partitions(spark, state, ACTION_STATE, "month", months)
-            per_day = seen.groupBy("month", "campaign", "day").agg(
-                F.count(F.lit(1)).alias("actions"),
-                F.count_distinct("uid").alias("players"),
-                F.count_if(F.col("action") == "reward").alias("rewards"),
-            )
-            overwrite_partitions(per_day.select("campaign", "day", "actions", "players", "rewards", "month"), result, "month")
+        months, days = touched(rows, "month"), touched(rows, "day")
+        append_unseen(spark, rows, state, ACTION_STATE, ["campaign", "uid", "ts", "action"], "month", months)
+        seen = read_partitions(spark, state, ACTION_STATE, "month", months).filter(F.col("day").isin(days))
+        per_day = seen.groupBy("campaign", "day").agg(
+            F.count(F.lit(1)).alias("actions"), F.count_distinct("uid").alias("players"), F.count_if(F.col("action") == "reward").alias("rewards")
+        )
+        append_table(per_day, result)
         rows.unpersist()
 
     run_available(game_actions, handle, checkpoint)
-    return spark.read.schema(CAMPAIGN_ACTIVITY).parquet(result).select("campaign", "day", "actions", "players", "rewards")
+    counts = spark.read.schema(CAMPAIGN_ACTIVITY).parquet(result)
+    return counts.groupBy("campaign", "day").agg(*[F.max(c).alias(c) for c in ("actions", "players", "rewards")])
 
 
 def live_sessions_stream(
@@ -115,7 +111,8 @@ def live_sessions_stream(
     """Sessions per ``(campaign, uid)`` over distinct action times, a gap over
     ``gap`` seconds starting a new one; late rows can join or merge sessions."""
     state, result, checkpoint = _folders(out_dir)
-    bucket_of = F.pmod(F.xxhash64("campaign", "uid"), F.lit(buckets)).cast("int")
+    player = ["campaign", "uid"]
+    bucket_of = F.pmod(F.xxhash64(*player), F.lit(buckets)).cast("int")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         rows = (
@@ -126,17 +123,18 @@ def live_sessions_stream(
             .persist()
         )
         hit = touched(rows, "bucket")
-        if hit:
-            append_unseen(spark, rows, state, TIMELINE_STATE, ["campaign", "uid", "ts"], "bucket", hit)
-            timeline = read_partitions(spark, state, TIMELINE_STATE, "bucket", hit)
-            sessions = sessionize(timeline, ["campaign", "uid"], "ts", gap).withColumn("bucket", bucket_of)
-            overwrite_partitions(
-                sessions.select("campaign", "uid", "session_start", "session_end", "actions", "bucket"), result, "bucket"
-            )
+        append_unseen(spark, rows, state, TIMELINE_STATE, player + ["ts"], "bucket", hit)
+        timeline = read_partitions(spark, state, TIMELINE_STATE, "bucket", hit).withColumn("player", F.struct(*player))
+        active = rows.select(F.struct(*player).alias("player")).distinct()
+        sessions = sessionize(spread_join(timeline, active, ["player"]), player, "ts", gap)
+        known = F.sum("actions").over(Window.partitionBy(*player)).alias("known")
+        append_table(sessions.select(*player, "session_start", "session_end", "actions", known), result)
         rows.unpersist()
 
     run_available(game_actions, handle, checkpoint)
-    return spark.read.schema(SESSIONS).parquet(result).select("campaign", "uid", "session_start", "session_end", "actions")
+    found = spark.read.schema(SESSIONS).parquet(result).withColumn("player", F.struct(*player))
+    latest = found.groupBy("player").agg(F.max("known").alias("known"))
+    return found.join(latest, ["player", "known"]).select(*player, "session_start", "session_end", "actions").distinct()
 
 
 def message_delivery_stream(spark: SparkSession, messages: DataFrame, out_dir: str) -> DataFrame:

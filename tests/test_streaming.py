@@ -61,3 +61,22 @@ def test_tables_stored_as_folders_are_streamed(spark, sf_small, tmp_path, name,
             shutil.copy(f, folder)
         result = job(spark, table_stream(spark, str(tmp_path / "data"), name), out)
     assert_matches_sql(result, sql, sf_small)
+
+
+@pytest.mark.parametrize("name,job,stamp", [("logins", j.daily_active_players_stream, "auth_ts"), ("game_actions", j.live_sessions_stream, "ts")])
+def test_a_single_new_row_writes_little(spark, sf_small, tmp_path, name, job, stamp):
+    """One more row of one player adds a result for its day or player and leaves all written files alone."""
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    rows = spark.read.parquet(f"{sf_small}/{name}.parquet")
+    rows.write.parquet(str(inbox / f"{name}-0.parquet"))
+    before = job(spark, table_stream(spark, str(inbox), name), str(out)).count()
+    written = {f for f in out.glob("[rs]*/**/*.parquet")}
+    one = rows.filter(f"uid is not null and {stamp} is not null").limit(1)
+    late = F.lit(1577880000) if name == "logins" else F.lit("2019-01-01 10:00:00").cast("timestamp_ntz")
+    one.withColumn(stamp, late).write.parquet(str(inbox / f"{name}-1.parquet"))
+    assert job(spark, table_stream(spark, str(inbox), name), str(out)).count() in (before, before + 1)
+    fresh = {f for f in out.glob("[rs]*/**/*.parquet")} - written
+    assert written <= {f for f in out.glob("[rs]*/**/*.parquet")}
+    added = spark.read.parquet(*[str(f) for f in fresh if f.is_relative_to(out / "result")])
+    most = 1 if name == "logins" else rows.filter(F.col("uid") == one.first().uid).count() + 1
+    assert added.count() <= most

@@ -167,6 +167,31 @@ def top_actors(films: DataFrame, k: int = 10) -> DataFrame:
     return _top(items.groupBy("main_roles").agg(F.count(F.lit(1)).alias("film_count")), "film_count", "main_roles", k)
 
 
+def film_people(films: DataFrame) -> DataFrame:
+    """Filmography of every director and actor: films, years, mean rating and most frequent partner.
+
+    Films equal in all columns are one. Partners are counted within each film's own list of
+    people, which a film page bounds, so no busy person's films meet each other.
+    """
+    roles = split_list("main_roles", ", ")
+    people = F.filter(F.array_union(F.array("director"), roles), lambda name: name != "")
+    named = films.distinct().select("film_year", "rating", "director", roles.alias("roles"), people.alias("people"), F.explode(people).alias("name"))
+    totals = named.groupBy("name").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.count_if(F.col("name") == F.col("director")).alias("directed"),
+        F.count_if(F.array_contains("roles", F.col("name"))).alias("acted"),
+        F.min("film_year").alias("first_year"),
+        F.max("film_year").alias("last_year"),
+        _mean_rating(),
+    )
+    met = named.select("name", F.explode("people").alias("partner")).filter("name <> partner")
+    shared = met.groupBy("name", "partner").agg(F.count(F.lit(1)).alias("shared"))
+    best = shared.groupBy("name").agg(F.min(F.struct((-F.col("shared")).alias("less"), "partner")).alias("best"))
+    return totals.join(best, "name", "left").select(
+        *totals.columns, "best.partner", F.coalesce(-F.col("best.less"), F.lit(0)).cast("long").alias("shared_films")
+    )
+
+
 def top_lists(films: DataFrame) -> DataFrame:
     """The entries of every top list in one table, each with its films and their mean rating."""
     year, director = F.col("film_year"), F.col("director")
@@ -303,6 +328,10 @@ def format_by_decade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_by_decade(_films(spark, data_dir))
 
 
+def film_people_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return film_people(_films(spark, data_dir))
+
+
 def top_actors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_actors(_films(spark, data_dir))
 
@@ -364,6 +393,22 @@ TOP_ACTORS_SQL = f"""WITH {FILMS_CTE},
 items AS (SELECT unnest(string_split(main_roles, ', ')) AS main_roles FROM films)
 SELECT main_roles, count(*) AS film_count FROM items GROUP BY main_roles ORDER BY film_count DESC, main_roles LIMIT 10"""
 
+FILM_PEOPLE_SQL = f"""WITH {FILMS_CTE},
+f AS (SELECT *, row_number() OVER () AS film FROM (SELECT DISTINCT * FROM films)),
+p AS (
+  SELECT film, name, max(d) AS d, max(a) AS a FROM (
+    SELECT film, director AS name, 1 AS d, 0 AS a FROM f UNION ALL SELECT film, unnest(string_split(main_roles, ', ')), 0, 1 FROM f
+  ) WHERE name <> '' GROUP BY ALL
+),
+t AS (
+  SELECT name, count(*) AS films, CAST(sum(d) AS BIGINT) AS directed, CAST(sum(a) AS BIGINT) AS acted,
+         min(film_year) AS first_year, max(film_year) AS last_year, {_MEAN} AS mean_rating
+  FROM p JOIN f USING (film) GROUP BY name
+),
+s AS (SELECT x.name, y.name AS partner, count(*) AS n FROM p x JOIN p y ON x.film = y.film AND x.name <> y.name GROUP BY ALL),
+b AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY name ORDER BY n DESC, partner) = 1)
+SELECT t.*, partner, coalesce(n, 0) AS shared_films FROM t LEFT JOIN b USING (name)"""
+
 FILMS_NULL_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing "
     f"FROM films_raw WHERE shard NOT IN ('admin', 'local')"

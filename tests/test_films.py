@@ -20,6 +20,7 @@ from tests.oracle import assert_matches_sql
         (f.country_year_matrix_job, f.COUNTRY_YEAR_MATRIX_SQL),
         (f.format_by_decade_job, f.FORMAT_BY_DECADE_SQL),
         (f.top_actors_job, f.TOP_ACTORS_SQL),
+        (f.film_people_job, f.FILM_PEOPLE_SQL),
     ],
 )
 def test_matches_reference_sql(spark, data_dir, job, sql):

@@ -109,7 +109,9 @@ def shared_stretches(rows: DataFrame, window: int) -> DataFrame:
 
     cuts = rows.filter("id is not null").select("id", "mark", "text").mapInArrow(cut, "gram BIGINT, id BIGINT, place BIGINT, count INT")
     met = cuts.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n"))
-    return cuts.join(met.filter("low < high").select("gram", (F.col("n") > CROWD).alias("crowded")), "gram")
+    # Kept as a table, the grams leave Spark free to split the rows of a very frequent one among tasks.
+    common = met.filter("low < high").select("gram", (F.col("n") > CROWD).alias("crowded")).checkpoint()
+    return cuts.join(common, "gram")
 
 
 def by_document(stretches: DataFrame, name: str) -> DataFrame:

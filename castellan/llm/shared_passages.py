@@ -29,6 +29,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from castellan.llm.corpus import read_corpus
 from castellan.llm.repeats import by_task, flat, merged, parts, ranges, sliding_min
+from castellan.operators.skew import spread_join
 from castellan.session import checkpoint_root, job_folder
 
 #: Words in a passage that has to go.
@@ -325,7 +326,7 @@ def matched_passages(unsure: DataFrame, found: DataFrame, window: int) -> DataFr
     asked = found.select("id", "place", "count", shard)
     load = asked.groupBy("shard").agg((F.sum(F.col("count") + window) / STREAM_WORDS).cast("long").alias("more"))
     dealt = F.pmod(F.xxhash64("id", "place"), F.col("more") + 1).alias("piece")
-    asked = asked.join(load, "shard").select("id", "place", "count", "shard", dealt)
+    asked = spread_join(asked, load, ["shard"]).select("id", "place", "count", "shard", dealt)
     given = cells.select(F.col("home_id").alias("id"), (F.col("home") * CELL).alias("place"), F.lit(CELL).alias("count"), shard, F.lit(-1).alias("piece"))
 
     wanted = by_document(asked.unionByName(given), "wanted")

@@ -49,6 +49,9 @@ PIECE_BYTES = 4 << 20
 GRAM_STRETCHES = 16
 #: One document in so many is searched for grams with more text than a bucket holds.
 SAMPLING = 16
+#: Classes of grams that tasks are told about, a bit each, in Spark bitmaps of 2^15 bits.
+GRAM_CLASSES = 1 << 23
+BITMAP_BITS = 1 << 15
 
 MIX = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
 BASE = 0x5851F42D4C957F2D
@@ -269,9 +272,11 @@ def with_runs(rows: DataFrame, unsure: DataFrame) -> DataFrame:
 
 
 def crowded_grams(rows: DataFrame, unsure: DataFrame, match: int, limit: int) -> tuple[np.ndarray, int]:
-    """Grams whose stretches have more than ``limit`` bytes, and about how many strings these hold.
+    """Which classes of grams hold one whose stretches have more than ``limit`` bytes, and about how many strings such grams have.
 
-    Judged by a sample of the documents. What it misses is little, or in few documents.
+    Judged by a sample of the documents. What it misses is little, or in few documents. However
+    many grams there are, their classes take one megabyte. A gram that shares the class of a
+    crowded one is treated like it, which costs time but no repeat.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,8 +291,19 @@ def crowded_grams(rows: DataFrame, unsure: DataFrame, match: int, limit: int) ->
 
     sample = with_runs(rows.select("id", "mark", "text").filter(sampled("id")), unsure.filter(sampled("doc_id")))
     sizes = sample.mapInArrow(count, "gram BIGINT, strings BIGINT, bytes BIGINT").groupBy("gram").agg(F.sum("strings").alias("strings"), F.sum("bytes").alias("bytes"))
-    found = sizes.filter(F.col("bytes") * SAMPLING > limit).collect()
-    return np.array([r["gram"] for r in found], np.int64), sum(r["strings"] for r in found) * SAMPLING
+    kind = F.pmod("gram", F.lit(GRAM_CLASSES))
+    crowded = sizes.filter(F.col("bytes") * SAMPLING > limit).select("strings", F.floor(kind / BITMAP_BITS).alias("map"), (kind % BITMAP_BITS).alias("bit"))
+    classes, strings = np.zeros((GRAM_CLASSES // BITMAP_BITS, BITMAP_BITS // 8), np.uint8), 0
+    for row in crowded.groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits"), F.sum("strings").alias("strings")).collect():
+        classes[row["map"]] = np.frombuffer(row["bits"], np.uint8)
+        strings += row["strings"] * SAMPLING
+    return classes.ravel(), strings
+
+
+def in_classes(grams: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each gram's class is set."""
+    kind = grams % GRAM_CLASSES
+    return classes[kind >> 3] >> (kind & 7).astype(np.uint8) & 1 == 1
 
 
 def dealt_stretches(rows: DataFrame, unsure: DataFrame, match: int, task_bytes: int = SORT_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -298,7 +314,7 @@ def dealt_stretches(rows: DataFrame, unsure: DataFrame, match: int, task_bytes:
     earliest are repeats; they come without bytes.
     """
     size = unsure.agg(F.sum(F.col("count") + match)).first()[0] or 0
-    crowded, strings = crowded_grams(rows, unsure, match, bucket_bytes) if size > bucket_bytes else (np.zeros(0, np.int64), 0)
+    crowded, strings = crowded_grams(rows, unsure, match, bucket_bytes) if size > bucket_bytes else (np.zeros(GRAM_CLASSES // 8, np.uint8), 0)
     tasks = (size + strings * match) // task_bytes + 1
 
     def pack(text: np.ndarray, begins: np.ndarray, counts: np.ndarray, grams: np.ndarray, ids: np.ndarray, local: np.ndarray) -> pa.RecordBatch:
@@ -329,7 +345,7 @@ def dealt_stretches(rows: DataFrame, unsure: DataFrame, match: int, task_bytes:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in parts(whole, PIECE_BYTES)):
             text, *columns = uncertain_stretches(batch, match)
-            alone = np.isin(columns[2], crowded)
+            alone = in_classes(columns[2], crowded)
             yield pack(text, *(values[~alone] for values in columns))
             begins, counts, _, ids, local = (values[alone] for values in columns)
             begins, ids, local = ranges(begins, counts), np.repeat(ids, counts), ranges(local, counts)

@@ -6,12 +6,14 @@ to any other vector and a bound on its error; only pairs that may reach the thre
 within the bound are computed in full. Pairs are looked for among vectors that agree
 in all bits of one of several bands of the codes.
 
-At the threshold of 0.93 a bit differs with a chance of 12%, so a pair just above
-it is found with a chance of 98%, and one at 0.97 with over 99.9%.
+Bands get longer as the labels grow, so that the vectors which agree by chance stay few, and
+their number rises to keep the recall. At the threshold of 0.93 a bit differs with a chance
+of 12%: a pair just above it is found with a chance of 98%, one at 0.97 with over 99.9%.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +27,11 @@ from castellan.llm.corpus import read_corpus
 from castellan.session import checkpoint_root
 
 THRESHOLD = 0.93
+#: Bits of a band, at least; more once chance would bring more than so many vectors of a label together.
 BAND_BITS = 10
-#: Bands of the codes in which a pair can meet.
-BANDS = 12
+CHANCE_GROUP = 64
+#: Chance with which a pair right at the threshold meets in a band.
+RECALL = 0.98
 #: Standard errors by which a pair's estimate may be off before it is ruled out.
 CONFIDENCE = 5.0
 #: Vectors compared with each other at a time; larger groups are split into blocks.
@@ -63,17 +67,34 @@ def band_numbers(units: np.ndarray, bands: int, bits: int) -> np.ndarray:
     return (chosen << np.arange(bits)).sum(axis=2).astype(np.int32)
 
 
-def linked_pairs(units: np.ndarray, bands: np.ndarray, band: int, cross: np.ndarray | None, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def band_plan(rows: int, threshold: float) -> tuple[int, int]:
+    """Number of bands and bits of each, if the largest label has ``rows`` vectors."""
+    bits = max(BAND_BITS, math.ceil(math.log2(max(1, rows) / CHANCE_GROUP)))
+    agree = 1 - math.acos(threshold) / math.pi
+    return math.ceil(math.log(1 - RECALL) / math.log1p(-(agree**bits))), bits
+
+
+def sign_codes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's signs after the first rotation, packed, and its inner product with them."""
+    turned = units @ rotation(units.shape[1], 0)
+    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) / np.sqrt(units.shape[1])
+
+
+def linked_pairs(
+    units: np.ndarray, codes: np.ndarray, own: np.ndarray, bands: np.ndarray, band: int, cross: np.ndarray | None, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs at or above ``threshold`` that meet in ``band`` for the first time.
 
-    With ``cross``, which names one of two blocks per row, only pairs between them count.
+    ``codes`` and ``own`` are what :func:`sign_codes` gave. Estimates are in single precision, whose
+    error is far below the bound's; cosines are in double. With ``cross``, which names one of two
+    blocks per row, only pairs between them count.
     """
     size = units.shape[1]
-    turned = units @ rotation(size, 0)
-    codes = np.where(turned > 0, 1.0, -1.0) / np.sqrt(size)
-    own = (turned * codes).sum(axis=1)
-    slack = CONFIDENCE * np.sqrt(np.maximum(0, 1 - own**2) / max(1, size - 1)) / own
-    possible = np.triu(turned @ codes.T / own + slack >= threshold, 1)
+    turned = (units @ rotation(size, 0)).astype(np.float32)
+    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
+    slack = CONFIDENCE * np.sqrt(np.maximum(0, 1 - own**2) / max(1, size - 1)) + 1e-5
+    least = ((threshold * own - slack) * np.sqrt(size)).astype(np.float32)
+    possible = np.triu(turned @ signs.T >= least, 1)
     if cross is not None:
         possible &= cross[:, None] != cross[None, :]
     left, right = np.nonzero(possible)
@@ -93,26 +114,31 @@ def link_vectors(vectors: DataFrame, threshold: float, bands: int, bits: int, bl
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["vector"].value_lengths().to_numpy()
-            numbers = np.zeros((len(sizes), bands), np.int32)
+            numbers, codes, own = np.zeros((len(sizes), bands), np.int32), np.full(len(sizes), b"", object), np.zeros(len(sizes))
             for size in np.unique(sizes):
                 chosen = np.flatnonzero(sizes == size)
-                numbers[chosen] = band_numbers(unit_rows(batch["vector"].take(pa.array(chosen)), size), bands, bits)
+                units = unit_rows(batch["vector"].take(pa.array(chosen)), size)
+                numbers[chosen] = band_numbers(units, bands, bits)
+                packed, own[chosen] = sign_codes(units)
+                codes[chosen] = [row.tobytes() for row in packed]
             offsets = pa.array(np.arange(len(sizes) + 1) * bands, pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(numbers.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "bands"])
+            added = {"bands": lists, "code": pa.array(codes, pa.binary()), "own": pa.array(own)}
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added.values()], names=[*batch.schema.names, *added])
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in group])
         keys = np.column_stack([table[c].to_numpy() for c in group])
         edges = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        ids, copies, side = (table[c].to_numpy() for c in ("id", "copies", "side"))
+        ids, copies, side, own = (table[c].to_numpy() for c in ("id", "copies", "side", "own"))
         numbers = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, bands)
-        whole = table["vector"].combine_chunks()
+        whole, packed = table["vector"].combine_chunks(), table["code"].to_pylist()
         out = [(np.zeros(0, np.int64),) * 3]
         for a, b in zip([0, *edges], [*edges, len(ids)]):
             _, size, band, _, low, high = keys[a]
             units = unit_rows(whole.slice(a, b - a), size)
-            left, right = linked_pairs(units, numbers[a:b], band, side[a:b] if low != high else None, threshold)
+            codes = np.frombuffer(b"".join(packed[a:b]), np.uint8).reshape(b - a, -1)
+            left, right = linked_pairs(units, codes, own[a:b], numbers[a:b], band, side[a:b] if low != high else None, threshold)
             if not len(left):
                 continue
             links = np.bincount(left, copies[a:b][right], b - a) + np.bincount(right, copies[a:b][left], b - a)
@@ -126,7 +152,7 @@ def link_vectors(vectors: DataFrame, threshold: float, bands: int, bits: int, bl
         return pa.table(dict(zip(("id", "links", "root"), (np.concatenate(c) for c in zip(*out)))))
 
     group = ["label", "size", "band", "number", "low", "high"]
-    coded = vectors.mapInArrow(code, vectors.select("*").schema.add("bands", ArrayType(IntegerType()))).checkpoint()
+    coded = vectors.mapInArrow(code, vectors.select("*").schema.add("bands", ArrayType(IntegerType())).add("code", "binary").add("own", "double")).checkpoint()
     placed = coded.withColumn("size", F.size("vector")).select("*", F.posexplode("bands").alias("band", "number"))
     shared = placed.groupBy(group[:4]).agg(F.count(F.lit(1)).alias("members")).filter("members > 1").checkpoint()
     parts = F.ceil(F.col("members") / block).cast("int")
@@ -135,7 +161,7 @@ def link_vectors(vectors: DataFrame, threshold: float, bands: int, bits: int, bl
     met = met.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
     tasks = (shared.agg(F.sum(F.col("members") * parts)).first()[0] or 0) // TASK_ROWS + 1
     dealt = met.withColumn("task", F.pmod(F.xxhash64(*group), F.lit(tasks)))
-    return dealt.select("task", "id", "copies", "vector", "bands", "side", *group).groupBy("task").applyInArrow(
+    return dealt.select("task", "id", "copies", "vector", "bands", "code", "own", "side", *group).groupBy("task").applyInArrow(
         link, "id BIGINT, links BIGINT, root BIGINT"
     )
 
@@ -143,8 +169,7 @@ def link_vectors(vectors: DataFrame, threshold: float, bands: int, bits: int, bl
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
-    bands: int = BANDS,
-    bits: int = BAND_BITS,
+    plan: tuple[int, int] | None = None,
     block: int = GROUP_BLOCK,
 ) -> DataFrame:
     """Link ``embedding`` rows of one ``label`` with a cosine of ``threshold`` or more.
@@ -155,6 +180,7 @@ def near_duplicate_vectors(
     a label, and vectors that are null, zero, not finite or of another length, link with
     nothing. Rows that repeat an id are vectors of their own with one component.
     Other columns are ignored; an empty table gives an empty result.
+    ``plan`` sets the number of bands and their bits, which else follow from the largest label.
     """
     checkpoint_root(vectors.sparkSession)
     vector = F.col("embedding")
@@ -165,6 +191,8 @@ def near_duplicate_vectors(
     distinct = rows.filter("same is not null").groupBy("same").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")
     ).checkpoint()
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    bands, bits = plan or band_plan(largest, threshold)
     found = link_vectors(distinct.drop("same"), threshold, bands, bits, block).checkpoint()
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))

@@ -42,7 +42,7 @@ def test_near_duplicate_vectors_match_brute_force(spark, vectors):
                 near[a].add(b)
                 near[b].add(a)
     for block in (1024, 16):
-        rows = embedding_groups.near_duplicate_vectors(frame(spark, vectors), block=block, bands=24, bits=6).collect()
+        rows = embedding_groups.near_duplicate_vectors(frame(spark, vectors), block=block, plan=(24, 6)).collect()
         found = {r.vec_id: r for r in rows}
         assert len(rows) == len(vectors)
         links = sum(r.n_links for r in rows)
@@ -53,6 +53,33 @@ def test_near_duplicate_vectors_match_brute_force(spark, vectors):
             assert all(found[k].component_id == found[o].component_id for o in others)
 
 
+def test_bands_keep_the_recall_as_labels_grow():
+    """Made-up pairs right at the threshold meet in one band at least."""
+    assert embedding_groups.band_plan(0, 0.93) == embedding_groups.band_plan(10_000, 0.93) == (12, 10)
+    rng = np.random.default_rng(4)
+    one, other = rng.standard_normal((2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other = 0.93 * one + np.sqrt(1 - 0.93**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    for rows in (10_000, 10_000_000):
+        bands, bits = embedding_groups.band_plan(rows, 0.93)
+        assert rows / 2**bits <= embedding_groups.CHANCE_GROUP
+        met = embedding_groups.band_numbers(one, bands, bits) == embedding_groups.band_numbers(other, bands, bits)
+        assert met.any(axis=1).mean() >= 0.95
+
+
+def test_registered_settings_find_nine_links_in_ten(spark, sf_mid):
+    table = spark.read.parquet(f"{sf_mid}/embeddings.parquet")
+    rows = [r for r in table.select("vec_id", "embedding", "label").collect() if has_direction(r[1]) and r[2] is not None]
+    units = np.array([r[1] for r in rows], float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    labels = np.array([r[2] for r in rows])
+    near = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    links = near.sum() - len(rows)
+    found = embedding_groups.near_duplicate_vectors_job(spark, sf_mid).agg(F.sum("n_links")).first()[0]
+    assert 0.9 * links <= found <= links
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert embedding_groups.near_duplicate_vectors(none).count() == 0

@@ -81,16 +81,16 @@ def sign_codes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def linked_pairs(
-    units: np.ndarray, codes: np.ndarray, own: np.ndarray, bands: np.ndarray, band: int, cross: np.ndarray | None, threshold: float
+    units: np.ndarray, turn: np.ndarray, codes: np.ndarray, own: np.ndarray, bands: np.ndarray, band: int, cross: np.ndarray | None, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs at or above ``threshold`` that meet in ``band`` for the first time.
 
-    ``codes`` and ``own`` are what :func:`sign_codes` gave. Estimates are in single precision, whose
+    ``turn`` is the first rotation; ``codes`` and ``own`` are what :func:`sign_codes` gave. Estimates are in single precision, whose
     error is far below the bound's; cosines are in double. With ``cross``, which names one of two
     blocks per row, only pairs between them count.
     """
     size = units.shape[1]
-    turned = (units @ rotation(size, 0)).astype(np.float32)
+    turned = (units @ turn).astype(np.float32)
     signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
     slack = CONFIDENCE * np.sqrt(np.maximum(0, 1 - own**2) / max(1, size - 1)) + 1e-5
     least = ((threshold * own - slack) * np.sqrt(size)).astype(np.float32)
@@ -133,12 +133,13 @@ def link_vectors(vectors: DataFrame, threshold: float, bands: int, bits: int, bl
         ids, copies, side, own = (table[c].to_numpy() for c in ("id", "copies", "side", "own"))
         numbers = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, bands)
         whole, packed = table["vector"].combine_chunks(), table["code"].to_pylist()
+        turns = {size: rotation(size, 0) for size in np.unique(table["size"].to_numpy())}
         out = [(np.zeros(0, np.int64),) * 3]
         for a, b in zip([0, *edges], [*edges, len(ids)]):
             _, size, band, _, low, high = keys[a]
             units = unit_rows(whole.slice(a, b - a), size)
             codes = np.frombuffer(b"".join(packed[a:b]), np.uint8).reshape(b - a, -1)
-            left, right = linked_pairs(units, codes, own[a:b], numbers[a:b], band, side[a:b] if low != high else None, threshold)
+            left, right = linked_pairs(units, turns[size], codes, own[a:b], numbers[a:b], band, side[a:b] if low != high else None, threshold)
             if not len(left):
                 continue
             links = np.bincount(left, copies[a:b][right], b - a) + np.bincount(right, copies[a:b][left], b - a)

@@ -104,6 +104,21 @@ def test_search_matches_brute_force(spark, vectors, monkeypatch):
     assert found == want
 
 
+@pytest.mark.parametrize("size", [1e6, 1e8, 1e12])
+def test_large_scores_are_exact(spark, size):
+    """Made-up vectors whose scores a double cannot tell apart, or 64 bits cannot hold."""
+    rng = np.random.default_rng(3)
+    rows = [(k, [float(np.float32(x)) for x in rng.standard_normal(8) * size], 0) for k in range(60)]
+    rows += [(60, [], 0), (61, [], 0), *((100 + k, [rows[0][1][0] + k * size / 2**20, *rows[0][1][1:]], 0) for k in range(1, 20))]
+    whole = {k: [int(np.floor(np.float64(np.float32(x)) * 64)) for x in v] for k, v, _ in rows}
+    table, want = frame(spark, rows), set()
+    for q in (k for k in whole if k % 20 == 0):
+        scores = {k: sum(x * y for x, y in zip(whole[q], v)) for k, v in whole.items() if k != q and len(v) == len(whole[q])}
+        held = sorted((-min(max(s, 1 - 2**63), 2**63 - 1), k) for k, s in scores.items())
+        want |= {(q, n, k, -s) for n, (s, k) in enumerate(held[:20], 1)}
+    assert {tuple(r) for r in exact_search.search(table.filter("vec_id % 20 = 0"), table).collect()} == want
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(k, k + 1) for k in range(100, 180)]
     star = [(5, k) for k in range(200, 260)] + [(7, 7)]

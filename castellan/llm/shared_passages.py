@@ -171,7 +171,8 @@ def window_runs(at: np.ndarray, homes: np.ndarray, *same: np.ndarray) -> tuple[n
 def first_copies(unsure: DataFrame, tasks: int, window: int) -> DataFrame:
     """Runs of windows that an earlier document may hold, with the place of the first copy.
 
-    A run stays within a cell of that copy. Windows go to the task of their gram, or of
+    A window that its own text holds before is traced to that place instead, and shares its fate.
+    A run stays within a cell of the copy. Windows go to the task of their gram, or of
     their own hash if the gram is crowded. Copies that are met together are settled at
     once, so that of a passage in very many documents each task passes on one.
     """
@@ -182,6 +183,9 @@ def first_copies(unsure: DataFrame, tasks: int, window: int) -> DataFrame:
         head = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
         first = np.empty(len(order), np.int64)
         first[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+        own = np.flatnonzero(~head & (ids[order] == ids[first[order]]))
+        again, before = order[own], order[own - 1]
+        first[again] = np.where(at[again] >> 32 == at[before] >> 32, before, again)
         return first
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,11 +222,11 @@ def first_copies(unsure: DataFrame, tasks: int, window: int) -> DataFrame:
         fresh = np.flatnonzero(~known)
         first = fresh[settle(hashes, ids[fresh], at[fresh])]
         home_ids[fresh], homes[fresh] = ids[first], at[first]
-        again = np.flatnonzero(home_ids < ids)
+        again = np.flatnonzero((home_ids < ids) | (homes != at))
         again = again[np.lexsort((at[again], ids[again]))]
         ids, at, home_ids, homes = (c[again] for c in (ids, at, home_ids, homes))
         head, counts = window_runs(at, homes, ids, home_ids, homes // CELL)
-        return pa.table({"id": ids[head], "place": at[head], "count": counts.astype(np.int32), "home_id": home_ids[head], "home": homes[head] // CELL})
+        return pa.table({"id": ids[head], "place": at[head], "count": counts.astype(np.int32), "home_id": home_ids[head], "home": homes[head]})
 
     lists = ", ".join(f"{name} ARRAY<BIGINT>" for name in names)
     dealt = unsure.mapInArrow(deal, f"task BIGINT, {lists}, known ARRAY<BOOLEAN>, hashes ARRAY<BIGINT>")
@@ -320,6 +324,7 @@ def matched_passages(unsure: DataFrame, found: DataFrame, window: int) -> DataFr
             out.append((np.full(len(head), row_id), place + at[head], np.diff(np.r_[head, len(at)])))
         return pa.table(dict(zip(("id", "place", "count"), (np.concatenate(c) for c in zip(*out)))))
 
+    found = found.filter("home_id < id").withColumn("home", F.expr(f"home div {CELL}"))
     cells = found.select("home_id", "home").distinct()
     shards = F.lit(cells.count() * CELL // SHARD_WORDS + 1)
     shard = F.pmod(F.xxhash64("home_id", "home"), shards).alias("shard")
@@ -342,12 +347,29 @@ def matched_passages(unsure: DataFrame, found: DataFrame, window: int) -> DataFr
     return met.applyInArrow(match, "id BIGINT, place BIGINT, count BIGINT")
 
 
+def removed_words(words: list[bytes], spans: list[dict], window: int) -> list[tuple[int, int]]:
+    """Where the words lie that have to go: around matched windows, and around those that repeat one within the text."""
+    gone = np.zeros(len(words), bool)
+    runs = [(s["place"] & 0xFFFFFFFF, s["count"], s["home"]) for s in spans]
+    for place, count, home in runs:
+        if home is None:
+            gone[place : place + count] = True
+    for place, count, home in sorted(run for run in runs if run[2] is not None) if gone.any() else ():
+        home &= 0xFFFFFFFF
+        if words[place : place + count + window - 1] == words[home : home + count + window - 1]:
+            for k in range(0, count, place - home):
+                step = min(place - home, count - k)
+                gone[place + k : place + k + step] |= gone[home + k : home + k + step]
+    edges = np.flatnonzero(np.diff(np.r_[False, gone, False])).reshape(-1, 2)
+    return merged([(a, b + window - 1) for a, b in edges.tolist()])
+
+
 def without_shared_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every row of ``docs`` as ``row``, without its ``text``, beside the words that are left.
 
     ``kept`` holds them joined by one space; ``n_words`` and ``n_removed`` count what there was
     and what is gone. A word goes if a window around it also occurs in a document with a smaller
-    id; what a document repeats within itself stays. Rows that share an id count as one
+    id; what only one document repeats within itself stays. Rows that share an id count as one
     document; rows without an id take no part. Null and blank texts have no words, and an
     empty table gives an empty result.
     """
@@ -357,7 +379,9 @@ def without_shared_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     unsure = stored(uncertain_words(rows, window), "words")
     words = unsure.agg(F.sum(F.size("words"))).first()[0] or 0
     found = first_copies(unsure, words // TASK_WINDOWS + 1, window).checkpoint()
-    spans = by_document(matched_passages(unsure, found, window), "spans").withColumnsRenamed({"id": "of", "mark": "of_mark"})
+    repeats = found.filter("home_id = id").select("id", "place", "count", "home")
+    matched = matched_passages(unsure, found, window).withColumn("home", F.lit(None).cast("long"))
+    spans = by_document(matched.unionByName(repeats), "spans").withColumnsRenamed({"id": "of", "mark": "of_mark"})
     rows = rows.join(spans, (F.col("id") == F.col("of")) & (F.col("mark") == F.col("of_mark")), "left").select("row", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -365,7 +389,7 @@ def without_shared_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             kept, n_words, n_removed = [], [], []
             for data, found in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist()):
                 words = (data or b"").split()
-                gone = merged([(s["place"] & 0xFFFFFFFF, (s["place"] & 0xFFFFFFFF) + s["count"] + window - 1) for s in found or ()])
+                gone = removed_words(words, found, window) if found else []
                 edges = [0, *(at for span in gone for at in span), len(words)]
                 left = [word for a, b in zip(edges[::2], edges[1::2]) for word in words[a:b]]
                 kept.append(b" ".join(left))

@@ -50,6 +50,18 @@ def texts_end(k: int) -> str:
     return " ".join([f"w{k}"] * 70)
 
 
+def test_passages_repeated_in_a_later_document_go_every_time(spark):
+    """Made-up documents, more than are compared at once: the later ones hold lines of an early one several times."""
+    rng = random.Random(7)
+    line = sentence(rng, 55)
+    texts = {k: sentence(rng, 5) for k in range(600)}
+    texts |= {k: f"{line} {' '.join(['again'] * 60)}" for k in (0, 1)}
+    texts |= {k: " ".join([line, sentence(rng, 9), line, line, *["again"] * 200, texts_end(k)]) for k in range(100, 600, 60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING").repartition(3)
+    rows = shared_passages.without_shared_passages(docs).select("row.doc_id", "kept", "n_words").collect()
+    assert {r.doc_id: (r.n_words, r.kept) for r in rows} == brute_force(texts, shared_passages.WINDOW)
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     rng = random.Random(6)
     one, two = sentence(rng, 80), sentence(rng, 90)

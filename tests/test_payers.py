@@ -38,3 +38,10 @@ def test_nothing_to_learn_from(spark):
     made_up = spark.createDataFrame([(payers.MOMENT - 5, 1)], "reg_ts BIGINT, uid BIGINT")
     none = spark.createDataFrame([], "uid BIGINT, auth_ts BIGINT, paid_ts BIGINT, purchase_id BIGINT, amount BIGINT")
     assert [tuple(r) for r in payers.payer_forecast(made_up, none, none).collect()] == [(1, 0.5, False)]
+
+
+def test_moments_do_not_multiply_what_is_joined(spark, sf_small):
+    """Up to the last step there is one row per player, whatever the number of moments."""
+    moments = [payers.MOMENT - k * 30 * 86400 for k in range(5)]
+    plan = payers.players_at(*tables(spark, sf_small), moments)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join") and plan.count("Generate") == 1

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.operators.ranking import top_k_per_group
@@ -10,8 +14,14 @@ from castellan.sources.sinks import cut_lineage
 from castellan.sources.tables import read_table
 
 SUGGESTIONS = 10
-#: Members with more contacts are hubs, whose contacts are not paired with each other.
-HUB_CONTACTS = 500
+#: Members with more contacts are hubs: for them, all contacts of all their contacts are counted.
+HUB_CONTACTS = 10_000
+#: Members of a block with most contacts, from whom the others learn how good a candidate must be.
+BUSY_CANDIDATES = 64
+#: Groups of members that look for candidates, each in tasks of its own.
+MEMBER_GROUPS = 32
+#: Contacts that a task holds of its block of candidates.
+BLOCK_PAIRS = 8_000_000
 
 
 def contact_pairs(members: DataFrame, messages: DataFrame) -> DataFrame:
@@ -22,56 +32,124 @@ def contact_pairs(members: DataFrame, messages: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 
-def _shared_hubs(people: DataFrame, size: int, hub_contacts: int) -> DataFrame:
-    """Per member that is no hub, the candidates with most hubs in common: ``a, b``.
+def _placed(items: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where each of ``items`` stands in the ascending ``among``, -1 if nowhere."""
+    at = np.minimum(np.searchsorted(among, items), len(among) - 1)
+    return np.where(among[at] == items, at, -1)
+
+
+def _first_in_all(lists: list[np.ndarray], known: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` smallest numbers, or a few more, that are in all ``lists`` and not in ``known``."""
+    found, start, step = [], 0, 64
+    while start < len(lists[0]) and sum(map(len, found)) < size:
+        part = lists[0][start : start + step]
+        for other in (*lists[1:], None):
+            if len(part):
+                part = part[_placed(part, known) < 0] if other is None else part[_placed(part, other) >= 0]
+        found.append(part)
+        start, step = start + step, 2 * step
+    return np.concatenate(found)
+
+
+def _best_candidates(lists: list[np.ndarray], known: np.ndarray, sure: int, size: int, people: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` candidates that are in most of ``lists``, and in how many, ties by the smaller number.
 
-    Members with the same hubs share one list of candidates. It is long enough to hold ``size``
-    after a member and all of its contacts are taken out.
+    ``lists`` are ascending and the shortest comes first. At least ``size`` candidates are known to
+    be in ``sure`` lists or more. Whoever is in none of the other, shorter lists must then be in
+    all of the ``sure`` longest, and only the smallest such numbers can be among the best.
     """
-    longest = hub_contacts + size + 1
-    in_order = Window.partitionBy("hubs").orderBy("id")
-    sets = people.filter(F.size("hubs") > 0)
-    first = sets.withColumn("place", F.row_number().over(in_order)).filter(F.col("place") <= longest).select("hubs", "id")
-    kinds = sets.select("hubs").distinct().select("hubs", F.explode("hubs").alias("hub"))
-    met = kinds.join(kinds.select(F.col("hubs").alias("others"), "hub"), "hub").groupBy("hubs", "others").agg(F.count(F.lit(1)).alias("shared"))
-    best = Window.partitionBy("hubs").orderBy(F.desc("shared"), "id")
-    listed = met.join(first.withColumnRenamed("hubs", "others"), "others").withColumn("place", F.row_number().over(best)).filter(F.col("place") <= longest)
-    lists = listed.groupBy("hubs").agg(F.array_sort(F.collect_list(F.struct("place", "id"))).alias("candidates"))
-    plain = sets.filter(F.col("contacts") <= hub_contacts).join(lists, "hubs")
-    needed = F.slice("candidates", F.lit(1), (F.col("contacts") + size + 1).cast("int"))
-    return plain.select(F.col("id").alias("a"), F.explode(needed["id"]).alias("b"))
-
-
-def suggest_contacts(members: DataFrame, messages: DataFrame, size: int = SUGGESTIONS, hub_contacts: int = HUB_CONTACTS) -> DataFrame:
+    short, long = lists[: len(lists) - sure], lists[len(lists) - sure :]
+    met = np.concatenate(short) if short else np.empty(0, np.int64)
+    if len(met) > people:
+        counts = np.bincount(met, minlength=people)
+        who = np.flatnonzero(counts)
+        counts = counts[who]
+    else:
+        who, counts = np.unique(met, return_counts=True)
+    for left, other in zip(range(sure, 0, -1), long):
+        able = counts + left >= sure
+        who, counts = who[able], counts[able]
+        if not len(who):
+            break
+        counts = counts + (_placed(who, other) >= 0)
+    fresh = _placed(who, known) < 0
+    who, counts = who[fresh], counts[fresh]
+    if long:
+        first = _first_in_all(long, known, size)
+        if len(who):
+            first = first[_placed(first, who) < 0]
+        who, counts = np.concatenate([who, first]), np.concatenate([counts, np.full(len(first), sure)])
+    best = np.lexsort((who, -counts))[:size]
+    return who[best], counts[best]
+
+
+def _suggest_in_block(size: int, hub_contacts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Suggestions for some members from one block of candidates, given the contacts of all their contacts there."""
+
+    def suggest(members: pa.Table, lists: pa.Table) -> pa.Table:
+        out: dict[str, list] = {"a": [np.empty(0, np.int64)], "b": [np.empty(0, np.int64)], "met": [np.empty(0, np.int64)]}
+        if members.num_rows and lists.num_rows:
+            lists = lists.select(["via", "others"]).sort_by("via").combine_chunks()
+            vias, others = lists["via"].to_numpy(), lists["others"].combine_chunks()
+            people, flat = np.unique(others.flatten().to_numpy(), return_inverse=True)
+            lengths = others.value_lengths().to_numpy()
+            ends = np.cumsum(lengths)
+            # Those with most contacts tell how much the best candidates have in common at least.
+            busy = np.argsort(-np.bincount(flat), kind="stable")[:BUSY_CANDIDATES]
+            column = np.full(len(people), -1)
+            column[busy] = np.arange(len(busy))
+            in_busy = np.flatnonzero(column[flat] >= 0)
+            knows = np.zeros((len(vias), len(busy)), np.uint8)
+            knows[np.searchsorted(ends, in_busy, side="right"), column[flat[in_busy]]] = 1
+            names, owned = members["a"].to_numpy(), members["contacts"].combine_chunks()
+            contacts, stops = owned.flatten().to_numpy(), np.cumsum(owned.value_lengths().to_numpy())
+            as_via, as_person, self_person = _placed(contacts, vias), _placed(contacts, people), _placed(names, people)
+            for member, myself, start, stop in zip(names, self_person, np.append(0, stops), stops):
+                via = as_via[start:stop]
+                via = via[via >= 0]
+                if not len(via):
+                    continue
+                via = via[np.argsort(lengths[via], kind="stable")]
+                known = np.append(as_person[start:stop], [myself, len(people)])
+                known = np.sort(known[known >= 0])
+                sure = 0
+                if stop - start <= hub_contacts and len(busy) >= size:
+                    shared = knows[via].sum(axis=0, dtype=np.int64)
+                    met_already = column[known[:-1]]
+                    shared[met_already[met_already >= 0]] = 0
+                    sure = int(np.partition(shared, -size)[-size])
+                who, counts = _best_candidates([flat[ends[v] - lengths[v] : ends[v]] for v in via], known, sure, size, len(people))
+                for name, values in (("a", np.full(len(who), member)), ("b", people[who]), ("met", counts)):
+                    out[name].append(values)
+        return pa.table({name: np.concatenate(values).astype(np.int64) for name, values in out.items()})
+
+    return suggest
+
+
+def suggest_contacts(
+    members: DataFrame, messages: DataFrame, size: int = SUGGESTIONS, hub_contacts: int = HUB_CONTACTS, block_pairs: int = BLOCK_PAIRS
+) -> DataFrame:
     """Up to ``size`` members each member may know, by the number of contacts in common.
 
-    Pairing all contacts of one member gives the square of their number, so this is done for
-    members with up to ``hub_contacts`` only. What two members share among the hubs is counted
-    from each one's list of hubs, and those who share nothing else are found through groups of
-    members with the same hubs. Hubs are few, and their own candidates are counted directly.
+    Pairing all contacts of one member gives the square of their number, so no such pairs are
+    made. Members are dealt into groups and candidates into blocks. Each group meets each block
+    once, with the contacts that its members' contacts have there, and keeps the best of the
+    block. A block holds about ``block_pairs`` contacts, however many there are in all.
     """
     pairs = cut_lineage(contact_pairs(members, messages))
-    degrees = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("contacts"))
-    hubs = cut_lineage(degrees.filter(F.col("contacts") > hub_contacts).select(F.col("a").alias("hub")))
-    of_hub = pairs.join(hubs, F.col("b") == F.col("hub")).groupBy("a").agg(F.array_sort(F.collect_list("hub")).alias("hubs"))
-    people = degrees.join(of_hub, "a", "left").select(F.col("a").alias("id"), "contacts", F.coalesce("hubs", F.array().cast("array<bigint>")).alias("hubs"))
-    people = cut_lineage(people)
-
-    middle = pairs.select(F.col("a").alias("via"), F.col("b").alias("other"))
-    plain_via = middle.join(hubs, F.col("via") == F.col("hub"), "left_anti")
-    through = plain_via.select("via", F.col("other").alias("a")).join(plain_via.select("via", F.col("other").alias("b")), "via")
-    counted = through.filter("a <> b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"))
-    listed = _shared_hubs(people, size, hub_contacts).filter("a <> b").withColumn("met", F.lit(0).cast("long"))
-    from_hub = pairs.join(hubs, F.col("a") == F.col("hub")).select("a", F.col("b").alias("via"))
-    by_hubs = from_hub.join(hubs.withColumnRenamed("hub", "via"), "via").join(middle, "via").filter("a <> other")
-    by_hubs = by_hubs.select("a", F.col("other").alias("b")).distinct().withColumn("met", F.lit(0).cast("long"))
-
-    found = counted.unionByName(listed).unionByName(by_hubs).groupBy("a", "b").agg(F.max("met").alias("met")).join(pairs, ["a", "b"], "left_anti")
-    if not hubs.isEmpty():
-        mine, theirs = (people.select(F.col("id").alias(c), F.col("hubs").alias(f"{c}_hubs")) for c in ("a", "b"))
-        found = found.join(mine, "a").join(theirs, "b").withColumn("met", F.col("met") + F.size(F.array_intersect("a_hubs", "b_hubs")))
-    best = top_k_per_group(found.select("a", "b", "met"), ["a"], [F.desc("met"), F.col("b")], size, "b", "place")
-    return best.select(F.col("a").alias("id"), "place", F.col("b").alias("suggested_id"), F.col("met").cast("long").alias("mutual"))
+    blocks = pairs.count() // block_pairs + 1
+    group = F.pmod(F.xxhash64("a"), F.lit(MEMBER_GROUPS)).cast("int").alias("group")
+    block = F.pmod(F.xxhash64("b", F.lit("block")), F.lit(blocks)).cast("int").alias("block")
+    lists = pairs.groupBy(F.col("a").alias("via"), block).agg(F.sort_array(F.collect_list("b")).alias("others"))
+    lists = lists.join(pairs.select(F.col("b").alias("via"), group).distinct(), "via")
+    asking = pairs.groupBy("a").agg(F.collect_list("b").alias("contacts"))
+    asking = asking.select("a", "contacts", group, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    # Twice as many partitions as meetings: few tasks then hold more than one.
+    asking, lists = (side.repartition(2 * MEMBER_GROUPS * blocks, "group", "block") for side in (asking, lists))
+    meeting = asking.groupBy("group", "block").cogroup(lists.groupBy("group", "block"))
+    found = meeting.applyInArrow(_suggest_in_block(size, hub_contacts), "a BIGINT, b BIGINT, met BIGINT")
+    best = top_k_per_group(found, ["a"], [F.desc("met"), F.col("b")], size, "b", "place")
+    return best.select(F.col("a").alias("id"), "place", F.col("b").alias("suggested_id"), F.col("met").alias("mutual"))
 
 
 def suggest_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:

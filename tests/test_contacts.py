@@ -11,6 +11,24 @@ def test_every_way_of_counting_gives_the_same_suggestions(spark, data_dir, hub_c
     assert_matches_sql(contacts.suggest_contacts(*tables, hub_contacts=hub_contacts), contacts.SUGGEST_CONTACTS_SQL, data_dir)
 
 
+def test_candidates_in_several_blocks(spark, data_dir):
+    tables = (read_table(spark, data_dir, name) for name in ("members", "messages"))
+    assert_matches_sql(contacts.suggest_contacts(*tables, block_pairs=200), contacts.SUGGEST_CONTACTS_SQL, data_dir)
+
+
+def test_pairs_of_contacts_are_not_shuffled(spark):
+    """Made-up members who each write to 6 of 60 busy ones: 2.4 million pairs have a contact in common."""
+    members = spark.range(2060).select("id")
+    messages = spark.range(12000).selectExpr("60 + id div 6 AS from_user_id", "(id div 6 * 7 + id % 6 * (1 + id div 6 % 9)) % 60 AS to_user_id")
+
+    def written():
+        return spark.sparkContext._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written()
+    assert len(contacts.suggest_contacts(members, messages).collect()) == 10 * 2060
+    assert written() - before < 5_000_000
+
+
 def test_nobody_writes(spark, sf_small):
     members, messages = (read_table(spark, sf_small, name) for name in ("members", "messages"))
     assert contacts.suggest_contacts(members, messages.limit(0)).count() == 0

@@ -21,6 +21,7 @@ from castellan.sources.tables import read_table
 
 # Target types of a like and the table each one points to.
 TARGET_TABLES = {1: "messages", 2: "members", 3: "media", 4: "posts"}
+TARGETS_PER_TASK = 500_000
 
 
 def delivered_messages(members: DataFrame, messages: DataFrame) -> DataFrame:
@@ -47,14 +48,19 @@ def register_views(spark: SparkSession, members: DataFrame, messages: DataFrame,
     media_owner(members, media).createOrReplaceTempView("media_owner")
 
 
-def like_targets(messages: DataFrame, members: DataFrame, media: DataFrame) -> DataFrame:
-    """Every existing target as ``(target_type_id, target_id)``, one row each."""
+def target_keys(messages: DataFrame, members: DataFrame, media: DataFrame) -> DataFrame:
+    """``(target_type_id, target_id)`` of every row that can be liked."""
     tagged = [
         t.select(F.lit(kind).cast("bigint").alias("target_type_id"), F.col("id").alias("target_id"))
         for kind, t in ((1, messages), (2, members), (3, media))
     ]
     union = tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
-    return union.filter(F.col("target_id").isNotNull()).distinct()
+    return union.filter(F.col("target_id").isNotNull())
+
+
+def like_targets(messages: DataFrame, members: DataFrame, media: DataFrame) -> DataFrame:
+    """Every existing target as ``(target_type_id, target_id)``, one row each."""
+    return target_keys(messages, members, media).distinct()
 
 
 def like_target_audit(likes: DataFrame, messages: DataFrame, members: DataFrame, media: DataFrame) -> DataFrame:
@@ -76,11 +82,16 @@ def like_target_audit(likes: DataFrame, messages: DataFrame, members: DataFrame,
 
 
 def dangling_likes(likes: DataFrame, messages: DataFrame, members: DataFrame, media: DataFrame) -> DataFrame:
-    """Likes whose target does not exist: the missing targets are found over
-    distinct targets, then the likes are picked by a semi join to them."""
+    """Likes whose target does not exist.
+
+    A task holds the keys of about ``TARGETS_PER_TASK`` targets, however many there are, and
+    likes stream past them. Spark would else choose tasks by bytes, and keys take very few.
+    """
     keys = ["target_type_id", "target_id"]
-    missing = likes.select(*keys).distinct().join(like_targets(messages, members, media), keys, "left_anti")
-    return likes.join(missing, keys, "left_semi")
+    targets = target_keys(messages, members, media)
+    tasks = targets.count() // TARGETS_PER_TASK + 1
+    asked = likes.filter(F.col("target_id").isNotNull() & F.col("target_type_id").isNotNull()).repartition(tasks, *keys)
+    return asked.join(targets.repartition(tasks, *keys).hint("shuffle_hash"), keys, "left_anti").select(*likes.columns)
 
 
 def most_liked_targets(

@@ -7,7 +7,7 @@ from castellan.operators.numbering import dense_index
 from castellan.plans import integrity as g
 from castellan.plans import social as s
 from castellan.sources.dump import read_insert_dump
-from castellan.sources.tables import SCHEMAS, schema_of
+from castellan.sources.tables import SCHEMAS, read_table, schema_of
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -79,6 +79,17 @@ def test_integrity_report_counts(spark, data_dir, tmp_path):
     assert q.count() == sum(report.values())
 
 
+def test_dangling_likes_are_found_without_sorting(spark, sf_small):
+    likes, *targets = (read_table(spark, sf_small, name) for name in ("likes", "messages", "members", "media"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = s.dangling_likes(likes, *targets)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "HashAggregate" not in plan
+
+
 def _loose(text):
     text = text.rstrip(" ")
     text = "".join(ch for ch in unicodedata.normalize("NFD", text) if not unicodedata.combining(ch))

@@ -11,9 +11,12 @@ def test_every_way_of_counting_gives_the_same_suggestions(spark, data_dir, hub_c
     assert_matches_sql(contacts.suggest_contacts(*tables, hub_contacts=hub_contacts), contacts.SUGGEST_CONTACTS_SQL, data_dir)
 
 
-def test_candidates_in_several_blocks(spark, data_dir):
-    tables = (read_table(spark, data_dir, name) for name in ("members", "messages"))
-    assert_matches_sql(contacts.suggest_contacts(*tables, block_pairs=200), contacts.SUGGEST_CONTACTS_SQL, data_dir)
+def test_candidates_in_several_blocks(spark):
+    """Made-up members, some of whom write to many: blocks and bounds change nothing."""
+    members = spark.range(300).select("id")
+    messages = spark.range(900).selectExpr("id % 300 AS from_user_id", "id * id % 307 % (1 + id * 7 % 300) AS to_user_id")
+    whole = contacts.suggest_contacts(members, messages, hub_contacts=0).collect()
+    assert whole and sorted(contacts.suggest_contacts(members, messages, block_pairs=600).collect()) == sorted(whole)
 
 
 def test_pairs_of_contacts_are_not_shuffled(spark):

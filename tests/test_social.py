@@ -7,7 +7,7 @@ from castellan.operators.numbering import dense_index
 from castellan.plans import integrity as g
 from castellan.plans import social as s
 from castellan.sources.dump import read_insert_dump
-from castellan.sources.tables import SCHEMAS, read_table, schema_of
+from castellan.sources.tables import SCHEMAS, schema_of
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -79,8 +79,10 @@ def test_integrity_report_counts(spark, data_dir, tmp_path):
     assert q.count() == sum(report.values())
 
 
-def test_dangling_likes_are_found_without_sorting(spark, sf_small):
-    likes, *targets = (read_table(spark, sf_small, name) for name in ("likes", "messages", "members", "media"))
+def test_dangling_likes_are_found_without_sorting(spark):
+    likes = spark.createDataFrame([(1, 1, 1), (2, 9, 1), (3, 2, 2), (4, 1, 4), (5, None, 1)], "id BIGINT, target_id BIGINT, target_type_id BIGINT")
+    targets = [spark.range(1, n).select("id") for n in (3, 4, 5)]
+    assert sorted(r.id for r in s.dangling_likes(likes, *targets).collect()) == [2, 4]
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -36,6 +36,8 @@ FILMS_SCHEMA = (
 RAW_FIELDS = ["film_name", "film_year", "film_time", "country", "director", "genre", "main_roles", "rating"]
 # Ratings are summed as exact decimals, so that equal means are equal whatever the order.
 RATING_DECIMAL = "decimal(28,18)"
+#: Pairs of people in the same film that a task counts.
+TASK_PAIRS = 500_000
 
 
 def live_shards(films_raw: DataFrame, skip: Sequence[str] = SYSTEM_SHARDS) -> DataFrame:
@@ -167,15 +169,18 @@ def top_actors(films: DataFrame, k: int = 10) -> DataFrame:
     return _top(items.groupBy("main_roles").agg(F.count(F.lit(1)).alias("film_count")), "film_count", "main_roles", k)
 
 
-def film_people(films: DataFrame) -> DataFrame:
+def film_people(films: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Filmography of every director and actor: films, years, mean rating and most frequent partner.
 
     Films equal in all columns are one. Partners are counted within each film's own list of
-    people, which a film page bounds, so no busy person's films meet each other.
+    people, which a film page bounds, so no busy person's films meet each other. A long list
+    still makes many pairs, so these are dealt to tasks that count about ``task_pairs`` each.
+    Most pairs share one film only. Of those, a person needs just the first other name of each film.
     """
     roles = split_list("main_roles", ", ")
-    people = F.filter(F.array_union(F.array("director"), roles), lambda name: name != "")
-    named = films.distinct().select("film_year", "rating", "director", roles.alias("roles"), people.alias("people"), F.explode(people).alias("name"))
+    people = F.sort_array(F.filter(F.array_union(F.array("director"), roles), lambda name: name != ""))
+    casts = cut_lineage(films.distinct().select("film_year", "rating", "director", roles.alias("roles"), people.alias("people")))
+    named = casts.select("*", F.explode("people").alias("name"))
     totals = named.groupBy("name").agg(
         F.count(F.lit(1)).alias("films"),
         F.count_if(F.col("name") == F.col("director")).alias("directed"),
@@ -184,8 +189,13 @@ def film_people(films: DataFrame) -> DataFrame:
         F.max("film_year").alias("last_year"),
         _mean_rating(),
     )
-    met = named.select("name", F.explode("people").alias("partner")).filter("name <> partner")
-    shared = met.groupBy("name", "partner").agg(F.count(F.lit(1)).alias("shared"))
+    pairs = casts.agg(F.sum(F.size("people") * (F.size("people") - 1.0) / 2)).first()[0] or 0
+    met = named.select("name", F.explode("people").alias("partner")).filter("name < partner")
+    often = met.repartition(int(pairs // task_pairs) + 1, "name", "partner").groupBy("name", "partner").agg(F.count(F.lit(1)).alias("shared")).filter("shared > 1")
+    often = often.select(F.inline(F.array(F.struct("name", "partner", "shared"), F.struct(F.col("partner").alias("name"), F.col("name").alias("partner"), "shared"))))
+    first, second = F.get("people", F.lit(0)), F.get("people", F.lit(1))
+    once = named.select("name", F.when(F.col("name") == first, second).otherwise(first).alias("partner"), F.lit(1).alias("shared"))
+    shared = often.unionByName(once.filter("partner IS NOT NULL"))
     best = shared.groupBy("name").agg(F.min(F.struct((-F.col("shared")).alias("less"), "partner")).alias("best"))
     return totals.join(best, "name", "left").select(
         *totals.columns, "best.partner", F.coalesce(-F.col("best.less"), F.lit(0)).cast("long").alias("shared_films")

@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,5 +124,23 @@ def test_shard_without_a_name_survives_the_export(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == [("1", ""), ("2", "y2011")]
 
 
+def test_partners_in_films_with_long_lists_of_people(spark):
+    """Made-up films of up to 40 people, with a repeated film, repeated and empty names: pairs are counted in small tasks."""
+    casts = [[f"p{k * (i + 1) % 67}" for i in range(k % 41)] for k in range(60)] + [["p1", "p1", ""], ["alone"], ["late", "p9"]]
+    rows = [(f"f{k}", 2000 + k, 90, "c", cast[0] if cast else "", "g", ", ".join(cast), 5.0) for k, cast in enumerate(casts)]
+    films = spark.createDataFrame(rows + rows[:20], f.FILMS_SCHEMA)
+    people = [set(cast) - {""} for cast in casts]
+    shared = Counter((a, b) for cast in people for a in cast for b in cast if a != b)
+    expected = {a: (None, 0) for cast in people for a in cast}
+    for a, b in sorted(shared, key=lambda pair: (-shared[pair], pair[1]), reverse=True):
+        expected[a] = (b, shared[a, b])
+    found = f.film_people(films, task_pairs=1000)
+    assert {r.name: (r.partner, r.shared_films) for r in found.collect()} == expected
+    tasks = sum(len(cast) * (len(cast) - 1) // 2 for cast in people) // 1000 + 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 5 and re.search(rf"hashpartitioning\(name#\d+, partner#\d+, {tasks}\)", plan)
+    assert f.film_people(films.limit(0)).count() == 0
+
+
 def test_duplicate_records_match_sql(spark, data_dir):
     assert_matches_sql(f.film_duplicate_records_job(spark, data_dir), f.FILM_DUPLICATE_RECORDS_SQL, data_dir)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castellan.operators.ranking import top_k_per_group
@@ -136,14 +136,22 @@ def suggest_contacts(
     once, with the contacts that its members' contacts have there, and keeps the best of the
     block. A block holds about ``block_pairs`` contacts, however many there are in all.
     """
-    pairs = cut_lineage(contact_pairs(members, messages))
-    blocks = pairs.count() // block_pairs + 1
-    group = F.pmod(F.xxhash64("a"), F.lit(MEMBER_GROUPS)).cast("int").alias("group")
-    block = F.pmod(F.xxhash64("b", F.lit("block")), F.lit(blocks)).cast("int").alias("block")
-    lists = pairs.groupBy(F.col("a").alias("via"), block).agg(F.sort_array(F.collect_list("b")).alias("others"))
-    lists = lists.join(pairs.select(F.col("b").alias("via"), group).distinct(), "via")
-    asking = pairs.groupBy("a").agg(F.collect_list("b").alias("contacts"))
-    asking = asking.select("a", "contacts", group, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    known = cut_lineage(contact_pairs(members, messages).groupBy("a").agg(F.sort_array(F.collect_list("b")).alias("contacts")))
+    blocks = (known.agg(F.sum(F.size("contacts"))).first()[0] or 0) // block_pairs + 1
+
+    def group(member: str | Column) -> Column:
+        return F.pmod(F.xxhash64(member), F.lit(MEMBER_GROUPS)).cast("int")
+
+    def in_block(member: Column) -> Column:
+        return F.pmod(F.xxhash64(member, F.lit("block")), F.lit(blocks)) == F.col("block")
+
+    met = known.select("a", "contacts", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    asking = met.select("a", "contacts", group("a").alias("group"), "block")
+    # Whoever has one contact introduces nobody. Others do so wherever their contacts ask.
+    lists = met.filter(F.size("contacts") > 1).select(
+        F.col("a").alias("via"), F.filter("contacts", in_block).alias("others"), "block", F.array_distinct(F.transform("contacts", group)).alias("groups")
+    )
+    lists = lists.filter(F.size("others") > 0).select("via", "others", "block", F.explode("groups").alias("group"))
     # Twice as many partitions as meetings: few tasks then hold more than one.
     asking, lists = (side.repartition(2 * MEMBER_GROUPS * blocks, "group", "block") for side in (asking, lists))
     meeting = asking.groupBy("group", "block").cogroup(lists.groupBy("group", "block"))

@@ -35,3 +35,16 @@ def test_pairs_of_contacts_are_not_shuffled(spark):
 def test_nobody_writes(spark, sf_small):
     members, messages = (read_table(spark, sf_small, name) for name in ("members", "messages"))
     assert contacts.suggest_contacts(members, messages.limit(0)).count() == 0
+
+
+def test_contacts_are_dealt_out_once(spark):
+    """Made-up messages, some to oneself, to nobody or to strangers: lists go to the search without joins or groupings in between."""
+    members = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 5, 6, 6)], "id BIGINT")
+    ends = [(1, 2), (2, 1), (2, 3), (2, 4), (4, 5), (5, 1), (6, 6), (6, None), (None, 1), (6, 9), (9, 1)]
+    found = contacts.suggest_contacts(members, spark.createDataFrame(ends, "from_user_id BIGINT, to_user_id BIGINT"), block_pairs=4)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 1, 4, 2), (1, 2, 3, 1), (2, 1, 5, 2), (3, 1, 1, 1), (3, 2, 4, 1), (4, 1, 1, 2), (4, 2, 3, 1), (5, 1, 2, 2)
+    ]
+    # One shuffle each for those who ask, for the lists and for the ranking.
+    plan = contacts.suggest_contacts(members, members.selectExpr("id AS from_user_id", "id + 1 AS to_user_id"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan

campaign_scorecard: repeat only the busiest players' rows in the funnel

Symptom: campaign_scorecard shuffled more than ten times the bytes it read.
Evidence: on 1.6 million actions it shuffled 231 MB. A third of that was the funnel's table of players: each step repeated every player 16 times, so that one with very many actions could be joined in parts.
Fix: find the busiest players first, at most 1,000 and with 10,000 actions or more. Only these are repeated and joined in parts. All others are joined once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 892 -> 697 s, shuffle 2.88 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 453 -> 436 MB; at 6 GB of input CPU 3783 -> 2765 s, shuffle 17.82 -> 9.58 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 5.11 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 1108 -> 1108 MB; with hot keys, at 1 GB of input CPU 861 -> 689 s, shuffle 2.51 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 377 -> 369 MB.

@@ -7,17 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castellan.sources.sinks import cut_lineage
+
 PART = "_part"
+#: Rows that a busy key has at least.
+BUSY_ROWS = 10_000
+#: Most busy keys that are looked for. Any other key has under a thousandth of all rows.
+BUSY_KEYS = 1000
+
 
+def busy_keys(rows: DataFrame, keys: Sequence[str], least: int = BUSY_ROWS, most: int = BUSY_KEYS) -> DataFrame:
+    """The ``most`` keys with most rows, of those with ``least`` rows or more: a table that stays small however many rows there are."""
+    counts = rows.groupBy(*keys).count().filter(F.col("count") >= least)
+    return cut_lineage(counts.orderBy(F.desc("count"), *keys).limit(most).select(*keys))
 
-def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", parts: int = 16) -> DataFrame:
+
+def spread_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", parts: int = 16, busy: DataFrame | None = None
+) -> DataFrame:
     """Join ``many`` rows per key to at most one row of ``few``, in ``parts`` parts per key.
 
     A plain join followed by a grouping on its keys leaves each key's rows in one
     task: the grouping relies on the join's partitioning, so Spark does not split
     the key. Here the result has a column ``_part``; grouping by the keys and ``_part``
     first, then by the keys, spreads a hot key without another shuffle of its rows.
+
+    Every row of ``few`` is repeated for each part. With the ``busy`` keys given (:func:`busy_keys`),
+    only theirs are, and all other keys have one part.
     """
-    dealt = many.withColumn(PART, F.pmod(F.xxhash64(*many.columns), F.lit(parts)).cast("int"))
-    repeated = few.withColumn(PART, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    part, last = F.pmod(F.xxhash64(*many.columns), F.lit(parts)).cast("int"), F.lit(parts - 1)
+    if busy is not None:
+        marked = F.broadcast(busy.withColumn("_busy", F.lit(True)))
+        many, few = many.join(marked, [*keys], "left"), few.join(marked, [*keys], "left")
+        part, last = F.when(F.col("_busy"), part).otherwise(0), F.when(F.col("_busy"), last).otherwise(0)
+    dealt = many.withColumn(PART, part).drop("_busy")
+    repeated = few.withColumn(PART, F.explode(F.sequence(F.lit(0), last))).drop("_busy")
     return dealt.join(repeated, [*keys, PART], how)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from castellan.functions.dates import ntz_date, timestamp_to_epoch_seconds
 from castellan.functions.numeric import percentage, ratio
 from castellan.operators.sessions import sessionize
-from castellan.operators.skew import PART, spread_join
+from castellan.operators.skew import PART, busy_keys, spread_join
 from castellan.session import job_folder
 from castellan.sources.sinks import cut_lineage, replace_table
 from castellan.sources.tables import read_table
@@ -152,11 +152,12 @@ def funnel_times(actions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> lis
     reliable checkpoint, and so is each step's one-row-per-player table: step
     ``n`` then joins its action rows to the stored step ``n - 1`` instead of
     re-deriving the whole chain from the raw log, and a lost executor costs
-    one step, not the funnel. A busy player's rows are joined and reduced in
-    several parts.
+    one step, not the funnel. The rows of the busiest players are joined and
+    reduced in several parts.
     """
     keys = ["campaign", "uid"]
     funnel_rows = cut_lineage(actions.filter(F.col("action").isin(list(steps))).select(*keys, "action", "ts"))
+    busy = busy_keys(funnel_rows, keys)
 
     def rows_of(action: str) -> DataFrame:
         return funnel_rows.filter(F.col("action") == action).select(*keys, "ts")
@@ -166,7 +167,7 @@ def funnel_times(actions: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> lis
     for action in steps[1:]:
         previous = reached[-1].select(*keys, F.col("at").alias("prev"))
         nxt = (
-            spread_join(rows_of(action), previous, keys)
+            spread_join(rows_of(action), previous, keys, busy=busy)
             .filter(F.col("ts") >= F.col("prev"))
             .groupBy(*keys, PART, "prev")
             .agg(F.min("ts").alias("ts"))

@@ -4,6 +4,7 @@ import random
 import pytest
 
 from castellan.operators.sessions import sessionize
+from castellan.operators.skew import PART, busy_keys, spread_join
 from castellan.plans import campaigns as c
 from tests.oracle import assert_matches_sql
 
@@ -115,3 +116,28 @@ def test_daily_funnel_hand_worked(spark):
         (jan1, 1): (1, None, None), (jan1, 2): (1, 1.0, 1.0), (jan1, 3): (1, 1.0, 1.0), (jan1, 4): (1, 1.0, 1.0),
         (jan2, 1): (2, None, None), (jan2, 2): (1, 0.5, 0.5), (jan2, 3): (1, 1.0, 0.5), (jan2, 4): (0, 0.0, 0.0),
     }
+
+
+def test_only_busy_players_are_joined_in_parts(spark):
+    """Made-up rows: one key has most of them, some have no key. The others' few rows are not repeated for each part."""
+    many = spark.range(10_000).selectExpr("CASE WHEN id < 9000 THEN 1 WHEN id < 9990 THEN id END AS k", "id")
+    few = spark.range(10_000).selectExpr("IF(id = 0, NULL, id) AS k", "id * 2 AS v")
+    busy = busy_keys(many, ["k"], least=500)
+    assert [r.k for r in busy.collect()] == [1]
+    joined = spread_join(many, few, ["k"], busy=busy)
+    assert joined.columns == ["k", PART, "id", "v"]
+    assert joined.count() == 9_990 and joined.filter("v <> k * 2").count() == 0
+    sizes = [r["count"] for r in joined.filter("k = 1").groupBy(PART).count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 1000
+    assert spread_join(many, few, ["k"], busy=busy.limit(0)).filter(f"{PART} > 0").count() == 0
+
+
+def test_funnel_of_a_busy_player(spark, monkeypatch):
+    """Made-up actions, most of them by one player: the funnel is the same whoever counts as busy."""
+    rows = spark.range(3000).selectExpr(
+        "CAST(1 AS INT) AS campaign", "IF(id % 10 < 8, 0, id % 7) AS uid", "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id * 37 % 3000) AS ts",
+        "element_at(array('register', 'play', 'level', 'reward'), CAST(1 + id % 11 % 4 AS INT)) AS action",
+    )
+    usual = [sorted(tuple(map(str, r)) for r in t.collect()) for t in c.funnel_times(rows)]
+    monkeypatch.setattr(c, "busy_keys", lambda rows, keys: busy_keys(rows, keys, least=1000))
+    assert all(usual) and [sorted(tuple(map(str, r)) for r in t.collect()) for t in c.funnel_times(rows)] == usual

campaign_scorecard: find sessions without a shuffle to drop repeated times

Symptom: campaign_scorecard still shuffled the time of every action three times to find play sessions.
Evidence: on 1.6 million actions the sessions took 71 of 153 MB shuffled. The first shuffle only dropped repeated times of a player, the next dealt the same rows out by hour.
Fix: deal the times out by player and hour at once. Sorted there, equal times follow each other and are dropped on the way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 892 -> 697 s, shuffle 2.88 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 453 -> 436 MB; at 6 GB of input CPU 3783 -> 2765 s, shuffle 17.82 -> 9.58 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 5.11 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 1108 -> 1108 MB; with hot keys, at 1 GB of input CPU 861 -> 689 s, shuffle 2.51 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 377 -> 369 MB.

@@ -39,9 +39,12 @@ def sessionize(
     actions, length_seconds`` where ``actions`` counts distinct times.
     """
     keys = list(keys)
-    times = events.select(*keys, ts).distinct().withColumn("_t", timestamp_to_epoch_seconds(ts))
-    times = times.withColumn("_chunk", F.floor(F.col("_t") / F.lit(float(chunk_seconds))))
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_t")
+    chunk = F.floor(timestamp_to_epoch_seconds(ts) / F.lit(float(chunk_seconds)))
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(ts)
+    # Equal times follow each other here, so they are dropped without a shuffle of their own.
+    repeated = F.lag(F.lit(True), 1, False).over(in_chunk) & F.col(ts).eqNullSafe(F.lag(ts).over(in_chunk))
+    times = events.select(*keys, ts, chunk.alias("_chunk")).withColumn("_repeated", repeated).filter("NOT _repeated")
+    times = times.withColumn("_t", timestamp_to_epoch_seconds(ts))
     step = F.col("_t") - F.lag("_t").over(in_chunk)
     local = (
         times.withColumn("_new", F.when(step.isNull() | (step > gap), 1).otherwise(0))

@@ -91,6 +91,15 @@ def test_two_level_sessions_match_brute_force(spark):
     assert got == _brute_sessions(times, 1800)
 
 
+def test_repeated_and_missing_times_count_once(spark):
+    """Made-up times, each there three times, some missing. Rows are shuffled by hour, then by key."""
+    rows = [(1, dt.datetime(2024, 1, 1, 0, 50)), (1, dt.datetime(2024, 1, 1, 1, 10)), (1, None), (None, dt.datetime(2024, 1, 1)), (2, None)]
+    found = sessionize(spark.createDataFrame(rows * 3, "k INT, ts TIMESTAMP_NTZ"), ["k"], "ts", 1800)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert sorted(((r.k, r.actions, r.length_seconds) for r in found.collect()), key=str) == [(1, 1, None), (1, 2, 1200.0), (2, 1, None), (None, 1, 0.0)]
+
+
 def test_daily_funnel_hand_worked(spark):
     # Made-up actions of one campaign. Player 1 joins on Jan 1 and finishes the
     # funnel; player 2 plays before registering on Jan 2 and never plays after;
